@@ -41,6 +41,23 @@ def to_facts(clean_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS)
 
 
+def enriched_versions(clean_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Clean rows enriched and converted like facts, not yet deduplicated, keeping the raw
+    timestamp text as ``event_timestamp_raw`` (the last tie-breaker of the keep-latest order)."""
+    enriched = enrich.enrich(clean_rows, enrich.customer_attributes(snapshot))
+    typed = (enriched.withColumnRenamed("event_timestamp", "event_timestamp_raw").drop("event_date")
+                     .withColumnRenamed("event_dt", "event_date")
+                     .withColumnRenamed("event_ts", "event_timestamp"))
+    return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS, "event_timestamp_raw")
+
+
+def fact_version_order():
+    """The keep-latest order over fact columns: typed date and timestamp rank as their text."""
+    cols = ["event_timestamp", "day", "amount", "merchant_category", "customer_id", "channel",
+            "currency", "transaction_type", "event_date", "event_timestamp_raw"]
+    return [F.col(c).desc_nulls_last() for c in cols]
+
+
 def fact_rows(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The fact table's rows, computed lazily from the feed and the snapshot."""
     return to_facts(clean(inputs.feed(spark, tables_dir), as_of), inputs.snapshot(spark, tables_dir))
@@ -149,7 +166,13 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF)
 
 def write_bronze(tagged: DataFrame, path: str) -> DataFrame:
     tagged.write.mode("overwrite").partitionBy("is_clean").parquet(path)
-    return tagged.sparkSession.read.parquet(path).select(*schemas.BRONZE_COLUMNS)
+    return read_bronze(tagged.sparkSession, path)
+
+
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bronze rows; the verdict folder name is typed back to a boolean."""
+    stored = spark.read.parquet(path)
+    return stored.withColumn("is_clean", F.col("is_clean").cast("boolean")).select(*schemas.BRONZE_COLUMNS)
 
 
 def sink_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None,
