@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom import config, schemas
 from ledgerloom.operators import dedup, enrich, quality, reports
@@ -146,7 +147,8 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.FEED_WITH_DAY_SCHEMA.add("failed_rules", "array<string>")
+    schema = T.StructType(schemas.FEED_WITH_DAY_SCHEMA.fields
+                          + [T.StructField("failed_rules", T.ArrayType(T.StringType()))])
     return spark.read.schema(schema).json(path)
 
 
