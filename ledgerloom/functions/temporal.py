@@ -10,8 +10,12 @@ _TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_iso_date(text: Column) -> Column:
-    """``yyyy-mm-dd`` text to a date; any other text, impossible dates and NULL give NULL."""
-    return F.when(text.rlike(_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    """``yyyy-mm-dd`` text to a date; any other text, impossible dates and NULL give NULL.
+
+    The exact shape is checked first, so the (fast, formatter-free) cast only ever sees
+    ``yyyy-mm-dd`` text and rejects impossible dates itself.
+    """
+    return F.when(text.rlike(_DATE_SHAPE), text.try_cast("date"))
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -21,8 +25,7 @@ def parse_iso_timestamp(text: Column) -> Column:
     session time zone. Anything else gives NULL.
     """
     with_t = F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z"))
-    return F.when(text.rlike(_TS_SHAPE),
-                  F.try_to_timestamp(with_t, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    return F.when(text.rlike(_TS_SHAPE), with_t.try_cast("timestamp"))
 
 
 def week_start(d: Column) -> Column:
