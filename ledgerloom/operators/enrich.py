@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import config
 from ledgerloom.functions import to_usd
-from ledgerloom.session import broadcast_if_small
 
 
 def one_row_per_key(df: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -37,9 +36,14 @@ def enrich(facts: DataFrame, attributes: DataFrame,
     """Left join on exact ``customer_id``: unknown customers keep their row with NULL attributes.
 
     ``attributes`` must hold one row per customer (see :func:`customer_attributes`), so no fact is
-    repeated. It is broadcast only when its estimated size is under ``broadcast_limit``.
+    repeated. It is broadcast only when its estimated size is under ``broadcast_limit``; above
+    it, customers holding a large share of the facts are salted (see ``operators.joins``).
     """
-    return facts.join(broadcast_if_small(attributes, broadcast_limit), "customer_id", "left")
+    from ledgerloom.operators.joins import left_join_skew_safe
+
+    salt_by = ["transaction_id"] if "transaction_id" in facts.columns else None
+    return left_join_skew_safe(facts, attributes, "customer_id", salt_by=salt_by,
+                               broadcast_limit=broadcast_limit)
 
 
 def with_usd(df: DataFrame, rates: Mapping[str, str] = config.USD_RATES) -> DataFrame:

@@ -241,15 +241,19 @@ def integrity(dim: DataFrame) -> DataFrame:
 
 
 def point_in_time(facts: DataFrame, dim: DataFrame,
-                  columns: Sequence[str] = ("customer_sk", "tier", "effective_from")) -> DataFrame:
+                  columns: Sequence[str] = ("customer_sk", "tier", "effective_from"),
+                  broadcast_limit: int = config.BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Each fact with the version of its customer valid on its ``event_date`` (NULL if none).
 
     An equi-join on the customer id with the interval as a residual condition; versions do not
-    overlap, so a fact matches at most one version and is never repeated.
+    overlap, so a fact matches at most one version and is never repeated. Hot customers are
+    salted when the dimension is too large to broadcast.
     """
-    d = dim.select(F.col(KEY).alias("_k"), *[F.col(c).alias(f"_v_{c}") for c in columns],
+    from ledgerloom.operators.joins import left_join_skew_safe
+
+    d = dim.select(F.col(KEY), *[F.col(c).alias(f"_v_{c}") for c in columns],
                    F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"))
-    cond = ((facts[KEY] == d["_k"]) & (facts["event_date"] >= d["_from"])
-            & (facts["event_date"] <= d["_to"]))
-    joined = facts.join(d, cond, "left")
-    return joined.drop("_k", "_from", "_to").withColumnsRenamed({f"_v_{c}": c for c in columns})
+    extra = (facts["event_date"] >= d["_from"]) & (facts["event_date"] <= d["_to"])
+    salt_by = ["transaction_id"] if "transaction_id" in facts.columns else None
+    joined = left_join_skew_safe(facts, d, KEY, extra, salt_by=salt_by, broadcast_limit=broadcast_limit)
+    return joined.drop("_from", "_to").withColumnsRenamed({f"_v_{c}": c for c in columns})
