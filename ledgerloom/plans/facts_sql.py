@@ -134,3 +134,115 @@ c AS (SELECT count(*) AS raw_rows, count(*) FILTER (len(failed_rules) = 0) AS cl
              count(DISTINCT transaction_id) FILTER (len(failed_rules) = 0) AS fact_rows FROM tagged)
 SELECT *, clean_rows - fact_rows AS duplicates_removed FROM c
 """
+
+# Raw date and timestamp text beside their parsed values.
+CAST_TEMPORAL_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL})
+SELECT transaction_id, day, event_date, event_timestamp, event_dt, event_ts FROM tagged
+"""
+
+# Rows lacking a required value, naming the missing columns.
+RULE_NOT_NULL_SQL = """
+SELECT transaction_id, customer_id, amount, day,
+       list_filter([CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+                    CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+                    CASE WHEN amount IS NULL THEN 'amount' END], lambda x: x IS NOT NULL) AS missing
+FROM txn_feed WHERE transaction_id IS NULL OR customer_id IS NULL OR amount IS NULL
+"""
+
+# Rows whose amount is not strictly positive.
+RULE_RANGE_SQL = """
+SELECT transaction_id, amount, day FROM txn_feed WHERE NOT coalesce(amount > 0, false)
+"""
+
+# Rows with a currency or transaction type outside the allowed values.
+RULE_DOMAIN_SQL = """
+WITH f AS (
+  SELECT transaction_id, currency, transaction_type, day,
+         NOT coalesce(currency IN ('USD', 'EUR', 'GBP', 'INR'), false) AS bad_currency,
+         NOT coalesce(transaction_type IN ('deposit', 'withdrawal', 'transfer', 'payment'), false) AS bad_type
+  FROM txn_feed)
+SELECT * FROM f WHERE bad_currency OR bad_type
+"""
+
+# Rows whose business date is unreadable or after the as-of date.
+RULE_TEMPORAL_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL})
+SELECT transaction_id, event_date, event_dt, day FROM tagged
+WHERE NOT coalesce(event_dt <= DATE '2025-12-03', false)
+"""
+
+# Every row with an amount, converted to US dollars.
+FX_NORMALIZE_SQL = """
+SELECT transaction_id, day, currency, amount,
+       CAST(round(amount * CASE currency WHEN 'USD' THEN 1.000 WHEN 'EUR' THEN 1.080
+            WHEN 'GBP' THEN 1.270 WHEN 'INR' THEN 0.012 ELSE 1.000 END, 2) AS DECIMAL(20, 2)) AS amount_usd
+FROM txn_feed WHERE amount IS NOT NULL
+"""
+
+# The kept clean version of each transaction.
+DEDUP_KEEP_LATEST_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL})
+SELECT transaction_id, customer_id, amount, currency, transaction_type, merchant_category,
+       event_date, event_timestamp, channel, day, event_dt, event_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY
+    event_ts DESC NULLS LAST, day DESC NULLS LAST, amount DESC NULLS LAST,
+    merchant_category DESC NULLS LAST, customer_id DESC NULLS LAST, channel DESC NULLS LAST,
+    currency DESC NULLS LAST, transaction_type DESC NULLS LAST, event_date DESC NULLS LAST,
+    event_timestamp DESC NULLS LAST) AS rn
+  FROM tagged WHERE len(failed_rules) = 0) WHERE rn = 1
+"""
+
+# One row of customer attributes per customer id.
+PROJECT_ATTRIBUTES_SQL = """
+SELECT customer_id, name AS customer_name, country AS customer_country, tier AS customer_tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
+    name DESC NULLS LAST, email DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST,
+    country DESC NULLS LAST, tier DESC NULLS LAST) AS rn
+  FROM cust_snapshot) WHERE rn = 1
+"""
+
+# Deduplicated transactions with their customer's attributes.
+JOIN_ENRICH_BROADCAST_SQL = f"""
+WITH facts AS ({FACT_ROWS_SQL})
+SELECT transaction_id, customer_id, customer_name, customer_country, customer_tier FROM facts
+"""
+
+# Clean transactions delivered more than once.
+DUPLICATE_DELIVERY_AUDIT_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL}),
+clean AS (SELECT * FROM tagged WHERE len(failed_rules) = 0),
+kept AS ({DEDUP_KEEP_LATEST_SQL}),
+g AS (SELECT transaction_id, count(*) AS deliveries,
+             count(DISTINCT (transaction_id, customer_id, amount, currency, transaction_type,
+                             merchant_category, event_date, event_timestamp, channel, day)) AS versions,
+             min(day) AS first_day, max(day) AS last_day
+      FROM clean GROUP BY transaction_id HAVING count(*) > 1)
+SELECT g.*, kept.amount AS kept_amount FROM g JOIN kept USING (transaction_id)
+"""
+
+# Per delivery day and failed rule: quarantined rows and their share of the day.
+QUARANTINE_REASONS_DAILY_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL}),
+per_day AS (SELECT day, count(*) AS total FROM tagged GROUP BY day),
+failing AS (SELECT day, unnest(failed_rules) AS rule FROM tagged)
+SELECT f.day, f.rule, count(*) AS rows, CAST(count(*) AS DOUBLE) / any_value(p.total) AS share
+FROM failing f JOIN per_day p USING (day) GROUP BY f.day, f.rule
+"""
+
+# Customer ids repeated in the snapshot.
+SNAPSHOT_KEY_CONFLICTS_SQL = """
+WITH g AS (
+  SELECT customer_id, count(*) AS rows,
+         count(DISTINCT (customer_id, name, email, address, city, country, tier)) AS versions,
+         list_filter([
+           CASE WHEN count(DISTINCT name) > 1 OR (count(name) < count(*) AND count(name) > 0) THEN 'name' END,
+           CASE WHEN count(DISTINCT email) > 1 OR (count(email) < count(*) AND count(email) > 0) THEN 'email' END,
+           CASE WHEN count(DISTINCT address) > 1 OR (count(address) < count(*) AND count(address) > 0) THEN 'address' END,
+           CASE WHEN count(DISTINCT city) > 1 OR (count(city) < count(*) AND count(city) > 0) THEN 'city' END,
+           CASE WHEN count(DISTINCT country) > 1 OR (count(country) < count(*) AND count(country) > 0) THEN 'country' END,
+           CASE WHEN count(DISTINCT tier) > 1 OR (count(tier) < count(*) AND count(tier) > 0) THEN 'tier' END
+         ], lambda x: x IS NOT NULL) AS differing
+  FROM cust_snapshot GROUP BY customer_id HAVING count(*) > 1)
+SELECT customer_id, rows, versions, versions > 1 AS conflicting, differing FROM g
+"""

@@ -17,7 +17,8 @@ EVENT_TO_TYPE = {"signup": "deposit", "view": "withdrawal", "click": "transfer"}
 
 
 def _pick(values, index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
+    """``values[index]`` (0-based); NULL when the index is NULL."""
+    return F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int")))
 
 
 def inject_defects(events: DataFrame, channel_from: _dt.date = _dt.date(2024, 1, 16)) -> DataFrame:

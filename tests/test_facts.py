@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import facts, facts_sql
+from ledgerloom.plans import facts, facts_sql, reconcile, reconcile_sql, synthetic, synthetic_sql
 from tests.conftest import duck, rows_of, same_rows
 
 CASES = [
@@ -16,6 +16,24 @@ CASES = [
     ("unmatched_customer_report", facts.unmatched_customer_report, facts_sql.UNMATCHED_CUSTOMER_REPORT_SQL),
     ("quality_split", facts.quality_split, facts_sql.QUALITY_SPLIT_SQL),
     ("agg_stage_counts", facts.agg_stage_counts, facts_sql.STAGE_COUNTS_SQL),
+    ("cast_temporal", facts.cast_temporal, facts_sql.CAST_TEMPORAL_SQL),
+    ("rule_not_null", facts.rule_not_null, facts_sql.RULE_NOT_NULL_SQL),
+    ("rule_range", facts.rule_range, facts_sql.RULE_RANGE_SQL),
+    ("rule_domain", facts.rule_domain, facts_sql.RULE_DOMAIN_SQL),
+    ("rule_temporal", facts.rule_temporal, facts_sql.RULE_TEMPORAL_SQL),
+    ("fx_normalize", facts.fx_normalize, facts_sql.FX_NORMALIZE_SQL),
+    ("dedup_keep_latest", facts.dedup_keep_latest, facts_sql.DEDUP_KEEP_LATEST_SQL),
+    ("project_attributes", facts.project_attributes, facts_sql.PROJECT_ATTRIBUTES_SQL),
+    ("join_enrich_broadcast", facts.join_enrich_broadcast, facts_sql.JOIN_ENRICH_BROADCAST_SQL),
+    ("duplicate_delivery_audit", facts.duplicate_delivery_audit, facts_sql.DUPLICATE_DELIVERY_AUDIT_SQL),
+    ("quarantine_reasons_daily", facts.quarantine_reasons_daily, facts_sql.QUARANTINE_REASONS_DAILY_SQL),
+    ("snapshot_key_conflicts", facts.snapshot_key_conflicts, facts_sql.SNAPSHOT_KEY_CONFLICTS_SQL),
+    ("agg_manifest_totals", reconcile.agg_manifest_totals, reconcile_sql.MANIFEST_TOTALS_SQL),
+    ("join_manifest_sink", reconcile.join_manifest_sink, reconcile_sql.MANIFEST_VS_SINK_SQL),
+    ("reconcile_daily", reconcile.reconcile_daily, reconcile_sql.RECONCILE_DAILY_SQL),
+    ("inject_defects", synthetic.inject_defects, synthetic_sql.INJECT_DEFECTS_SQL),
+    ("inject_duplicates", synthetic.inject_duplicates, synthetic_sql.INJECT_DUPLICATES_SQL),
+    ("agg_control_manifest", synthetic.agg_control_manifest, synthetic_sql.CONTROL_MANIFEST_SQL),
 ]
 
 
