@@ -4,18 +4,17 @@ backfill, and the feed as JSON Lines by delivery day."""
 from __future__ import annotations
 
 import datetime as _dt
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.operators import dedup, enrich
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
 from ledgerloom.schemas import TOTAL
-from ledgerloom.session import new_dir, read_text_file, work_root, write_text_atomically
+from ledgerloom.session import new_dir, work_root
+from ledgerloom.sources import upserts
 from ledgerloom.sources.json_lines import read_json_by_day, write_json_by_day
 
 DATABASE = "ledger"
@@ -77,39 +76,28 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
 
 
 def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
-                      as_of: _dt.date = fact_jobs.AS_OF) -> DataFrame:
+                      as_of: _dt.date = fact_jobs.AS_OF, compact_every: int = 8) -> DataFrame:
     """Load the facts one delivery day at a time, oldest first, committing after each day.
 
-    The state holds the kept clean version of every transaction seen so far. Each day's clean
-    rows are merged into it by transaction id (the version that ranks highest wins), the merged
-    state is written to a new folder, and a commit file naming it and the day is replaced
-    atomically. A rerun resumes after the last committed day. The result is the state enriched
-    and converted, exactly the fact table's rows.
+    Each day's clean rows, enriched and converted, are appended as one commit of a keyed table
+    whose reads keep the highest-ranked version per transaction (``sources.upserts``), so a day
+    costs its own rows rather than a rewrite of everything before it. A rerun resumes after the
+    last committed day. The result, read after the last day, is exactly the fact table's rows.
     """
-    commit_path = f"{state_root.rstrip('/')}/_COMMIT"
     feed = inputs.feed(spark, tables_dir)
+    snapshot = inputs.snapshot(spark, tables_dir)
     days = [r[0] for r in feed.select("day").distinct().orderBy("day").collect()]
-    text = read_text_file(spark, commit_path)
-    commit = json.loads(text) if text else None
-    done = _dt.date.fromisoformat(commit["day"]) if commit else None
-    state_path = commit["state"] if commit else None
+    order = fact_jobs.fact_version_order()
     for day in days:
-        if done is not None and day <= done:
-            continue
-        todays = fact_jobs.clean(feed.where(F.col("day") == F.lit(day)), as_of)
-        merged = todays if state_path is None else spark.read.parquet(state_path).unionByName(todays)
-        new_state = f"{state_root.rstrip('/')}/state-{day.isoformat()}"
-        dedup.keep_latest(merged).write.mode("overwrite").parquet(new_state)
-        write_text_atomically(spark, commit_path, json.dumps({"day": day.isoformat(), "state": new_state}))
-        state_path = new_state
-    if state_path is None:
+        todays = fact_jobs.enriched_versions(fact_jobs.clean(feed.where(F.col("day") == F.lit(day)), as_of),
+                                             snapshot)
+        upserts.commit_batch(todays, state_root, day.toordinal(), "transaction_id", order,
+                             "event_date", compact_every, {"day": day.isoformat()})
+    latest = upserts.read_latest(spark, state_root, "transaction_id", order)
+    if latest is None:
         nothing = feed.where(F.lit(False))
-        return fact_jobs.to_facts(fact_jobs.clean(nothing, as_of), inputs.snapshot(spark, tables_dir))
-    kept = spark.read.parquet(state_path)
-    enriched = enrich.enrich(kept, enrich.customer_attributes(inputs.snapshot(spark, tables_dir)))
-    typed = (enriched.drop("event_date", "event_timestamp")
-                     .withColumnRenamed("event_dt", "event_date").withColumnRenamed("event_ts", "event_timestamp"))
-    return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS)
+        return fact_jobs.to_facts(fact_jobs.clean(nothing, as_of), snapshot)
+    return latest.select(*schemas.FACT_COLUMNS)
 
 
 def backfill_days_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,8 +89,8 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a plan, an upper bound for scans, projections and filters."""
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes().toString()))
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else str(size.toString()))
     except Exception:
         return None
 

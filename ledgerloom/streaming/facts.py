@@ -14,6 +14,7 @@ from ledgerloom import schemas
 from ledgerloom.operators import dedup, enrich
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.session import read_text_file, write_text_atomically
+from ledgerloom.sources import upserts
 from ledgerloom.streaming.bronze import feed_stream
 
 
@@ -27,28 +28,20 @@ def _publish(spark: SparkSession, root: str, batch_id: int, state: str) -> None:
 
 
 def run_fact_upsert_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, out_dir: str,
-                           as_of: _dt.date = fact_jobs.AS_OF, files_per_batch: int = 4) -> None:
-    """Merge each micro-batch's clean rows into the fact table by transaction id.
-
-    A stored row is replaced only by a version ranking higher in the keep-latest order, so an
-    older version arriving late never overwrites a newer one. Each merged state is written to a
-    new folder partitioned by event date and published by replacing a small commit file; a
-    replayed batch id that is already published is skipped.
+                           as_of: _dt.date = fact_jobs.AS_OF, files_per_batch: int = 4,
+                           compact_every: int = 8) -> None:
+    """Upsert each micro-batch's clean rows into the fact table by transaction id.
+
+    Each micro-batch commits its own enriched rows (partitioned by event date) to a keyed table
+    whose reads keep the version ranking highest in the keep-latest order, so an older version
+    arriving late never replaces a newer one. A replayed batch id that is already committed is
+    skipped; compaction every ``compact_every`` batches keeps reads bounded.
     """
+    order = fact_jobs.fact_version_order()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        commit = _commit(spark_, out_dir)
-        if commit and commit["batch_id"] >= batch_id:
-            return
-        incoming = fact_jobs.enriched_versions(fact_jobs.clean(batch, as_of), snapshot)
-        if commit:
-            incoming = spark_.read.parquet(commit["state"]).unionByName(incoming)
-        state = f"{out_dir}/state-{batch_id}"
-        merged = dedup.keep_first(incoming, ["transaction_id"], fact_jobs.fact_version_order())
-        (merged.hint("rebalance", "event_date")
-               .write.mode("overwrite").partitionBy("event_date").parquet(state))
-        _publish(spark_, out_dir, batch_id, state)
+        rows = fact_jobs.enriched_versions(fact_jobs.clean(batch, as_of), snapshot)
+        upserts.commit_batch(rows, out_dir, batch_id, "transaction_id", order, "event_date", compact_every)
 
     query = (feed_stream(spark, source_dir, files_per_batch).writeStream
              .foreachBatch(merge_batch)
@@ -58,9 +51,9 @@ def run_fact_upsert_stream(spark: SparkSession, source_dir: str, snapshot: DataF
 
 
 def read_fact_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current fact table as published."""
-    commit = _commit(spark, out_dir)
-    return spark.read.parquet(commit["state"]).select(*schemas.FACT_COLUMNS)
+    """The current fact table: the best committed version of each transaction."""
+    latest = upserts.read_latest(spark, out_dir, "transaction_id", fact_jobs.fact_version_order())
+    return latest.select(*schemas.FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- running daily totals

@@ -115,3 +115,22 @@ def test_three_versions_and_history(spark):
     on_change = scd2.as_of(dim, D(2026, 4, 10)).first().tier
     day_before = scd2.as_of(dim, D(2026, 4, 9)).first().tier
     assert (day_before, on_change) == ("bronze", "silver")
+
+
+def test_keyed_table_commits_are_idempotent_and_compact(spark, sf001):
+    import tempfile
+
+    from ledgerloom.plans import facts as fj
+    from ledgerloom.sources import upserts
+
+    root = tempfile.mkdtemp(prefix="ledgerloom-upsert-")
+    feed = inputs.feed(spark, sf001)
+    snap = inputs.snapshot(spark, sf001)
+    order = fj.fact_version_order()
+    days = [r[0] for r in feed.select("day").distinct().orderBy("day").collect()]
+    for i, d in enumerate(days):
+        rows = fj.enriched_versions(fj.clean(feed.where(F.col("day") == d)), snap)
+        assert upserts.commit_batch(rows, root, i, "transaction_id", order, "event_date", compact_every=7)
+        assert not upserts.commit_batch(rows, root, i, "transaction_id", order, "event_date", compact_every=7)
+    got = upserts.read_latest(spark, root, "transaction_id", order).select(*schemas.FACT_COLUMNS)
+    assert rows_of(got) == rows_of(fj.fact_rows(spark, sf001))
