@@ -42,10 +42,14 @@ def to_facts(clean_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS)
 
 
-def enriched_versions(clean_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+def enriched_versions(clean_rows: DataFrame, snapshot: DataFrame | None = None,
+                      attributes: DataFrame | None = None) -> DataFrame:
     """Clean rows enriched and converted like facts, not yet deduplicated, keeping the raw
-    timestamp text as ``event_timestamp_raw`` (the last tie-breaker of the keep-latest order)."""
-    enriched = enrich.enrich(clean_rows, enrich.customer_attributes(snapshot))
+    timestamp text as ``event_timestamp_raw`` (the last tie-breaker of the keep-latest order).
+    Customer attributes come from ``attributes`` or are derived from ``snapshot``."""
+    if attributes is None:
+        attributes = enrich.customer_attributes(snapshot)
+    enriched = enrich.enrich(clean_rows, attributes)
     typed = (enriched.withColumnRenamed("event_timestamp", "event_timestamp_raw").drop("event_date")
                      .withColumnRenamed("event_dt", "event_date")
                      .withColumnRenamed("event_ts", "event_timestamp"))

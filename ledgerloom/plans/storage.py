@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
+from ledgerloom.operators import dedup
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
 from ledgerloom.schemas import TOTAL
@@ -79,25 +80,28 @@ def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
                       as_of: _dt.date = fact_jobs.AS_OF, compact_every: int = 8) -> DataFrame:
     """Load the facts one delivery day at a time, oldest first, committing after each day.
 
-    Each day's clean rows, enriched and converted, are appended as one commit of a keyed table
-    whose reads keep the highest-ranked version per transaction (``sources.upserts``), so a day
-    costs its own rows rather than a rewrite of everything before it. A rerun resumes after the
-    last committed day. The result, read after the last day, is exactly the fact table's rows.
+    The feed is first laid out by delivery day in one pass, so each day reads only its own
+    folder. Each day's clean rows are appended as one commit of a keyed table whose reads keep
+    the highest-ranked version per transaction (``sources.upserts``): a day costs its own rows,
+    not a rewrite of everything before it. A rerun resumes after the last committed day. The
+    result, read after the last day and enriched once, is exactly the fact table's rows.
     """
-    feed = inputs.feed(spark, tables_dir)
-    snapshot = inputs.snapshot(spark, tables_dir)
-    days = [r[0] for r in feed.select("day").distinct().orderBy("day").collect()]
-    order = fact_jobs.fact_version_order()
+    root = state_root.rstrip("/")
+    by_day = f"{root}/feed_by_day"
+    if upserts.last_commit(spark, root) is None:
+        inputs.feed(spark, tables_dir).write.mode("overwrite").partitionBy("day").parquet(by_day)
+    staged = spark.read.schema(schemas.FEED_WITH_DAY_SCHEMA).parquet(by_day)
+    days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
+    order = dedup.latest_first_order()
     for day in days:
-        todays = fact_jobs.enriched_versions(fact_jobs.clean(feed.where(F.col("day") == F.lit(day)), as_of),
-                                             snapshot)
-        upserts.commit_batch(todays, state_root, day.toordinal(), "transaction_id", order,
-                             "event_date", compact_every, {"day": day.isoformat()})
-    latest = upserts.read_latest(spark, state_root, "transaction_id", order)
-    if latest is None:
-        nothing = feed.where(F.lit(False))
-        return fact_jobs.to_facts(fact_jobs.clean(nothing, as_of), snapshot)
-    return latest.select(*schemas.FACT_COLUMNS)
+        todays = fact_jobs.clean(staged.where(F.col("day") == F.lit(day)), as_of)
+        upserts.commit_batch(todays, root, day.toordinal(), "transaction_id", order,
+                             None, compact_every, {"day": day.isoformat()})
+    snapshot = inputs.snapshot(spark, tables_dir)
+    kept = upserts.read_latest(spark, root, "transaction_id", order)
+    if kept is None:
+        kept = fact_jobs.clean(staged.where(F.lit(False)), as_of)
+    return fact_jobs.to_facts(kept, snapshot)
 
 
 def backfill_days_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,9 +38,13 @@ def run_fact_upsert_stream(spark: SparkSession, source_dir: str, snapshot: DataF
     skipped; compaction every ``compact_every`` batches keeps reads bounded.
     """
     order = fact_jobs.fact_version_order()
+    attributes_path = f"{out_dir}/customer_attributes"
+    enrich.customer_attributes(snapshot).write.mode("overwrite").parquet(attributes_path)
+    attributes = spark.read.parquet(attributes_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fact_jobs.enriched_versions(fact_jobs.clean(batch, as_of), snapshot)
+        clean_rows = fact_jobs.clean(batch, as_of)
+        rows = fact_jobs.enriched_versions(clean_rows, attributes=attributes)
         upserts.commit_batch(rows, out_dir, batch_id, "transaction_id", order, "event_date", compact_every)
 
     query = (feed_stream(spark, source_dir, files_per_batch).writeStream
