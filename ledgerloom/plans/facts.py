@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,6 +191,28 @@ def sink_quarantine(spark: SparkSession, tables_dir: str, path: str | None = Non
     return read_quarantine(spark, path)
 
 
+def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataFrame, out: str,
+                           as_of: _dt.date = AS_OF) -> dict:
+    """Validate ``feed`` into ``out/bronze`` (one scan of the raw rows), store the quarantine
+    as JSON in ``out/quarantine`` and the fact table in ``out/facts``; return the stage counts.
+
+    Counts are taken with ``observe`` while the tables are written, so no extra pass is made.
+    """
+    tagged_obs = Observation("bronze")
+    tagged = bronze(feed, as_of).observe(
+        tagged_obs, F.count(F.lit(1)).alias("raw_rows"), F.count_if("is_clean").alias("clean_rows"))
+    stored = write_bronze(tagged, f"{out}/bronze")
+    write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine")
+    clean_rows = stored.where(F.col("is_clean")).drop("is_clean", "failed_rules")
+    facts_obs = Observation("facts")
+    built = to_facts(clean_rows, snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
+    write_facts(built, f"{out}/facts")
+    b, f = tagged_obs.get, facts_obs.get
+    return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
+            "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],
+            "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
+
+
 # ---------------------------------------------------------------- fact jobs
 
 def dedup_keep_latest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import reconcile
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
-from ledgerloom.plans.run import store_bronze_and_facts
 from ledgerloom.schemas import TOTAL
 from ledgerloom.session import new_dir
 from ledgerloom.sources.reports import read_report, write_report
@@ -56,7 +55,7 @@ def reconcile_stored(spark: SparkSession, facts_path: str, manifest: DataFrame,
 
 def reconcile_run(spark: SparkSession, tables_dir: str, as_of: _dt.date = fact_jobs.AS_OF) -> DataFrame:
     out = new_dir(spark, "reconcile")
-    counts = store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), inputs.snapshot(spark, tables_dir),
+    counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), inputs.snapshot(spark, tables_dir),
                                     out, as_of)
     return reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                             counts["quarantined_rows"], counts["duplicates_removed"])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
 from ledgerloom.plans.dimension import LOAD_DATE
+from ledgerloom.plans.reconcile import reconcile_stored
 from ledgerloom.operators import scd2
 from ledgerloom.session import new_dir, path_exists
 from ledgerloom.sources.tables import publish
@@ -17,28 +18,6 @@ from ledgerloom.sources.tables import publish
 INPUT_TABLES = ("txn_feed", "cust_snapshot", "cust_changes", "day_manifest")
 
 
-def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataFrame, out: str,
-                           as_of: _dt.date = fact_jobs.AS_OF) -> dict:
-    """Validate ``feed`` into ``out/bronze`` (one scan of the raw rows), store the quarantine
-    as JSON in ``out/quarantine`` and the fact table in ``out/facts``; return the stage counts.
-
-    Counts are taken with ``observe`` while the tables are written, so no extra pass is made.
-    """
-    tagged_obs = Observation("bronze")
-    tagged = fact_jobs.bronze(feed, as_of).observe(
-        tagged_obs, F.count(F.lit(1)).alias("raw_rows"), F.count_if("is_clean").alias("clean_rows"))
-    stored = fact_jobs.write_bronze(tagged, f"{out}/bronze")
-    fact_jobs.write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine")
-    clean_rows = stored.where(F.col("is_clean")).drop("is_clean", "failed_rules")
-    facts_obs = Observation("facts")
-    built = fact_jobs.to_facts(clean_rows, snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
-    fact_jobs.write_facts(built, f"{out}/facts")
-    b, f = tagged_obs.get, facts_obs.get
-    return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
-            "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],
-            "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
-
-
 def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
                    as_of: _dt.date = fact_jobs.AS_OF, load_date: _dt.date = LOAD_DATE) -> DataFrame:
     """Run every stage and return the run's summary figures as one row.
@@ -46,14 +25,12 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
     Inputs are checked before anything starts. Outputs go under ``out`` (a fresh folder by
     default); rerunning into the same folder replaces every output with the same result.
     """
-    from ledgerloom.plans.reconcile import reconcile_stored
-
     missing = [t for t in INPUT_TABLES if not path_exists(spark, f"{tables_dir.rstrip('/')}/{t}.parquet")]
     if missing:
         raise FileNotFoundError(f"missing inputs: {', '.join(missing)}")
     out = out or new_dir(spark, "run")
     snapshot = inputs.snapshot(spark, tables_dir)
-    counts = store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of)
+    counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of)
     dim = publish(scd2.replay(snapshot, inputs.changes(spark, tables_dir), load_date), f"{out}/dim_customer")
     census = scd2.census(dim).first()
     report = reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",

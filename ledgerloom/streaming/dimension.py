@@ -37,12 +37,14 @@ def apply_complete_batches(spark: SparkSession, staged_dir: str, dim_root: str,
 
 
 def run_dimension_stream(spark: SparkSession, source_dir: str, initial: DataFrame, dim_root: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, final: bool = True) -> DataFrame:
     """Stream change records (in ``change_seq`` order) into the dimension published at ``dim_root``.
 
     Records are staged per micro-batch. A batch date is applied once a later date has been seen
-    (records arrive in ``change_seq`` order, which ascends with the date); when the stream is
-    drained, the remaining dates are applied. Returns the final dimension.
+    (records arrive in ``change_seq`` order, which ascends with the date). When the available
+    records are processed and ``final`` is true (the source is complete), the remaining dates are
+    applied too; with ``final`` false the newest date waits for the next run. Returns the
+    published dimension.
     """
     if read_text_file(spark, f"{dim_root}/_CURRENT") is None:
         publish(initial, dim_root)
@@ -60,5 +62,6 @@ def run_dimension_stream(spark: SparkSession, source_dir: str, initial: DataFram
              .option("checkpointLocation", f"{dim_root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    apply_complete_batches(spark, staged_dir, dim_root, None)
+    if final:
+        apply_complete_batches(spark, staged_dir, dim_root, None)
     return read_published(spark, dim_root).select(*schemas.DIMENSION_COLUMNS)
