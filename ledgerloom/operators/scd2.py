@@ -257,3 +257,10 @@ def point_in_time(facts: DataFrame, dim: DataFrame,
     salt_by = ["transaction_id"] if "transaction_id" in facts.columns else None
     joined = left_join_skew_safe(facts, d, KEY, extra, salt_by=salt_by, broadcast_limit=broadcast_limit)
     return joined.drop("_from", "_to").withColumnsRenamed({f"_v_{c}": c for c in columns})
+
+
+def transition_counts(dim: DataFrame, attribute: str = "tier") -> DataFrame:
+    """Per change date and ``(old, new)`` pair of ``attribute``: how many customers moved."""
+    hist = change_history(dim, attribute)
+    return hist.groupBy("changed_on", f"old_{attribute}", f"new_{attribute}").agg(
+        F.count(F.lit(1)).alias("customers"))

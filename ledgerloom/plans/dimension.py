@@ -176,3 +176,8 @@ def tier_drift_load_vs_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_spend_at_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekly_tier_spend(facts_at_event_time(spark, tables_dir))
+
+
+def tier_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers moving from one tier to another, per date the move took effect."""
+    return scd2.transition_counts(dimension_rows(spark, tables_dir), "tier")

@@ -134,3 +134,9 @@ def test_keyed_table_commits_are_idempotent_and_compact(spark, sf001):
         assert not upserts.commit_batch(rows, root, i, "transaction_id", order, "event_date", compact_every=7)
     got = upserts.read_latest(spark, root, "transaction_id", order).select(*schemas.FACT_COLUMNS)
     assert rows_of(got) == rows_of(fj.fact_rows(spark, sf001))
+
+
+def test_tier_transitions_sum_to_history(spark, sf001):
+    matrix = dimension.tier_transition_matrix(spark, sf001)
+    total = matrix.agg(F.sum("customers")).first()[0]
+    assert total == dimension.window_change_history(spark, sf001).count()

@@ -99,3 +99,11 @@ def test_validated_lines_match_json_module(spark, request, which):
         assert (r.corrupt_record is not None) == want["corrupt"], k
         assert ("parse" in r.failed_rules) == want["corrupt"]
         assert r.amount == want["amount"] and r.transaction_id == want["transaction_id"]
+
+
+def test_file_quality_adds_up(spark, sf001):
+    per_file = json_ingest.json_file_quality(spark, sf001)
+    totals = per_file.agg({"lines": "sum", "quarantined": "sum"}).first()
+    tagged = json_ingest.validate_lines(spark.read.parquet(f"{sf001}/txn_lines.parquet"))
+    assert totals["sum(lines)"] == tagged.count()
+    assert totals["sum(quarantined)"] == tagged.where("NOT is_clean").count()
