@@ -22,10 +22,10 @@ def parse_iso_timestamp(text: Column) -> Column:
     """Zone-less ``yyyy-mm-ddThh:mm:ss`` (or with a space) to a timestamp read as UTC.
 
     The text is given an explicit ``Z`` offset, so the result does not depend on the
-    session time zone. Anything else gives NULL.
+    session time zone; the cast accepts either separator once the shape is checked. Anything
+    else gives NULL.
     """
-    with_t = F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z"))
-    return F.when(text.rlike(_TS_SHAPE), with_t.try_cast("timestamp"))
+    return F.when(text.rlike(_TS_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def week_start(d: Column) -> Column:
