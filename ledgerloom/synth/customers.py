@@ -38,3 +38,26 @@ def change_batch(snapshot: DataFrame, pct: float = 0.05, seed: int = 7) -> DataF
         F.when(address == F.col("address"), F.concat(address, F.lit(" B"))).otherwise(address).alias("address"),
         F.when(city.eqNullSafe(F.col("city")), alt_city).otherwise(city).alias("city"),
         "country", new_tier.alias("tier"))
+
+
+def generate_customers(spark, n: int, seed: int = 11) -> DataFrame:
+    """``n`` customers ``CUST-000001`` onwards with templated attributes and a uniformly drawn
+    tier; every value is a hash of the seed and the row number, so any partitioning gives the
+    same rows."""
+    ids = spark.range(1, n + 1).withColumnRenamed("id", "n")
+
+    def draw(purpose: str, k: int):
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col("n")), F.lit(k))
+
+    tiers = F.array(*[F.lit(t) for t in config.TIERS])
+    cities = F.array(*[F.lit(c) for c in NEW_CITIES])
+    countries = F.array(*[F.lit(c) for c in ("US", "GB", "FR", "DE", "IN")])
+    cid = F.format_string("CUST-%06d", F.col("n"))
+    return ids.select(
+        cid.alias("customer_id"),
+        F.format_string("Customer %06d", F.col("n")).alias("name"),
+        F.format_string("customer%06d@mail.example", F.col("n")).alias("email"),
+        F.format_string("%d Market Street", draw("house", 900) + 100).alias("address"),
+        F.element_at(cities, (draw("city", len(NEW_CITIES)) + 1).cast("int")).alias("city"),
+        F.element_at(countries, (draw("country", 5) + 1).cast("int")).alias("country"),
+        F.element_at(tiers, (draw("tier", 4) + 1).cast("int")).alias("tier"))

@@ -86,3 +86,49 @@ def control_manifest(labelled: DataFrame) -> DataFrame:
         F.count_if(F.col("is_copy")).alias("duplicates_injected"),
     ).select(F.date_format("day", "yyyy-MM-dd").alias("date"), "expected_row_count", "expected_sum_amount",
              "bad_records_injected", "duplicates_injected")
+
+
+def _uuid_text(h1: Column, h2: Column) -> Column:
+    """UUID-shaped hex text from two 64-bit hashes."""
+    hexed = F.lower(F.concat(F.lpad(F.hex(h1), 16, "0"), F.lpad(F.hex(h2), 16, "0")))
+    return F.concat_ws("-", *[F.substring(hexed, s, n) for s, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+
+
+def generate_transactions(customers: DataFrame, first_day: _dt.date, days: int, per_day: int,
+                          seed: int = 5, channel_from_day: int = 15) -> DataFrame:
+    """``per_day`` clean transactions on each of ``days`` days from ``first_day``: a uniformly
+    drawn customer, amount uniform in 1.00-50,000.00, uniform currency, type and category, a
+    uniform time of day, and ``channel`` from day ``channel_from_day`` (0-based) on.
+
+    Customers are numbered by an exact global rank and each row draws a number, so the pairing
+    is an equi-join on that number (broadcast when the customers are few).
+    """
+    from ledgerloom.operators.ranking import global_rank
+
+    ranked = global_rank(customers.select("customer_id"), [F.col("customer_id")]).withColumnRenamed("_rank", "_pick")
+    n_customers = ranked.count()
+    spark = customers.sparkSession
+    rows = spark.range(days * per_day).withColumnRenamed("id", "n")
+
+    def draw(purpose: str, k: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col("n")), F.lit(k))
+
+    day_index = (F.col("n") / per_day).cast("int")
+    day = F.date_add(F.lit(first_day), day_index)
+    ts = F.timestamp_seconds(F.unix_seconds(F.to_timestamp(day)) + draw("time", 86400))
+    ttype = F.element_at(F.array(*[F.lit(t) for t in config.TRANSACTION_TYPES]), (draw("type", 4) + 1).cast("int"))
+    body = rows.select(
+        "n", (draw("customer", max(n_customers, 1)) + 1).alias("_pick"),
+        _uuid_text(F.xxhash64(F.lit(seed), F.lit("id1"), F.col("n")),
+                   F.xxhash64(F.lit(seed), F.lit("id2"), F.col("n"))).alias("transaction_id"),
+        ((draw("amount", 4999901) + 100) / 100).cast(AMOUNT).alias("amount"),
+        _pick(config.CURRENCIES, draw("currency", 4)).alias("currency"),
+        ttype.alias("transaction_type"),
+        _pick(config.MERCHANT_CATEGORIES, draw("category", 10)).alias("merchant_category"),
+        F.date_format(day, "yyyy-MM-dd").alias("event_date"),
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss").alias("event_timestamp"),
+        F.when(day_index >= channel_from_day, _pick(config.CHANNELS, draw("channel", 4))).alias("channel"),
+        day.alias("day"))
+    joined = body.join(ranked, "_pick", "left")
+    return joined.select("transaction_id", "customer_id", "amount", "currency", "transaction_type",
+                         "merchant_category", "event_date", "event_timestamp", "channel", "day")

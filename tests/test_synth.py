@@ -25,3 +25,21 @@ def test_change_batch_is_partition_independent_and_all_changed(spark, sf001):
     dim = scd2.initial_load(snap, __import__("datetime").date(2025, 11, 3))
     kinds = {r.change_type for r in scd2.classify(dim, a).collect()}
     assert kinds == {"changed"}
+
+
+def test_generated_customers_and_facts(spark, sf001):
+    from ledgerloom.plans import facts as fj
+
+    dim = synthetic.generate_dimension(spark, sf001)
+    n = inputs.snapshot(spark, sf001).select("customer_id").distinct().count()
+    assert dim.count() == n == dim.select("customer_id").distinct().count()
+    assert {r.tier for r in dim.select("tier").distinct().collect()} <= {"bronze", "silver", "gold", "platinum"}
+    gen = synthetic.generate_facts(spark, sf001)
+    rows = gen.count()
+    assert rows > 0 and gen.where("customer_id IS NULL").count() == 0
+    tagged = fj.bronze(gen)
+    assert tagged.where("NOT is_clean").count() == 0
+    assert gen.select("transaction_id").distinct().count() == rows
+    assert rows_of(gen) == rows_of(synthetic.generate_facts(spark, sf001))
+    first_channel = gen.where("channel IS NOT NULL").agg(F.min("day")).first()[0]
+    assert (first_channel - gen.agg(F.min("day")).first()[0]).days == 15
