@@ -246,3 +246,42 @@ WITH g AS (
   FROM cust_snapshot GROUP BY customer_id HAVING count(*) > 1)
 SELECT customer_id, rows, versions, versions > 1 AS conflicting, differing FROM g
 """
+
+# Every feed row with its typed date and timestamp and its verdict.
+BRONZE_ROWS_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL})
+SELECT transaction_id, customer_id, amount, currency, transaction_type, merchant_category, event_date,
+       event_timestamp, channel, day, event_dt, event_ts, len(failed_rules) = 0 AS is_clean, failed_rules
+FROM tagged
+"""
+
+# Quarantined rows with their raw values and failed rules.
+QUARANTINE_ROWS_SQL = f"""
+WITH tagged AS ({TAGGED_FEED_SQL})
+SELECT transaction_id, customer_id, amount, currency, transaction_type, merchant_category, event_date,
+       event_timestamp, channel, day, failed_rules
+FROM tagged WHERE len(failed_rules) > 0
+"""
+
+# The feed's raw rows (what a JSON round trip must give back).
+FEED_ROWS_SQL = """
+SELECT transaction_id, customer_id, amount, currency, transaction_type, merchant_category, event_date,
+       event_timestamp, channel, day FROM txn_feed
+"""
+
+# Fact rows of 2025-11-10 to 2025-11-16.
+FACT_DATE_RANGE_SQL = f"""
+SELECT * FROM ({FACT_ROWS_SQL}) WHERE event_date BETWEEN DATE '2025-11-10' AND DATE '2025-11-16'
+"""
+
+# Fact rows of the reloaded dates 2025-11-10, 2025-11-11 and 2025-11-12.
+FACT_RELOADED_DAYS_SQL = f"""
+SELECT * FROM ({FACT_ROWS_SQL})
+WHERE event_date IN (DATE '2025-11-10', DATE '2025-11-11', DATE '2025-11-12')
+"""
+
+# Per stored partition: rows, amount and USD sums.
+FACT_PARTITION_TOTALS_SQL = f"""
+SELECT event_date, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38, 2)) AS amount_sum,
+       CAST(sum(amount_usd) AS DECIMAL(38, 2)) AS usd_sum FROM ({FACT_ROWS_SQL}) GROUP BY event_date
+"""

@@ -36,3 +36,10 @@ SELECT date, source_rows, sink_rows, source_rows - sink_rows AS row_delta, sourc
             THEN 'expected loss ~' || CAST(bad + dupes AS VARCHAR) || ' (bad+dupes)' ELSE 'investigate' END AS notes
 FROM p
 """
+
+# The manifest read back with its sum as an exact two-place decimal.
+MANIFEST_ROWS_SQL = """
+SELECT date, source_name, expected_row_count,
+       CAST(CAST(expected_sum_amount AS DECIMAL(18, 2)) AS DECIMAL(38, 2)) AS expected_sum_amount,
+       bad_records_injected, duplicates_injected FROM day_manifest
+"""

@@ -140,3 +140,26 @@ def test_tier_transitions_sum_to_history(spark, sf001):
     matrix = dimension.tier_transition_matrix(spark, sf001)
     total = matrix.agg(F.sum("customers")).first()[0]
     assert total == dimension.window_change_history(spark, sf001).count()
+
+
+DIMENSION_CASES = [
+    ("scd2_initial_load", "INITIAL_LOAD_SQL"),
+    ("dimension_build", "DIMENSION_ROWS_SQL"),
+    ("filter_current", "FILTER_CURRENT_SQL"),
+    ("scd2_as_of", "AS_OF_SQL"),
+    ("agg_population_as_of", "POPULATION_AS_OF_SQL"),
+    ("agg_dimension_census", "CENSUS_SQL"),
+    ("window_change_history", "CHANGE_HISTORY_SQL"),
+    ("scd2_batch_audit", "BATCH_AUDIT_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", DIMENSION_CASES, ids=[c[0] for c in DIMENSION_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dimension_matches_sql(spark, request, which, job, sql):
+    from ledgerloom.plans import dimension_sql
+    from tests.conftest import same_rows
+
+    tables = request.getfixturevalue(which)
+    fn = getattr(dimension, job) if job != "dimension_build" else dimension.dimension_rows
+    same_rows(fn(spark, tables), getattr(dimension_sql, sql), tables)
