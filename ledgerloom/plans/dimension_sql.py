@@ -83,3 +83,70 @@ SELECT r.batch_date, r.records, r.customers, r.records - r.customers AS supersed
 FROM raw r JOIN log l ON l.effective_from = r.batch_date
 GROUP BY r.batch_date, r.records, r.customers
 """
+
+# The batch of 2025-11-10, one record per customer (highest change_seq).
+_FIRST_BATCH = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_seq DESC) AS rn
+               FROM cust_changes WHERE batch_date = DATE '2025-11-10') WHERE rn = 1
+"""
+
+# Incoming records of the first batch paired with the initial load's current values.
+INCOMING_VS_CURRENT_SQL = f"""
+SELECT b.customer_id, b.tier, b.address, b.city, c.tier AS old_tier, c.address AS old_address,
+       c.city AS old_city, c.customer_id IS NOT NULL AS matched
+FROM ({_FIRST_BATCH}) b LEFT JOIN ({INITIAL_LOAD_SQL}) c USING (customer_id)
+"""
+
+# Classification of the first batch against the initial load.
+DETECT_CHANGES_SQL = f"""
+SELECT b.customer_id, b.change_seq,
+       CASE WHEN c.customer_id IS NULL THEN 'new'
+            WHEN b.tier IS DISTINCT FROM c.tier OR b.address IS DISTINCT FROM c.address
+                 OR b.city IS DISTINCT FROM c.city THEN 'changed' ELSE 'unchanged' END AS change_type
+FROM ({_FIRST_BATCH}) b LEFT JOIN ({INITIAL_LOAD_SQL}) c USING (customer_id)
+"""
+
+# Matched incoming customers and whether a tracked value changed.
+PREDICATE_CHANGED_SQL = f"""
+SELECT customer_id, change_seq, change_type = 'changed' AS changed FROM ({DETECT_CHANGES_SQL})
+WHERE change_type <> 'new'
+"""
+
+# Incoming customers without a current version.
+ANTI_NEW_MEMBERS_SQL = f"""
+SELECT customer_id, name, email, address, city, country, tier FROM ({_FIRST_BATCH})
+WHERE customer_id NOT IN (SELECT customer_id FROM ({INITIAL_LOAD_SQL}))
+"""
+
+# The initial load with changed customers' versions closed on 2025-11-09.
+EXPIRE_SQL = f"""
+SELECT i.customer_id, i.name, i.email, i.address, i.city, i.country, i.tier, i.customer_sk, i.effective_from,
+       CASE WHEN d.change_type = 'changed' AND i.is_current THEN DATE '2025-11-09' ELSE i.effective_to END AS effective_to,
+       i.is_current AND coalesce(d.change_type, '') <> 'changed' AS is_current
+FROM ({INITIAL_LOAD_SQL}) i LEFT JOIN ({DETECT_CHANGES_SQL}) d USING (customer_id)
+"""
+
+# New open versions for changed and new customers of the first batch.
+INSERT_VERSIONS_SQL = f"""
+SELECT b.customer_id, b.name, b.email, b.address, b.city, b.country, b.tier,
+       sha256(b.customer_id || '|2025-11-10') AS customer_sk, DATE '2025-11-10' AS effective_from,
+       DATE '9999-12-31' AS effective_to, true AS is_current, d.change_type
+FROM ({_FIRST_BATCH}) b JOIN ({DETECT_CHANGES_SQL}) d USING (customer_id)
+WHERE d.change_type IN ('changed', 'new')
+"""
+
+# The next state after the first batch.
+APPLY_SQL = f"""
+SELECT * FROM ({EXPIRE_SQL})
+UNION ALL
+SELECT customer_id, name, email, address, city, country, tier, customer_sk, effective_from, effective_to, is_current
+FROM ({INSERT_VERSIONS_SQL})
+"""
+
+# The stored initial load with the first batch's new versions appended.
+APPENDED_SQL = f"""
+SELECT * FROM ({INITIAL_LOAD_SQL})
+UNION ALL
+SELECT customer_id, name, email, address, city, country, tier, customer_sk, effective_from, effective_to, is_current
+FROM ({INSERT_VERSIONS_SQL})
+"""

@@ -285,3 +285,4 @@ FACT_PARTITION_TOTALS_SQL = f"""
 SELECT event_date, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38, 2)) AS amount_sum,
        CAST(sum(amount_usd) AS DECIMAL(38, 2)) AS usd_sum FROM ({FACT_ROWS_SQL}) GROUP BY event_date
 """
+
