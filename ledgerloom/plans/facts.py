@@ -213,6 +213,23 @@ def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataF
             "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
 
 
+def store_facts_with_counts(spark: SparkSession, feed: DataFrame, snapshot: DataFrame, path: str,
+                            as_of: _dt.date = AS_OF) -> dict:
+    """Write the fact table at ``path`` in one pass over ``feed`` and return the stage counts,
+    observed while writing (no bronze copy is kept)."""
+    rules = quality.default_rules(as_of)
+    feed_obs, facts_obs = Observation("feed"), Observation("facts")
+    observed = feed.observe(feed_obs, F.count(F.lit(1)).alias("raw_rows"),
+                            F.count_if(quality.all_pass(rules)).alias("clean_rows"))
+    built = to_facts(quality.clean_rows(observed, rules).select(*schemas.RAW_COLUMNS, "event_dt", "event_ts"),
+                     snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
+    write_facts(built, path)
+    b, f = feed_obs.get, facts_obs.get
+    return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
+            "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],
+            "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
+
+
 # ---------------------------------------------------------------- fact jobs
 
 def dedup_keep_latest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:

@@ -55,7 +55,7 @@ def reconcile_stored(spark: SparkSession, facts_path: str, manifest: DataFrame,
 
 def reconcile_run(spark: SparkSession, tables_dir: str, as_of: _dt.date = fact_jobs.AS_OF) -> DataFrame:
     out = new_dir(spark, "reconcile")
-    counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), inputs.snapshot(spark, tables_dir),
-                                    out, as_of)
+    counts = fact_jobs.store_facts_with_counts(spark, inputs.feed(spark, tables_dir),
+                                               inputs.snapshot(spark, tables_dir), f"{out}/facts", as_of)
     return reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                             counts["quarantined_rows"], counts["duplicates_removed"])
