@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the Type 2 dimension jobs.
+"""Expected-result SQL (DuckDB dialect) for the Type 2 dimension jobs.
 
 The dimension is restated with window functions over the snapshot and the change batches: a
 version opens at a customer's first record and wherever tier, address or city differ from the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for facts joined with the customer version of their date."""
+"""Expected-result SQL (DuckDB dialect) for facts joined with the customer version of their date."""
 
 from ledgerloom.plans.dimension_sql import DIMENSION_ROWS_SQL
 from ledgerloom.plans.facts_sql import FACT_ROWS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the validation and fact jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the validation and fact jobs return.
 
 The tests run these over the same input tables, registered as views under their own names,
 and compare the results with the Spark jobs row for row.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the manifest and reconciliation jobs."""
+"""Expected-result SQL (DuckDB dialect) for the manifest and reconciliation jobs."""
 
 from ledgerloom.plans.facts_sql import FACT_ROWS_SQL
 

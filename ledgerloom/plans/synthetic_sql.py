@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the generated test feed."""
+"""Expected-result SQL (DuckDB dialect) for the generated test feed."""
 
 # The events table with one defect injected at fixed key positions.
 INJECT_DEFECTS_SQL = """

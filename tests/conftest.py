@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the input tables, and a DuckDB runner for the
-reference SQL."""
+expected-result SQL."""
 
 from __future__ import annotations
 

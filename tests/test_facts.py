@@ -1,4 +1,4 @@
-"""The validation and fact jobs against their reference SQL on the generated tables."""
+"""The validation and fact jobs against their expected-result SQL on the generated tables."""
 
 import pytest
 
