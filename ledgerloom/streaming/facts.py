@@ -96,7 +96,7 @@ def run_daily_totals_stream(spark: SparkSession, source_dir: str, out_dir: str,
         """Per transaction id: keep the best version seen; emit -old/+new deltas when it changes."""
         best = None
         for pdf in pdfs:
-            top = pdf.sort_values("rank_key").iloc[-1]
+            top = pdf.loc[pdf["rank_key"].idxmax()]
             if best is None or top["rank_key"] > best["rank_key"]:
                 best = top
         old = state.get if state.exists else None
