@@ -70,7 +70,12 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
     interrupted write gives the same table.
     """
     chosen = [F.lit(d) for d in dates]
-    rows = fact_jobs.fact_rows(spark, tables_dir, as_of).where(F.col("event_date").isin(*chosen))
+    clean = fact_jobs.clean(inputs.feed(spark, tables_dir), as_of)
+    # Only transactions with a version on a chosen date can land there; all their versions
+    # (on any date) still compete, and the semi join shares the keep-latest partitioning.
+    touched = clean.where(F.col("event_dt").isin(*chosen)).select("transaction_id").distinct()
+    candidates = clean.join(touched, "transaction_id", "left_semi")
+    rows = fact_jobs.to_facts(candidates, inputs.snapshot(spark, tables_dir)).where(F.col("event_date").isin(*chosen))
     (rows.hint("rebalance", "event_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(facts_path))
     return fact_jobs.read_facts(spark, facts_path).where(F.col("event_date").isin(*chosen))
