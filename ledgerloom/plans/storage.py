@@ -82,7 +82,8 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
 
 
 def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
-                      as_of: _dt.date = fact_jobs.AS_OF, compact_every: int = 8) -> DataFrame:
+                      as_of: _dt.date = fact_jobs.AS_OF, compact_every: int = 8,
+                      max_days: int | None = None) -> DataFrame:
     """Load the facts one delivery day at a time, oldest first, committing after each day.
 
     The feed is first laid out by delivery day in one pass, so each day reads only its own
@@ -98,10 +99,14 @@ def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
     staged = spark.read.schema(schemas.FEED_WITH_DAY_SCHEMA).parquet(by_day)
     days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     order = dedup.latest_first_order()
+    done = 0
     for day in days:
+        if max_days is not None and done >= max_days:
+            break
         todays = fact_jobs.clean(staged.where(F.col("day") == F.lit(day)), as_of)
-        upserts.commit_batch(todays, root, day.toordinal(), "transaction_id", order,
-                             None, compact_every, {"day": day.isoformat()})
+        if upserts.commit_batch(todays, root, day.toordinal(), "transaction_id", order,
+                                None, compact_every, {"day": day.isoformat()}):
+            done += 1
     snapshot = inputs.snapshot(spark, tables_dir)
     kept = upserts.read_latest(spark, root, "transaction_id", order)
     if kept is None:
