@@ -58,3 +58,16 @@ def test_dimension_stream_resumes_without_reapplying(spark, sf0001):
         changes.where(F.col("batch_date") == F.lit(d)).coalesce(1).write.parquet(f"{src}/chunk={i:03d}")
         got = stream_dim.run_dimension_stream(spark, src, initial, root)
     assert rows_of(got) == rows_of(dimension.dimension_rows(spark, sf0001))
+
+
+def test_quarantine_reasons_stream_resumes(spark, sf0001):
+    from ledgerloom.streaming import quality as stream_quality
+
+    feed = inputs.feed(spark, sf0001)
+    days = _days(feed)
+    src, out = tempfile.mkdtemp(prefix="ll-src-"), tempfile.mkdtemp(prefix="ll-qr-")
+    for part in (days[:10], days[10:]):
+        _deliver(spark, feed, src, part)
+        stream_quality.run_quarantine_reasons_stream(spark, src, out, files_per_batch=4)
+    assert rows_of(stream_quality.read_quarantine_reasons(spark, out)) == rows_of(
+        facts.quarantine_reasons_daily(spark, sf0001))
