@@ -26,7 +26,7 @@ from ledgerloom import config
 from ledgerloom.functions import any_differs, version_key
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.enrich import one_row_per_key
-from ledgerloom.schemas import CUSTOMER_COLUMNS, DIMENSION_COLUMNS
+from ledgerloom.schemas import DIMENSION_COLUMNS
 
 KEY = "customer_id"
 ATTRS = config.CUSTOMER_ATTRIBUTES

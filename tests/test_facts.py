@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom.plans import facts, facts_sql, reconcile, reconcile_sql, synthetic, synthetic_sql
-from tests.conftest import duck, rows_of, same_rows
+from tests.conftest import duck, same_rows
 
 CASES = [
     ("daily_valid_usd_totals", facts.daily_valid_usd_totals, facts_sql.DAILY_VALID_USD_TOTALS_SQL),

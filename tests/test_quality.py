@@ -4,7 +4,6 @@ odd cases: NULLs in checked values, zero amounts, bad dates, ties and unknown cu
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators import dedup, enrich
