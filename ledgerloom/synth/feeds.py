@@ -58,22 +58,27 @@ def inject_duplicates(feed: DataFrame) -> DataFrame:
 
     Copies: ``e mod 100 = 50`` for good rows, ``e mod 400 = 4`` for bad rows. Re-deliveries:
     ``e mod 250 = 99``, with the timestamp text moved one hour on and category ``corrected``.
+    Every input row yields its one to three output rows in a single pass (no self-union).
     """
     e = F.col("event_id")
-    base = feed.withColumn("is_copy", F.lit(False))
-    copies = (feed.where(((e % 100 == 50) & ~F.col("is_bad")) | ((e % 400 == 4) & F.col("is_bad")))
-                  .withColumn("is_copy", F.lit(True)))
     # Wall-clock arithmetic on a zone-less value, so the session time zone plays no part.
     fmt = "yyyy-MM-dd'T'HH:mm:ss"
     wall = parse_iso_timestamp(F.col("event_timestamp"))
     wall = F.when(wall.isNotNull(), F.try_to_timestamp(F.col("event_timestamp"), F.lit(fmt)).cast("timestamp_ntz"))
     later = F.date_format(wall + F.expr("INTERVAL 1 HOUR"), fmt)
     shifted = F.when(wall.isNotNull(), later).otherwise(F.col("event_timestamp"))
-    redelivered = (feed.where(e % 250 == 99)
-                       .withColumn("event_timestamp", shifted)
-                       .withColumn("merchant_category", F.lit("corrected"))
-                       .withColumn("is_copy", F.lit(True)))
-    return base.unionByName(copies).unionByName(redelivered)
+    cols = [c for c in feed.columns]
+
+    def version(is_copy: bool, **changed) -> Column:
+        return F.struct(*[changed.get(c, F.col(c)).alias(c) for c in cols], F.lit(is_copy).alias("is_copy"))
+
+    copied = ((e % 100 == 50) & ~F.col("is_bad")) | ((e % 400 == 4) & F.col("is_bad"))
+    redelivered = e % 250 == 99
+    versions = F.array_compact(F.array(
+        version(False),
+        F.when(copied, version(True)),
+        F.when(redelivered, version(True, event_timestamp=shifted, merchant_category=F.lit("corrected")))))
+    return feed.select(F.explode(versions).alias("_v")).select("_v.*")
 
 
 def control_manifest(labelled: DataFrame) -> DataFrame:
