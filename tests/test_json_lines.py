@@ -28,6 +28,9 @@ LINES = [
     '   ',
     '',
     '{"transaction_id": "t10", "amount": -2.345, "description": "Zahlung f\\u00fcr Caf\\u00e9"}',
+    '{"transaction_id": "t11", "amount": true}',
+    '{"transaction_id": "t12", "amount": {"value": 3}}',
+    '{"transaction_id": "t13", "amount": 25, "customer_id": 42}',
 ]
 
 
@@ -43,8 +46,10 @@ def _expected(line):
     out, corrupt = {}, False
     for c in FEED_COLUMNS:
         v = obj.get(c)
+        if c == "customer_id" and isinstance(v, Decimal):
+            v = str(v)
         if c == "amount" and v is not None:
-            if isinstance(v, str):
+            if isinstance(v, (str, bool, dict, list)):
                 v, corrupt = None, True
             else:
                 q = v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if v.is_finite() and abs(v) < Decimal("1e16") else None
