@@ -6,7 +6,7 @@ verdict columns, and one-row summaries. Nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import TOTAL
@@ -31,24 +31,27 @@ def sink_daily(facts: DataFrame) -> DataFrame:
                  .select(F.date_format("event_date", "yyyy-MM-dd").alias("date"), "sink_rows", "sink_sum"))
 
 
-def manifest_vs_sink(manifest: DataFrame, facts: DataFrame) -> DataFrame:
+def manifest_vs_sink(manifest: DataFrame, facts: DataFrame, include_sink_only: bool = False) -> DataFrame:
     """One row per manifest date with the sink's totals; dates absent from the sink count as
-    0 rows and 0.00, and sink dates absent from the manifest are not listed."""
-    joined = manifest_daily(manifest).join(sink_daily(facts), "date", "left")
+    0 rows and 0.00. Sink dates absent from the manifest are not listed unless
+    ``include_sink_only``, in which case they appear with NULL source figures, so both verdicts
+    are MISMATCH whatever the tolerance."""
+    how = "full" if include_sink_only else "left"
+    joined = manifest_daily(manifest).join(sink_daily(facts), "date", how)
     return joined.select("date", "source_rows", "source_sum", "bad", "dupes",
                          F.coalesce("sink_rows", F.lit(0)).cast("bigint").alias("sink_rows"),
                          F.coalesce("sink_sum", F.lit(0).cast(TOTAL)).cast(TOTAL).alias("sink_sum"))
 
 
-def daily_verdicts(paired: DataFrame, tolerance: int = 1) -> DataFrame:
+def daily_verdicts(paired: DataFrame, tolerance: int = 1, loss: Column | None = None) -> DataFrame:
     """Row and sum deltas with verdicts.
 
-    ``status`` is OK when the row delta is within ``tolerance`` of the expected loss (bad
-    records plus duplicates); ``sum_status`` is OK when the sums agree to the cent and does not
-    affect ``status``.
+    ``status`` is OK when the row delta is within ``tolerance`` of the expected loss, by default
+    bad records plus duplicates (pass ``F.col("bad")`` for manifests whose counts exclude
+    copies); ``sum_status`` is OK when the sums agree to the cent and does not affect ``status``.
     """
     row_delta = F.col("source_rows") - F.col("sink_rows")
-    loss = F.col("bad") + F.col("dupes")
+    loss = (F.col("bad") + F.col("dupes")) if loss is None else loss
     ok = F.abs(row_delta - loss) <= F.lit(tolerance)
     sum_delta = (F.col("source_sum") - F.col("sink_sum")).cast(TOTAL)
     return paired.select(

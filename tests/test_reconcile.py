@@ -39,3 +39,18 @@ def test_verdicts(spark):
             s.sum_mismatch, s.total_quarantined) == (14, 7, 4, 3, 1, 2, 7)
     rep = reconcile.report(daily, 7, 3).first()
     assert [x.date for x in rep.details] == sorted(got)
+
+
+def test_sink_only_dates_and_loss_expression(spark):
+    from pyspark.sql import functions as F
+
+    m = _manifest(spark, [("2026-04-01", "a", 3, Decimal("30.00"), 0, 1)])
+    d = dt.date
+    f = _facts(spark, [(d(2026, 4, 1), Decimal("10.00"))] * 3 + [(d(2026, 4, 2), Decimal("5.00"))])
+    default = reconcile.daily_verdicts(reconcile.manifest_vs_sink(m, f)).collect()
+    assert [r.date for r in default] == ["2026-04-01"]
+    full = {r.date: r for r in reconcile.daily_verdicts(reconcile.manifest_vs_sink(m, f, True)).collect()}
+    only = full["2026-04-02"]
+    assert (only.status, only.sum_status, only.source_rows, only.sink_rows) == ("MISMATCH", "MISMATCH", None, 1)
+    strict = reconcile.daily_verdicts(reconcile.manifest_vs_sink(m, f), tolerance=0, loss=F.col("bad")).first()
+    assert (strict.row_delta, strict.status) == (0, "OK")
