@@ -181,3 +181,24 @@ def tier_spend_at_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers moving from one tier to another, per date the move took effect."""
     return scd2.transition_counts(dimension_rows(spark, tables_dir), "tier")
+
+
+def changed_and_new_members(spark: SparkSession, tables_dir: str, batch_date: _dt.date = FIRST_BATCH) -> DataFrame:
+    """The batch's changed members and its new members, each tagged with its kind, as one bag
+    union by column name (the rows that open versions)."""
+    c = _classified(spark, tables_dir, batch_date)
+    cols = [*schemas.CUSTOMER_COLUMNS, "change_seq", "change_type"]
+    changed = c.where(F.col("change_type") == "changed").select(*cols)
+    new = c.where(F.col("change_type") == "new").select(*cols)
+    return changed.unionByName(new)
+
+
+def version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dimension version's surrogate key: SHA-256 of the customer id and start date."""
+    return dimension_rows(spark, tables_dir).select("customer_id", "effective_from", "customer_sk")
+
+
+def validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version's closed validity interval: it ends the day before the next one starts, and
+    open versions end on 9999-12-31."""
+    return dimension_rows(spark, tables_dir).select("customer_id", "effective_from", "effective_to", "is_current")

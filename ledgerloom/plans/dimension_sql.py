@@ -150,3 +150,16 @@ UNION ALL
 SELECT customer_id, name, email, address, city, country, tier, customer_sk, effective_from, effective_to, is_current
 FROM ({INSERT_VERSIONS_SQL})
 """
+
+# Each version's surrogate key.
+VERSION_KEYS_SQL = f"SELECT customer_id, effective_from, customer_sk FROM ({DIMENSION_ROWS_SQL})"
+
+# Each version's validity interval.
+VALIDITY_INTERVALS_SQL = f"SELECT customer_id, effective_from, effective_to, is_current FROM ({DIMENSION_ROWS_SQL})"
+
+# Changed and new members of the first batch with their kind.
+CHANGED_AND_NEW_SQL = f"""
+SELECT b.customer_id, b.name, b.email, b.address, b.city, b.country, b.tier, b.change_seq, d.change_type
+FROM ({_FIRST_BATCH}) b JOIN ({DETECT_CHANGES_SQL}) d USING (customer_id)
+WHERE d.change_type IN ('changed', 'new')
+"""

@@ -59,3 +59,8 @@ def reconcile_run(spark: SparkSession, tables_dir: str, as_of: _dt.date = fact_j
                                                inputs.snapshot(spark, tables_dir), f"{out}/facts", as_of)
     return reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                             counts["quarantined_rows"], counts["duplicates_removed"])
+
+
+def control_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manifest date: source minus sink rows, and source minus sink sum to the cent."""
+    return reconcile_daily(spark, tables_dir).select("date", "row_delta", "sum_delta")

@@ -43,3 +43,6 @@ SELECT date, source_name, expected_row_count,
        CAST(CAST(expected_sum_amount AS DECIMAL(18, 2)) AS DECIMAL(38, 2)) AS expected_sum_amount,
        bad_records_injected, duplicates_injected FROM day_manifest
 """
+
+# Per manifest date: row and sum deltas.
+CONTROL_DELTAS_SQL = f"SELECT date, row_delta, sum_delta FROM ({RECONCILE_DAILY_SQL})"

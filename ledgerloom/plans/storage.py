@@ -123,3 +123,9 @@ def sink_json_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_dir(spark, "feed_json")
     write_json_by_day(inputs.feed(spark, tables_dir), path)
     return read_json_by_day(spark, path, schemas.FEED_WITH_DAY_SCHEMA).select(*schemas.RAW_COLUMNS)
+
+
+def scan_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact table in the session catalog, then read it back by its qualified name."""
+    save_fact_table(fact_jobs.fact_rows(spark, tables_dir), new_dir(spark, "fact_table"))
+    return spark.table(FACT_TABLE).select(*schemas.FACT_COLUMNS)
