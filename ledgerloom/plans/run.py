@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import facts as fact_jobs
@@ -31,8 +31,11 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
     out = out or new_dir(spark, "run")
     snapshot = inputs.snapshot(spark, tables_dir)
     counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of)
-    dim = publish(scd2.replay(snapshot, inputs.changes(spark, tables_dir), load_date), f"{out}/dim_customer")
-    census = scd2.census(dim).first()
+    dim_obs = Observation("dimension")
+    versions = scd2.replay(snapshot, inputs.changes(spark, tables_dir), load_date).observe(
+        dim_obs, F.count(F.lit(1)).alias("total_rows"), F.count_if("is_current").alias("current_rows"))
+    publish(versions, f"{out}/dim_customer")
+    census = dim_obs.get
     report = reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                               counts["quarantined_rows"], counts["duplicates_removed"])
     return report.select(
@@ -41,6 +44,6 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
         F.lit(counts["quarantined_rows"]).cast("bigint").alias("quarantined_rows"),
         F.lit(counts["fact_rows"]).cast("bigint").alias("fact_rows"),
         F.lit(counts["duplicates_removed"]).cast("bigint").alias("duplicates_removed"),
-        F.lit(census.total_rows).cast("bigint").alias("dimension_rows"),
-        F.lit(census.current_rows).cast("bigint").alias("current_rows"),
+        F.lit(census["total_rows"]).cast("bigint").alias("dimension_rows"),
+        F.lit(census["current_rows"]).cast("bigint").alias("current_rows"),
         "total_source_rows", "total_sink_rows", "days_checked", "days_ok", "days_mismatch")
