@@ -7,6 +7,7 @@ simple parts of the rules reach the Parquet scan.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerloom import config, schemas
 from ledgerloom.operators import dedup, enrich, quality, reports
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_dir
+from ledgerloom.session import new_dir, write_text_atomically
 
 AS_OF = _dt.date(2025, 12, 3)
 
@@ -163,9 +164,14 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF)
     verdict (counted on the way with ``observe``); the quarantine JSON is then written from the
     small quarantined partition. Returns every row with its verdict, read back.
     """
-    tagged = bronze(inputs.feed(spark, tables_dir), as_of)
+    obs = Observation("bronze")
+    tagged = bronze(inputs.feed(spark, tables_dir), as_of).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.count_if("is_clean").alias("clean_rows"))
     out = new_dir(spark, "bronze")
     stored = write_bronze(tagged, f"{out}/rows")
+    counts = obs.get
+    counts["quarantined_rows"] = counts["rows"] - counts["clean_rows"]
+    write_text_atomically(spark, f"{out}/_stats.json", json.dumps(counts))
     write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine")
     return stored
 
@@ -256,8 +262,14 @@ def fx_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_build(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Build and store the fact table (partitioned by event date); return it read back."""
-    return write_facts(fact_rows(spark, tables_dir, as_of), new_dir(spark, "facts"))
+    """Build and store the fact table (partitioned by event date) in one pass over the feed,
+    record the rows written and duplicates removed in ``_stats.json`` beside it, and return
+    the table read back."""
+    out = new_dir(spark, "facts")
+    counts = store_facts_with_counts(spark, inputs.feed(spark, tables_dir), inputs.snapshot(spark, tables_dir),
+                                     f"{out}/table", as_of)
+    write_text_atomically(spark, f"{out}/_stats.json", json.dumps(counts))
+    return read_facts(spark, f"{out}/table")
 
 
 # ---------------------------------------------------------------- reports over the facts
