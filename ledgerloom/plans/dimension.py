@@ -202,3 +202,13 @@ def validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each version's closed validity interval: it ends the day before the next one starts, and
     open versions end on 9999-12-31."""
     return dimension_rows(spark, tables_dir).select("customer_id", "effective_from", "effective_to", "is_current")
+
+
+def currency_mix_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer tier valid on the transaction date and currency: transactions, original
+    amount total and US-dollar total, to see which segments drive foreign-currency volume."""
+    pit = facts_at_event_time(spark, tables_dir)
+    return pit.groupBy("tier", "currency").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").cast(schemas.TOTAL).alias("amount_total"),
+        F.sum("amount_usd").cast(schemas.TOTAL).alias("usd_total"))

@@ -28,3 +28,12 @@ FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({DIMENSION_ROWS_SQL}) d
   ON f.customer_id = d.customer_id AND f.event_date BETWEEN d.effective_from AND d.effective_to
 GROUP BY ALL
 """
+
+# Per event-time tier and currency: rows, original and US-dollar totals.
+CURRENCY_MIX_BY_TIER_SQL = f"""
+SELECT d.tier, f.currency, count(*) AS transactions, CAST(sum(f.amount) AS DECIMAL(38, 2)) AS amount_total,
+       CAST(sum(f.amount_usd) AS DECIMAL(38, 2)) AS usd_total
+FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({DIMENSION_ROWS_SQL}) d
+  ON f.customer_id = d.customer_id AND f.event_date BETWEEN d.effective_from AND d.effective_to
+GROUP BY ALL
+"""

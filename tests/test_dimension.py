@@ -163,3 +163,12 @@ def test_dimension_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     fn = getattr(dimension, job) if job != "dimension_build" else dimension.dimension_rows
     same_rows(fn(spark, tables), getattr(dimension_sql, sql), tables)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_currency_mix_matches_sql(spark, request, which):
+    from ledgerloom.plans import event_time_sql
+    from tests.conftest import same_rows
+
+    tables = request.getfixturevalue(which)
+    same_rows(dimension.currency_mix_by_tier(spark, tables), event_time_sql.CURRENCY_MIX_BY_TIER_SQL, tables)
