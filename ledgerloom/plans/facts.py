@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerloom import config, schemas
 from ledgerloom.operators import dedup, enrich, quality, reports
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_dir, write_text_atomically
+from ledgerloom.session import new_dir, run_concurrently, write_text_atomically
 
 AS_OF = _dt.date(2025, 12, 3)
 
@@ -198,9 +198,10 @@ def sink_quarantine(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataFrame, out: str,
-                           as_of: _dt.date = AS_OF) -> dict:
-    """Validate ``feed`` into ``out/bronze`` (one scan of the raw rows), store the quarantine
-    as JSON in ``out/quarantine`` and the fact table in ``out/facts``; return the stage counts.
+                           as_of: _dt.date = AS_OF, alongside=()) -> dict:
+    """Validate ``feed`` into ``out/bronze`` (one scan of the raw rows), then store the
+    quarantine as JSON in ``out/quarantine`` and the fact table in ``out/facts`` as concurrent
+    jobs (with any independent actions in ``alongside``); return the stage counts.
 
     Counts are taken with ``observe`` while the tables are written, so no extra pass is made.
     """
@@ -208,11 +209,11 @@ def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataF
     tagged = bronze(feed, as_of).observe(
         tagged_obs, F.count(F.lit(1)).alias("raw_rows"), F.count_if("is_clean").alias("clean_rows"))
     stored = write_bronze(tagged, f"{out}/bronze")
-    write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine")
     clean_rows = stored.where(F.col("is_clean")).drop("is_clean", "failed_rules")
     facts_obs = Observation("facts")
     built = to_facts(clean_rows, snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
-    write_facts(built, f"{out}/facts")
+    run_concurrently(lambda: write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine"),
+                     lambda: write_facts(built, f"{out}/facts"), *alongside)
     b, f = tagged_obs.get, facts_obs.get
     return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
             "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],

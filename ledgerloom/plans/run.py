@@ -22,19 +22,21 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
                    as_of: _dt.date = fact_jobs.AS_OF, load_date: _dt.date = LOAD_DATE) -> DataFrame:
     """Run every stage and return the run's summary figures as one row.
 
-    Inputs are checked before anything starts. Outputs go under ``out`` (a fresh folder by
-    default); rerunning into the same folder replaces every output with the same result.
+    Inputs are checked before anything starts. After the single scan of the raw feed, the
+    quarantine, the fact table and the dimension are written as concurrent jobs. Outputs go under
+    ``out`` (a fresh folder by default); rerunning into the same folder replaces every output
+    with the same result.
     """
     missing = [t for t in INPUT_TABLES if not path_exists(spark, f"{tables_dir.rstrip('/')}/{t}.parquet")]
     if missing:
         raise FileNotFoundError(f"missing inputs: {', '.join(missing)}")
     out = out or new_dir(spark, "run")
     snapshot = inputs.snapshot(spark, tables_dir)
-    counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of)
     dim_obs = Observation("dimension")
     versions = scd2.replay(snapshot, inputs.changes(spark, tables_dir), load_date).observe(
         dim_obs, F.count(F.lit(1)).alias("total_rows"), F.count_if("is_current").alias("current_rows"))
-    publish(versions, f"{out}/dim_customer")
+    counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of,
+                                              alongside=[lambda: publish(versions, f"{out}/dim_customer")])
     census = dim_obs.get
     report = reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                               counts["quarantined_rows"], counts["duplicates_removed"])

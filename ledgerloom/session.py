@@ -94,6 +94,29 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
+def run_concurrently(*tasks):
+    """Run independent Spark actions as concurrent jobs (one thread each) and return their
+    results in order; the first failure is raised after all have finished."""
+    from pyspark import InheritableThread
+
+    results, errors = [None] * len(tasks), []
+
+    def runner(i, task):
+        try:
+            results[i] = task()
+        except BaseException as exc:
+            errors.append(exc)
+
+    threads = [InheritableThread(target=runner, args=(i, t)) for i, t in enumerate(tasks)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return results
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a plan, an upper bound for scans, projections and filters."""
     try:
