@@ -18,8 +18,11 @@ def jobs() -> dict:
     found = {}
     for module in (facts, dimension, json_ingest, reconcile, run, storage, synthetic):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
+            rest_defaulted = all(sig[p].default is not inspect.Parameter.empty for p in params[2:])
+            if (fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]
+                    and rest_defaulted and not name.startswith("_")):
                 found[name] = fn
     return found
 
