@@ -39,6 +39,10 @@ MAX_FREQUENT = 1 << 20
 BLOCK = 1 << 22
 #: All open pairs of an entry with at most so many members are compared at once: in the first round, and so on.
 SMALL = (6, 60, 600)
+#: Each set's shingles, hashed to so many bits, show that most candidate pairs differ too much.
+SKETCH_BITS = 4096
+ALLOWED = 1 - PERCENT / 100
+SLACK = 1e-9
 
 
 def _table(df: DataFrame, purpose: str) -> DataFrame:
@@ -58,6 +62,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
             yield rows.slice(part.start, part.stop - part.start), sets, mix(names).view(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(SKETCH_BITS, dtype=bool)
+    bits[shingles & np.uint64(SKETCH_BITS - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's name and size, and rows that count shingles over different sets."""
     held, seen, n = [], set(), 0
@@ -69,12 +79,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         many = counts > 2
         return pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(int(many.sum()), pa.int64()), "n_shingles": pa.array(counts[many]),
-            "set_id": pa.array(values[first[many]].view(np.int64)), "counted": pa.array(np.ones(int(many.sum()), bool))})
+            "set_id": pa.array(values[first[many]].view(np.int64)), "sketch": pa.nulls(int(many.sum()), pa.binary()),
+            "counted": pa.array(np.ones(int(many.sum()), bool))})
 
     for rows, sets, names in _sets(batches):
         yield pa.RecordBatch.from_pydict({
             "doc_id": rows.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "set_id": pa.array(names), "counted": pa.array(np.zeros(len(sets), bool))})
+            "set_id": pa.array(names), "sketch": pa.array(map(_sketch, sets), pa.binary()),
+            "counted": pa.array(np.zeros(len(sets), bool))})
         for name, s in zip(names.tolist(), sets):
             if name not in seen:
                 seen.add(name)
@@ -158,8 +170,10 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     with nothing, nor are rows without an id. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = _table(docs.mapInArrow(_count, "doc_id long, n_shingles long, set_id long, counted boolean"), "jaccard-sets")
-    texts = rows.where("not counted").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    rows = _table(docs.mapInArrow(_count, "doc_id long, n_shingles long, set_id long, sketch binary, counted boolean"),
+                  "jaccard-documents")
+    texts = _table(rows.where("not counted").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x"))
+                       .select("set_id", "x.*"), "jaccard-sets")
     members = _table(_open(_entries(docs, rows).withColumn("component", F.col("set_id"))), "jaccard-entries")
     compared = component_of = None
     for limit in chain(SMALL, repeat(SMALL[-1])):
@@ -217,14 +231,13 @@ def _split(stars: DataFrame, compared: DataFrame, component_of: DataFrame) -> Da
     ``far``: members that do not link to the hub, among themselves. ``near``: members of other components at
     up to twice the allowed distance, with those linked members that can be close enough to them.
     """
-    allowed, slack = 1 - PERCENT / 100, 1e-9
     labels = broadcast_if_small(component_of)
     df = (stars.join(broadcast_if_small(compared.select("a", "b", "distance", "linked")), ["a", "b"])
                .join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
                .join(labels.toDF("hub", "_of_hub"), "hub", "left").withColumn("_of_hub", F.coalesce("_of_hub", "hub")))
-    between = ~F.col("linked") & (F.col("distance") <= 2 * allowed + slack) & (F.col("component") != F.col("_of_hub"))
+    between = ~F.col("linked") & (F.col("distance") <= 2 * ALLOWED + SLACK) & (F.col("component") != F.col("_of_hub"))
     closest = F.min(F.when(between, F.col("distance"))).over(Window.partitionBy("entry"))
-    df = df.withColumn("_reach", F.col("linked") & (F.col("distance") >= closest - allowed - slack))
+    df = df.withColumn("_reach", F.col("linked") & (F.col("distance") >= closest - ALLOWED - SLACK))
     near = (between | F.col("_reach")) & F.max("_reach").over(Window.partitionBy("entry"))
     df = df.withColumn("_near", near)
     kinds = F.array_compact(F.array(F.when(~F.col("linked"), F.lit("far")), F.when(F.col("_near"), F.lit("near"))))
@@ -232,16 +245,32 @@ def _split(stars: DataFrame, compared: DataFrame, component_of: DataFrame) -> Da
               .select(F.xxhash64("entry", "_kind").alias("entry"), "set_id", "n", "component"))
 
 
+def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least distance that two sketches allow: a bit that only one has is a shingle that only one has."""
+    for rows in batches:
+        a, b = (np.frombuffer(b"".join(rows.column(f"{s}_sketch").to_pylist()), np.uint8).reshape(rows.num_rows, -1) for s in "ab")
+        a_n, b_n = (rows.column(f"{s}_n").to_numpy() for s in "ab")
+        shared = np.minimum(a_n - np.bitwise_count(a & ~b).sum(axis=1), b_n - np.bitwise_count(b & ~a).sum(axis=1))
+        yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(1 - shared / (a_n + b_n - shared), pa.float64()),
+                                          pa.array(np.zeros(rows.num_rows, bool))], names=["a", "b", "distance", "linked"])
+
+
+def _both(pairs: DataFrame, sets: DataFrame, columns: list[tuple[str, str]], how) -> DataFrame:
+    side = lambda s: sets.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{s}_{n}") for c, n in columns])
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(how, "a long, b long, distance double, linked boolean")
+
+
 def _compared(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` for pairs of sets, from one text of each set."""
+    """``a, b, distance, linked`` for pairs of sets. Pairs whose sketches show that they are further apart than
+    twice the allowed distance keep that bound as their distance; the others are compared shingle by shingle."""
+    bounds = _table(_both(pairs, texts, [("sketch", "sketch"), ("n_shingles", "n")], _bound), "jaccard-bounds")
+    apart = F.col("distance") > 2 * ALLOWED + SLACK
+    pairs = bounds.where(~apart).select("a", "b")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     chosen = _table(texts.join(wanted, "set_id", "left_semi").select("doc_id"), "jaccard-chosen")
-    sets = (docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
-                .mapInArrow(_shingles, "set_id long, shingles binary"))
-    sets = _table(sets, "jaccard-shingles")
-    side = lambda s: sets.select(F.col("set_id").alias(s), F.col("shingles").alias(f"{s}_shingles"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-                 .mapInArrow(_compare, "a long, b long, distance double, linked boolean"))
+    sets = _table(docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
+                      .mapInArrow(_shingles, "set_id long, shingles binary"), "jaccard-shingles")
+    return bounds.where(apart).union(_both(pairs, sets, [("shingles", "shingles")], _compare))
 
 
 def _labelled(rows: DataFrame, component_of: DataFrame | None) -> DataFrame:
