@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import fingerprints, html_text, jaccard_join, language_id, packing, quality, sharding, url_filter
+from ledgerloom.llm import (fingerprints, html_text, jaccard_join, language_id, language_model, packing, piece_sampling,
+                            quality, sharding, url_filter)
 from ledgerloom.session import read_table
 
 #: Hosts and path prefixes with a fixed verdict.
@@ -27,6 +28,11 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
 
 
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sampled segmentation of every document."""
+    return piece_sampling.sample_pieces(read_table(spark, tables_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document the group of near copies to which it belongs."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
@@ -37,6 +43,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document; a fifth of the documents takes no part in learning."""
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"), fold(5) == 1)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     rows = quality.with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
