@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import config
 from ledgerloom.functions import to_usd
+from ledgerloom.operators.joins import left_join
 
 
 def one_row_per_key(df: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -37,13 +38,9 @@ def enrich(facts: DataFrame, attributes: DataFrame,
 
     ``attributes`` must hold one row per customer (see :func:`customer_attributes`), so no fact is
     repeated. It is broadcast only when its estimated size is under ``broadcast_limit``; above
-    it, customers holding a large share of the facts are salted (see ``operators.joins``).
+    it, adaptive execution splits partitions that a hot customer makes too large.
     """
-    from ledgerloom.operators.joins import left_join_skew_safe
-
-    salt_by = ["transaction_id"] if "transaction_id" in facts.columns else None
-    return left_join_skew_safe(facts, attributes, "customer_id", salt_by=salt_by,
-                               broadcast_limit=broadcast_limit)
+    return left_join(facts, attributes, "customer_id", broadcast_limit=broadcast_limit)
 
 
 def with_usd(df: DataFrame, rates: Mapping[str, str] = config.USD_RATES) -> DataFrame:

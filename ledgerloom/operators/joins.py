@@ -1,51 +1,22 @@
 """Left joins of a large fact side to a keyed lookup side, safe against hot keys.
 
-When the lookup side's estimated size is under the broadcast limit it is broadcast and skew does
-not matter. Otherwise the join is a shuffle join, where one key holding a large share of the
-facts would land in one task. Hot keys are measured first (an aggregate over the join key only);
-their facts are spread over ``salts`` buckets by a hash of the row, and their lookup rows are
-copied into every bucket. Only hot keys are copied, and there are at most ``1 / hot_share`` of
-them, so the copied side stays small.
+When the lookup side's estimated size is under the broadcast limit it is broadcast and skew does not
+matter. Otherwise the join is a plain shuffle join: adaptive execution measures its partitions and splits
+those that a hot key makes too large. No job runs while the join is planned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom import config
-from ledgerloom.session import broadcast_if_small, estimated_bytes
+from ledgerloom.session import broadcast_if_small
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float) -> list:
-    """Keys holding at least ``hot_share`` of the rows (at most ``1 / hot_share`` keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(1, int(total * hot_share))
-    return [r[0] for r in counts.where(F.col("_n") >= threshold).select(key).collect() if r[0] is not None]
-
-
-def left_join_skew_safe(big: DataFrame, small: DataFrame, key: str, extra: Column | None = None,
-                        salt_by: list[str] | None = None, hot_share: float = 0.01, salts: int = 32,
-                        broadcast_limit: int = config.BROADCAST_LIMIT_BYTES) -> DataFrame:
+def left_join(big: DataFrame, small: DataFrame, key: str, extra: Column | None = None,
+              broadcast_limit: int = config.BROADCAST_LIMIT_BYTES) -> DataFrame:
     """``big LEFT JOIN small ON big.key = small.key [AND extra]``; ``small``'s columns other than
     the key must not clash with ``big``'s. ``extra`` may refer to columns of both sides."""
-    size = estimated_bytes(small)
-    if size is not None and size <= broadcast_limit:
-        cond = big[key] == small[key]
-        joined = big.join(broadcast_if_small(small, broadcast_limit),
-                          cond if extra is None else cond & extra, "left")
-        return joined.drop(small[key])
-    hot = hot_keys(big, key, hot_share)
-    if not hot:
-        cond = big[key] == small[key]
-        return big.join(small, cond if extra is None else cond & extra, "left").drop(small[key])
-    is_hot = F.col(key).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or big.columns)])
-    b = big.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    s = small.withColumn("_salt", F.explode(copies))
-    cond = (b[key] == s[key]) & (b["_salt"] == s["_salt"])
-    if extra is not None:
-        cond = cond & extra
-    return b.join(s, cond, "left").drop(s[key]).drop(b["_salt"]).drop(s["_salt"])
+    same = big[key] == small[key]
+    joined = big.join(broadcast_if_small(small, broadcast_limit), same if extra is None else same & extra, "left")
+    return joined.drop(small[key])

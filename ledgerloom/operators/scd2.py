@@ -26,6 +26,7 @@ from ledgerloom import config
 from ledgerloom.functions import any_differs, version_key
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.enrich import one_row_per_key
+from ledgerloom.operators.joins import left_join
 from ledgerloom.schemas import DIMENSION_COLUMNS
 
 KEY = "customer_id"
@@ -139,7 +140,8 @@ def _change_log(snapshot: DataFrame, changes: DataFrame, load_date: _dt.date,
     prev = {t: F.lag(t).over(w) for t in tracked}
     first = F.lag("effective_from").over(w).isNull()
     differs = any_differs([(F.col(t), prev[t]) for t in tracked])
-    backdated = ~first & differs & (F.col("effective_from") <= F.lag("effective_from").over(w))
+    backdated = ~first & differs & (
+        F.col("effective_from") <= F.greatest(F.lag("effective_from").over(w), F.first("effective_from").over(w)))
     refused = F.raise_error(F.concat(F.lit("change dated on or before the current version of "), F.col(KEY)))
     kind = (F.when(backdated, refused.cast("string"))
              .when(first, F.lit("new"))
@@ -246,16 +248,12 @@ def point_in_time(facts: DataFrame, dim: DataFrame,
     """Each fact with the version of its customer valid on its ``event_date`` (NULL if none).
 
     An equi-join on the customer id with the interval as a residual condition; versions do not
-    overlap, so a fact matches at most one version and is never repeated. Hot customers are
-    salted when the dimension is too large to broadcast.
+    overlap, so a fact matches at most one version and is never repeated.
     """
-    from ledgerloom.operators.joins import left_join_skew_safe
-
     d = dim.select(F.col(KEY), *[F.col(c).alias(f"_v_{c}") for c in columns],
                    F.col("effective_from").alias("_from"), F.col("effective_to").alias("_to"))
     extra = (facts["event_date"] >= d["_from"]) & (facts["event_date"] <= d["_to"])
-    salt_by = ["transaction_id"] if "transaction_id" in facts.columns else None
-    joined = left_join_skew_safe(facts, d, KEY, extra, salt_by=salt_by, broadcast_limit=broadcast_limit)
+    joined = left_join(facts, d, KEY, extra, broadcast_limit=broadcast_limit)
     return joined.drop("_from", "_to").withColumnsRenamed({f"_v_{c}": c for c in columns})
 
 

@@ -75,6 +75,12 @@ def scd2_expire(spark: SparkSession, tables_dir: str, batch_date: _dt.date = FIR
                        _classified(spark, tables_dir, batch_date), batch_date)
 
 
+def versions_to_close(spark: SparkSession, tables_dir: str, batch_date: _dt.date = FIRST_BATCH) -> DataFrame:
+    """The current versions that the batch will close, as they stand before it."""
+    changed = _classified(spark, tables_dir, batch_date).where(F.col("change_type") == "changed")
+    return scd2.current(scd2_initial_load(spark, tables_dir)).join(changed.select("customer_id"), "customer_id", "left_semi")
+
+
 def scd2_insert_versions(spark: SparkSession, tables_dir: str, batch_date: _dt.date = FIRST_BATCH) -> DataFrame:
     return scd2.insert_versions(_classified(spark, tables_dir, batch_date), batch_date)
 

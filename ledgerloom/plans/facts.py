@@ -77,7 +77,7 @@ def write_facts(facts: DataFrame, path: str) -> DataFrame:
     """
     (facts.hint("rebalance", "event_date")
           .write.mode("overwrite").partitionBy("event_date").parquet(path))
-    return read_facts(facts.sparkSession, path)
+    return facts.sparkSession.read.schema(facts.schema).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -178,7 +178,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF)
 
 def write_bronze(tagged: DataFrame, path: str) -> DataFrame:
     tagged.write.mode("overwrite").partitionBy("is_clean").parquet(path)
-    return read_bronze(tagged.sparkSession, path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path).select(*schemas.BRONZE_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

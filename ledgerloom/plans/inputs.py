@@ -34,7 +34,7 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("date").cast("string").alias("date"),
         F.col("source_name").cast("string").alias("source_name"),
         F.col("expected_row_count").cast("bigint").alias("expected_row_count"),
-        F.col("expected_sum_amount").cast(schemas.AMOUNT).cast(schemas.TOTAL).alias("expected_sum_amount"),
+        F.col("expected_sum_amount").cast(schemas.TOTAL).alias("expected_sum_amount"),
         F.col("bad_records_injected").cast("bigint").alias("bad_records_injected"),
         F.col("duplicates_injected").cast("bigint").alias("duplicates_injected"),
     )

@@ -4,6 +4,7 @@ backfill, and the feed as JSON Lines by delivery day."""
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,16 +87,16 @@ def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
                       max_days: int | None = None) -> DataFrame:
     """Load the facts one delivery day at a time, oldest first, committing after each day.
 
-    The feed is first laid out by delivery day in one pass, so each day reads only its own
-    folder. Each day's clean rows are appended as one commit of a keyed table whose reads keep
+    The days not loaded yet are first laid out by delivery day in one pass, so each day reads only
+    its own folder. They may be new days or earlier ones that were delivered late. Each day's clean rows are appended as one commit of a keyed table whose reads keep
     the highest-ranked version per transaction (``sources.upserts``): a day costs its own rows,
-    not a rewrite of everything before it. A rerun resumes after the last committed day. The
+    not a rewrite of everything before it. A rerun loads the days that are not committed. The
     result, read after the last day and enriched once, is exactly the fact table's rows.
     """
     root = state_root.rstrip("/")
-    by_day = f"{root}/feed_by_day"
-    if upserts.last_commit(spark, root) is None:
-        inputs.feed(spark, tables_dir).write.mode("overwrite").partitionBy("day").parquet(by_day)
+    by_day = f"{root}/feed_by_day-{uuid.uuid4().hex[:12]}"
+    loaded = [_dt.date.fromordinal(n) for n in (upserts.last_commit(spark, root) or {}).get("done", [])]
+    inputs.feed(spark, tables_dir).where(~F.col("day").isin(loaded)).write.partitionBy("day").parquet(by_day)
     staged = spark.read.schema(schemas.FEED_WITH_DAY_SCHEMA).parquet(by_day)
     days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     order = dedup.latest_first_order()
@@ -105,7 +106,7 @@ def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
             break
         todays = fact_jobs.clean(staged.where(F.col("day") == F.lit(day)), as_of)
         if upserts.commit_batch(todays, root, day.toordinal(), "transaction_id", order,
-                                None, compact_every, {"day": day.isoformat()}):
+                                None, compact_every, {"day": day.isoformat()}, any_order=True):
             done += 1
     snapshot = inputs.snapshot(spark, tables_dir)
     kept = upserts.read_latest(spark, root, "transaction_id", order)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators import scd2
-from ledgerloom.session import read_text_file, write_text_atomically
+from ledgerloom.session import path_exists, read_text_file, write_text_atomically
 from ledgerloom.sources.tables import publish, read_published
 
 
@@ -37,21 +37,27 @@ def apply_complete_batches(spark: SparkSession, staged_dir: str, dim_root: str,
 
 
 def run_dimension_stream(spark: SparkSession, source_dir: str, initial: DataFrame, dim_root: str,
-                         files_per_batch: int = 1, final: bool = True) -> DataFrame:
+                         files_per_batch: int = 1, final: bool = False) -> DataFrame:
     """Stream change records (in ``change_seq`` order) into the dimension published at ``dim_root``.
 
     Records are staged per micro-batch. A batch date is applied once a later date has been seen
     (records arrive in ``change_seq`` order, which ascends with the date). When the available
     records are processed and ``final`` is true (the source is complete), the remaining dates are
     applied too; with ``final`` false the newest date waits for the next run. Returns the
-    published dimension.
+    published dimension. A record for a date that was already applied fails the run.
     """
     if read_text_file(spark, f"{dim_root}/_CURRENT") is None:
         publish(initial, dim_root)
     staged_dir = f"{dim_root}/_staged"
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_dir}/batch_id={batch_id}")
+        target = f"{staged_dir}/batch_id={batch_id}"
+        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):  # a repeated batch may hold applied dates
+            applied = [_dt.date.fromisoformat(d) for d in _applied(batch.sparkSession, dim_root)]
+            late = batch.where(F.col("batch_date").isin(applied)).select("batch_date").first() if applied else None
+            if late:
+                raise ValueError(f"a change of {late[0]} arrived after that date was applied")
+        batch.write.mode("overwrite").parquet(target)
         latest = batch.agg(F.max("batch_date")).first()[0]
         if latest is not None:
             apply_complete_batches(batch.sparkSession, staged_dir, dim_root, latest - _dt.timedelta(days=1))

@@ -63,13 +63,13 @@ def _batch(spark, rows, d, start_seq=1):
     return spark.createDataFrame(data, schemas.CHANGE_SCHEMA)
 
 
-ALICE = ("C1", "Alice", "a@b.com", "123 Main St", "NYC", "US", "silver")
+ORLA = ("CU000000731", "Orla Fennick", "orla@mail.example", "7 Quay Row", "Leith", "GB", "silver")
 
 
 def test_tier_change_expires_and_inserts(spark):
-    snap = _dim(spark, [ALICE])
+    snap = _dim(spark, [ORLA])
     dim = scd2.initial_load(snap, D(2026, 4, 1))
-    gold = ALICE[:6] + ("gold",)
+    gold = ORLA[:6] + ("gold",)
     out = scd2.apply_batch(dim, _batch(spark, [gold], D(2026, 4, 16)), D(2026, 4, 16))
     rows = sorted(out.select("tier", "effective_from", "effective_to", "is_current").collect())
     assert rows == [("gold", D(2026, 4, 16), D(9999, 12, 31), True),
@@ -77,18 +77,18 @@ def test_tier_change_expires_and_inserts(spark):
 
 
 def test_null_tier_member_is_matched_not_new(spark):
-    snap = _dim(spark, [ALICE[:6] + (None,)])
+    snap = _dim(spark, [ORLA[:6] + (None,)])
     dim = scd2.initial_load(snap, D(2026, 4, 1))
-    batch = scd2.latest_per_customer(_batch(spark, [ALICE[:6] + (None,)], D(2026, 4, 16)))
+    batch = scd2.latest_per_customer(_batch(spark, [ORLA[:6] + (None,)], D(2026, 4, 16)))
     kinds = [r.change_type for r in scd2.classify(dim, batch).collect()]
     assert kinds == ["unchanged"]
 
 
 def test_untracked_change_and_repeated_key(spark):
-    snap = _dim(spark, [ALICE])
+    snap = _dim(spark, [ORLA])
     dim = scd2.initial_load(snap, D(2026, 4, 1))
-    email_only = ("C1", "Alice", "new@b.com", "123 Main St", "NYC", "US", "silver")
-    first, second = ALICE[:6] + ("bronze",), ALICE[:6] + ("gold",)
+    email_only = (*ORLA[:2], "fennick@mail.example", *ORLA[3:])
+    first, second = ORLA[:6] + ("bronze",), ORLA[:6] + ("gold",)
     b = _batch(spark, [email_only], D(2026, 4, 10))
     assert scd2.apply_batch(dim, b, D(2026, 4, 10)).count() == 1
     twice = _batch(spark, [first, second], D(2026, 4, 10))
@@ -97,16 +97,16 @@ def test_untracked_change_and_repeated_key(spark):
 
 
 def test_back_dated_change_is_refused(spark):
-    dim = scd2.initial_load(_dim(spark, [ALICE]), D(2026, 4, 1))
-    gold = ALICE[:6] + ("gold",)
+    dim = scd2.initial_load(_dim(spark, [ORLA]), D(2026, 4, 1))
+    gold = ORLA[:6] + ("gold",)
     with pytest.raises(Exception):
         scd2.apply_batch(dim, _batch(spark, [gold], D(2026, 4, 1)), D(2026, 4, 1)).collect()
 
 
 def test_three_versions_and_history(spark):
-    snap = _dim(spark, [ALICE[:6] + ("bronze",)])
-    changes = _batch(spark, [ALICE[:6] + ("silver",)], D(2026, 4, 10)).unionByName(
-        _batch(spark, [ALICE[:6] + ("gold",)], D(2026, 4, 20), 5))
+    snap = _dim(spark, [ORLA[:6] + ("bronze",)])
+    changes = _batch(spark, [ORLA[:6] + ("silver",)], D(2026, 4, 10)).unionByName(
+        _batch(spark, [ORLA[:6] + ("gold",)], D(2026, 4, 20), 5))
     dim = scd2.replay(snap, changes, D(2026, 4, 1))
     assert dim.count() == 3 and dim.where("is_current").first().tier == "gold"
     hist = sorted(scd2.change_history(dim).collect())
@@ -172,3 +172,10 @@ def test_currency_mix_matches_sql(spark, request, which):
 
     tables = request.getfixturevalue(which)
     same_rows(dimension.currency_mix_by_tier(spark, tables), event_time_sql.CURRENCY_MIX_BY_TIER_SQL, tables)
+
+
+def test_change_before_the_load_date_is_refused(spark):
+    snap = _dim(spark, [ORLA])
+    changes = _batch(spark, [ORLA], D(2026, 4, 1)).unionByName(_batch(spark, [ORLA[:6] + ("gold",)], D(2026, 4, 2), 5))
+    with pytest.raises(Exception, match="dated on or before"):
+        scd2.replay(snap, changes, D(2026, 4, 3)).collect()

@@ -9,8 +9,8 @@ from ledgerloom import schemas
 from ledgerloom.operators import dedup, enrich
 from ledgerloom.plans import facts
 
-GOOD = ("txn-001", "CUST-001", Decimal("100.00"), "USD", "deposit", "bank_transfer",
-        "2026-04-01", "2026-04-01T10:00:00", None, dt.date(2026, 4, 1))
+GOOD = ("d3-58821", "CU000000417", Decimal("64.20"), "USD", "payment", "grocery",
+        "2026-03-12", "2026-03-12T18:41:07", None, dt.date(2026, 3, 12))
 AS_OF = dt.date(2026, 4, 30)
 
 
@@ -82,32 +82,32 @@ def test_null_transaction_id_and_channel_column(spark):
 
 def test_timestamp_parsing(spark):
     rows = [_vary(transaction_id=str(i), event_timestamp=t) for i, t in enumerate(
-        ["2026-04-01T10:00:00", "2026-04-01 10:00:00", "2026-04-01T25:00:00", "2026-04-01T10:00", None])]
+        ["2026-03-12T10:00:00", "2026-03-12 10:00:00", "2026-03-12T25:00:00", "2026-03-12T10:00", None])]
     got = [r.event_ts for r in facts.bronze(_feed(spark, rows), AS_OF).orderBy("transaction_id").collect()]
-    ts = dt.datetime(2026, 4, 1, 10, 0, 0)
+    ts = dt.datetime(2026, 3, 12, 10, 0, 0)
     assert [g.replace(tzinfo=None) if g else None for g in got] == [ts, ts, None, None, None]
 
 
 def test_keep_latest_across_days_and_ties(spark):
     rows = [
-        _vary(transaction_id="txn-1", event_timestamp="2026-04-01T10:00:00"),
-        _vary(transaction_id="txn-1", event_timestamp="2026-04-01T12:00:00", amount=Decimal("5.00")),
-        _vary(transaction_id="txn-2", event_timestamp="2026-04-01T09:00:00"),
+        _vary(transaction_id="txn-1", event_timestamp="2026-03-12T10:00:00"),
+        _vary(transaction_id="txn-1", event_timestamp="2026-03-12T12:00:00", amount=Decimal("5.00")),
+        _vary(transaction_id="txn-2", event_timestamp="2026-03-12T09:00:00"),
         _vary(transaction_id="txn-3", event_timestamp=None, amount=Decimal("7.00")),
-        _vary(transaction_id="txn-3", event_timestamp="2026-04-01T01:00:00", amount=Decimal("1.00")),
+        _vary(transaction_id="txn-3", event_timestamp="2026-03-12T01:00:00", amount=Decimal("1.00")),
         _vary(transaction_id="txn-4", day=dt.date(2026, 4, 2), amount=Decimal("2.00")),
         _vary(transaction_id="txn-4", amount=Decimal("9.00")),
     ]
     kept = dedup.keep_latest(facts.clean(_feed(spark, rows), AS_OF))
     got = {r.transaction_id: r.amount for r in kept.collect()}
-    assert got == {"txn-1": Decimal("5.00"), "txn-2": Decimal("100.00"),
+    assert got == {"txn-1": Decimal("5.00"), "txn-2": Decimal("64.20"),
                    "txn-3": Decimal("1.00"), "txn-4": Decimal("2.00")}
 
 
 def test_enrich_matched_unmatched_and_repeated_snapshot_id(spark):
     snap = spark.createDataFrame([
-        ("CUST-001", "Alice", "a@x", "1 St", "NYC", "US", "gold"),
-        ("CUST-001", "Alice", "a@x", "1 St", "NYC", "US", "gold"),
+        ("CU000000417", "Orla", "o@mail.example", "7 Quay Row", "Leith", "GB", "gold"),
+        ("CU000000417", "Orla", "o@mail.example", "7 Quay Row", "Leith", "GB", "gold"),
         ("CUST-002", "Bob", "b@x", None, None, "GB", "silver"),
         ("CUST-002", "Bob", "b@x", None, None, "GB", None),
     ], schemas.CUSTOMER_SCHEMA)
@@ -115,7 +115,7 @@ def test_enrich_matched_unmatched_and_repeated_snapshot_id(spark):
             _vary(transaction_id="3", customer_id="UNKNOWN"), _vary(transaction_id="4", customer_id="")]
     out = facts.to_facts(facts.clean(_feed(spark, rows), AS_OF), snap).orderBy("transaction_id").collect()
     assert [(r.customer_name, r.customer_tier) for r in out] == [
-        ("Alice", "gold"), ("Bob", "silver"), (None, None), (None, None)]
+        ("Orla", "gold"), ("Bob", "silver"), (None, None), (None, None)]
 
 
 def test_usd_conversion(spark):
@@ -135,3 +135,8 @@ def test_plan_shapes(spark, sf001):
     dedup_plan = facts.dedup_keep_latest(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in dedup_plan
     assert "PythonUDF" not in fact_plan and "ArrowEvalPython" not in fact_plan
+
+
+def test_dates_with_a_line_end_are_no_dates(spark):
+    rows = [_vary(event_date=f"2026-03-12{end}") for end in ("\n", "\r\n", "\r")]
+    assert not any(clean for clean, _ in _verdicts(spark, rows))

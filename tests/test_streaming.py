@@ -56,7 +56,7 @@ def test_dimension_stream_resumes_without_reapplying(spark, sf0001):
     initial = dimension.scd2_initial_load(spark, sf0001)
     for i, d in enumerate(dates):
         changes.where(F.col("batch_date") == F.lit(d)).coalesce(1).write.parquet(f"{src}/chunk={i:03d}")
-        got = stream_dim.run_dimension_stream(spark, src, initial, root)
+        got = stream_dim.run_dimension_stream(spark, src, initial, root, final=True)
     assert rows_of(got) == rows_of(dimension.dimension_rows(spark, sf0001))
 
 

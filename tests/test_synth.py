@@ -1,5 +1,6 @@
 """Generated feeds: the documented figures, partition independence, and the change batch."""
 
+from ledgerloom.operators import ranking
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import scd2
@@ -43,3 +44,9 @@ def test_generated_customers_and_facts(spark, sf001):
     assert rows_of(gen) == rows_of(synthetic.generate_facts(spark, sf001))
     first_channel = gen.where("channel IS NOT NULL").agg(F.min("day")).first()[0]
     assert (first_channel - gen.agg(F.min("day")).first()[0]).days == 15
+
+
+def test_ranks_are_exact_with_many_rows_and_columns(spark):
+    rows = spark.range(300_000).selectExpr("id", "xxhash64(id) h", "repeat(cast(id as string), 4) payload")
+    ranked = ranking.global_rank(rows, [F.col("h"), F.col("id")], partitions=32)
+    assert ranked.agg(F.min("_rank"), F.max("_rank"), F.countDistinct("_rank")).first() == (1, 300_000, 300_000)
