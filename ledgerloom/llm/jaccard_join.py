@@ -34,7 +34,7 @@ PERCENT = 80
 FREQUENT = ((64, 2), (4096, 3))
 #: So many of the most frequent shingles get a place at the end of the order. Others are ordered as rare
 #: ones, which costs comparisons and leaves the result as it is.
-MAX_FREQUENT = 1 << 20
+MAX_FREQUENT = 1 << 18
 #: Shingles that are counted together before counts leave a task.
 BLOCK = 1 << 22
 #: All open pairs of an entry with at most so many members are compared at once: in the first round, and so on.

@@ -22,8 +22,8 @@ from ledgerloom.llm.word_hashes import WordHasher, slices
 from ledgerloom.session import filesystem, new_dir
 
 VOCABULARY = 1 << 14
-LISTED = 1 << 20  # words whose counts every task holds
-SHARE = 2.0 ** -23  # of all tokens: at most 2^23 pairs and triples can reach it
+LISTED = 1 << 18  # words whose counts every task holds
+SHARE = 2.0 ** -21  # of all tokens: at most 2^21 pairs and triples can reach it
 DISCOUNT = 0.75
 BLOCK = 1 << 22
 END = np.uint64(0x5DEECE66D)
