@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.stored import stored, stored_ids
 from ledgerloom.llm.word_hashes import WordHasher, distinct, mix, shingle_sets, slices
-from ledgerloom.session import broadcast_if_small, new_dir
+from ledgerloom.session import broadcast_if_small
 
 WIDTH = 5
 PERCENT = 80
@@ -45,12 +46,6 @@ ALLOWED = 1 - PERCENT / 100
 SLACK = 1e-9
 
 
-def _table(df: DataFrame, purpose: str) -> DataFrame:
-    path = new_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Slices of the batches with each text's shingles and the hash that names its set."""
     hasher = WordHasher()
@@ -170,11 +165,11 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     with nothing, nor are rows without an id. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = _table(docs.mapInArrow(_count, "doc_id long, n_shingles long, set_id long, sketch binary, counted boolean"),
+    rows = stored(docs.mapInArrow(_count, "doc_id long, n_shingles long, set_id long, sketch binary, counted boolean"),
                   "jaccard-documents")
-    texts = _table(rows.where("not counted").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x"))
+    texts = stored_ids(rows.where("not counted").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x"))
                        .select("set_id", "x.*"), "jaccard-sets")
-    members = _table(_open(_entries(docs, rows).withColumn("component", F.col("set_id"))), "jaccard-entries")
+    members = stored_ids(_open(_entries(docs, rows).withColumn("component", F.col("set_id"))), "jaccard-entries")
     compared = component_of = None
     for limit in chain(SMALL, repeat(SMALL[-1])):
         if members.isEmpty():
@@ -188,7 +183,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         hub = F.first(F.struct("set_id", "n")).over(by_entry.orderBy("_peers", "set_id"))
         stars = members.where(~small).withColumn("_hub", hub).where(F.col("_hub.set_id") != F.col("set_id"))
         pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-        stars = _table(stars.select("entry", "set_id", "n", F.col("_hub.set_id").alias("hub"),
+        stars = stored_ids(stars.select("entry", "set_id", "n", F.col("_hub.set_id").alias("hub"),
                                     *pair(F.col("_hub.set_id"), F.col("set_id"))), "jaccard-stars")
         x, y = members.where(small).alias("x"), members.where(small).alias("y")
         close = 100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n")
@@ -196,11 +191,11 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
             (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component")) & close)
         pairs = stars.select("a", "b").union(within.select("x.set_id", "y.set_id")).distinct()
         pairs = pairs if first else pairs.join(compared, ["a", "b"], "left_anti")
-        found = _table(_compared(docs, texts, _table(pairs, "jaccard-pairs")), "jaccard-compared")
+        found = stored_ids(_compared(docs, texts, stored_ids(pairs, "jaccard-pairs")), "jaccard-compared")
         compared = found if first else compared.union(found)
-        component_of = _table(connected_components(compared.where("linked").select("a", "b"))
+        component_of = stored_ids(connected_components(compared.where("linked").select("a", "b"))
                               .withColumnRenamed("key", "set_id"), "jaccard-components")
-        members = _table(_open(_split(stars, compared, component_of)), "jaccard-entries")
+        members = stored_ids(_open(_split(stars, compared, component_of)), "jaccard-entries")
     return _labelled(rows.where("not counted").select("doc_id", "n_shingles", "set_id"), component_of)
 
 
@@ -263,12 +258,12 @@ def _both(pairs: DataFrame, sets: DataFrame, columns: list[tuple[str, str]], how
 def _compared(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """``a, b, distance, linked`` for pairs of sets. Pairs whose sketches show that they are further apart than
     twice the allowed distance keep that bound as their distance; the others are compared shingle by shingle."""
-    bounds = _table(_both(pairs, texts, [("sketch", "sketch"), ("n_shingles", "n")], _bound), "jaccard-bounds")
+    bounds = stored_ids(_both(pairs, texts, [("sketch", "sketch"), ("n_shingles", "n")], _bound), "jaccard-bounds")
     apart = F.col("distance") > 2 * ALLOWED + SLACK
     pairs = bounds.where(~apart).select("a", "b")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    chosen = _table(texts.join(wanted, "set_id", "left_semi").select("doc_id"), "jaccard-chosen")
-    sets = _table(docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
+    chosen = stored_ids(texts.join(wanted, "set_id", "left_semi").select("doc_id"), "jaccard-chosen")
+    sets = stored(docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
                       .mapInArrow(_shingles, "set_id long, shingles binary"), "jaccard-shingles")
     return bounds.where(apart).union(_both(pairs, sets, [("shingles", "shingles")], _compare))
 
@@ -279,7 +274,7 @@ def _labelled(rows: DataFrame, component_of: DataFrame | None) -> DataFrame:
     else:
         rows = (rows.join(broadcast_if_small(component_of), "set_id", "left")
                     .withColumn("component", F.coalesce("component", "set_id")))
-    least = _table(rows.groupBy("component").agg(F.min("doc_id").alias("_least"), F.count(F.lit(1)).alias("_n"))
+    least = stored_ids(rows.groupBy("component").agg(F.min("doc_id").alias("_least"), F.count(F.lit(1)).alias("_n"))
                        .where("_n > 1").drop("_n"), "jaccard-least")
     linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return rows.join(broadcast_if_small(least), "component", "left").select(

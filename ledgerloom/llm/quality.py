@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import SPACES, positions, words
-from ledgerloom.session import broadcast_if_small, new_dir
+from ledgerloom.llm.stored import stored, stored_ids
+from ledgerloom.session import broadcast_if_small
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -80,14 +81,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                   | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))))
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    path = new_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _per_group(rows: DataFrame, *measures: Column) -> DataFrame:
-    return _stored(rows.groupBy("_lang", "_source").agg(*measures), "quality-groups")
+    return stored_ids(rows.groupBy("_lang", "_source").agg(*measures), "quality-groups")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -126,11 +121,11 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     ``rows`` are stored once, with all their columns, under the session's work folder.
     """
     d = range(len(RATES))
-    rows = _stored(rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_from": F.coalesce("source", F.lit(""))}),
+    rows = stored(rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_from": F.coalesce("source", F.lit(""))}),
                    "quality-statistics")
     narrow = rows.where(~F.col("base_failed"))
     sizes = narrow.groupBy("_lang", "_from").agg(F.count(F.lit(1)).alias("_n"))
-    named = _stored(sizes.where(F.col("_n") >= MIN_GROUP).select("_lang", "_from", F.col("_from").alias("_source")),
+    named = stored_ids(sizes.where(F.col("_n") >= MIN_GROUP).select("_lang", "_from", F.col("_from").alias("_source")),
                     "quality-sources")
     rows = (rows.join(broadcast_if_small(named), ["_lang", "_from"], "left").drop("_from")
                 .withColumn("_source", F.coalesce(F.col("_source"), F.lit("\0"))))
