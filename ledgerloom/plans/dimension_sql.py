@@ -118,6 +118,12 @@ SELECT customer_id, name, email, address, city, country, tier FROM ({_FIRST_BATC
 WHERE customer_id NOT IN (SELECT customer_id FROM ({INITIAL_LOAD_SQL}))
 """
 
+# Current versions of the initial load whose tracked values the first batch changes.
+VERSIONS_TO_CLOSE_SQL = f"""
+SELECT * FROM ({INITIAL_LOAD_SQL})
+WHERE is_current AND customer_id IN (SELECT customer_id FROM ({DETECT_CHANGES_SQL}) WHERE change_type = 'changed')
+"""
+
 # The initial load with changed customers' versions closed on 2025-11-09.
 EXPIRE_SQL = f"""
 SELECT i.customer_id, i.name, i.email, i.address, i.city, i.country, i.tier, i.customer_sk, i.effective_from,
