@@ -67,18 +67,12 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    try:
-        # One rename that replaces the target (atomic on HDFS and local file systems).
-        hadoop_fs = jvm.org.apache.hadoop.fs
-        ctx = hadoop_fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-        options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
-        options[0] = hadoop_fs.Options.Rename.OVERWRITE
-        ctx.rename(tmp, p, options)
-    except Exception:
-        if fs.exists(p):
-            fs.delete(p, False)
-        if not fs.rename(tmp, p):
-            raise OSError(f"could not publish {path}")
+    # One rename that replaces the target (atomic on HDFS and local file systems). If it fails, the old text stays.
+    hadoop_fs = jvm.org.apache.hadoop.fs
+    ctx = hadoop_fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+    options[0] = hadoop_fs.Options.Rename.OVERWRITE
+    ctx.rename(tmp, p, options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
