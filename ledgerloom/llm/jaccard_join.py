@@ -11,7 +11,10 @@ The members of an entry are compared with one of them, the hub, first. Those tha
 component and need no comparison among themselves. The Jaccard distance obeys the triangle inequality, so
 a member further than twice the allowed distance from the hub cannot link to them either. The few pairs
 that this leaves open go into smaller entries for the next round, until none is open. So a group of
-thousands of near copies costs comparisons in proportion to its size.
+thousands of near copies that link to their hub costs comparisons in proportion to its size.
+
+Known limit: more than 600 texts that share an entry while many of them lie just beyond the similarity limit, such as
+heavily edited copies of one text, take about one round for each text above 600. That can be too slow to be of use.
 """
 
 from __future__ import annotations
