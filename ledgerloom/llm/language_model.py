@@ -1,10 +1,12 @@
 """Score texts with an interpolated trigram model learned from the corpus.
 
-Words are counted over all learning texts. Pairs and triples are counted for the most frequent words and kept
-when they make up a fixed share of all tokens, which bounds the model however large the corpus is. Every
-estimate is smoothed with the next shorter one by absolute discounting, down to the exact add-half unigram
-estimate over all words. The model is a file in the session's work folder that each executor fetches and maps
-into memory. Words outside the model's own list are looked up by a join.
+All words are counted, and every pair and triple of words that occurs at least twice is kept, so the model
+grows with the corpus. Every estimate is smoothed with the next shorter one by absolute discounting, down to
+the exact add-half unigram estimate over all words.
+
+The tokens are dealt into partitions by the word before them. A partition builds the part of the trie below
+its words and scores its own tokens with it, so no task and no driver holds the whole model. A word that is too
+frequent for one partition is spread over several by the word before it; its pairs are counted beforehand.
 """
 
 from __future__ import annotations
@@ -13,19 +15,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import ngram_trie as trie
-from ledgerloom.llm.word_hashes import WordHasher, slices
-from ledgerloom.session import filesystem, new_dir
+from ledgerloom.llm.stored import stored
+from ledgerloom.llm.word_hashes import WordHasher, mix, slices
+from ledgerloom.session import new_dir
 
-VOCABULARY = 1 << 14
 LISTED = 1 << 18  # words whose counts every task holds
-SHARE = 2.0 ** -21  # of all tokens: at most 2^21 pairs and triples can reach it
+LEAST = 2  # pairs and triples that occur less often are left to the shorter estimates
 DISCOUNT = 0.75
-BLOCK = 1 << 22
+BLOCK = 1 << 19
+PARTITION = 1 << 21  # characters of text whose tokens are scored together
 END = np.uint64(0x5DEECE66D)
 
 
@@ -68,76 +70,117 @@ def _places(listed: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.where(listed[at] == tokens, at, -1)
 
 
-def _before(ids: np.ndarray, steps: int, end: int) -> np.ndarray:
-    """The id so many tokens earlier; a text's first tokens follow the end of a text."""
-    back = np.concatenate([np.full(steps, end), ids])[:len(ids)]
-    if steps == 2:
-        back = np.where(np.concatenate([[end], ids])[:len(ids)] == end, end, back)
-    return back
+def _before(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens one and two places earlier; a text's first tokens follow the end of a text."""
+    one = np.concatenate([[end], codes])[:len(codes)]
+    two = np.concatenate([[end, end], codes])[:len(codes)]
+    return one, np.where(one == end, end, two)
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """64-bit columns byte by byte, so that the zeros of small numbers stand together and compress well."""
+    return np.stack(columns).astype(np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], width: int) -> np.ndarray:
+    """The columns of all ``parts``, one behind the other."""
+    columns = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(8, -1).T).view(np.int64).reshape(width, -1) for p in parts]
+    return np.concatenate([np.zeros((width, 0), np.int64), *columns], axis=1)
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and the end."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
 
 
-def _pairs(ids: np.ndarray, end: int) -> np.ndarray:
-    one = _before(ids, 1, end)
-    return np.where((one >= 0) & (ids >= 0), one * VOCABULARY + ids, -1)
+class _Dealer:
+    """Codes of words and the partition of each token. A listed word's code is its place, another's its hash."""
 
+    def __init__(self, listed: np.ndarray, n: np.ndarray, partitions: int):
+        self.listed, self.n, self.partitions = listed, n, partitions
+        self.spread = np.maximum(np.ceil(n / max(n.sum(), 1) * partitions), 1).astype(np.int64)
+        self.end = int(self.codes(np.array([END]))[0])
 
-def _triples(model: dict, ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of each token's pair, of the pair before it, and the key of the triple or -1."""
-    pair = _pairs(ids, end)
-    place = np.full(len(ids), -1, dtype=np.int64)
-    known = pair >= 0
-    distinct, at = np.unique(pair[known], return_inverse=True)
-    place[known] = trie.find(model["pairs"], distinct)[at]
-    context = np.concatenate([[-1], place])[:len(ids)]
-    context = np.where(_before(ids, 1, end) == end, -1, context)
-    rank = place - model["first"][np.maximum(_before(ids, 1, end), 0)]
-    return place, context, np.where((place >= 0) & (context >= 0), context * model["width"] + rank, -1)
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        at = _places(self.listed, tokens)
+        return np.where(at >= 0, at, tokens.view(np.int64))
 
+    def is_listed(self, codes: np.ndarray) -> np.ndarray:
+        return (codes >= 0) & (codes < len(self.listed))
 
-def _kept(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where((F.col("key") >= 0) & (F.col("n") >= max(2.0, least))).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
+    def spread_of(self, codes: np.ndarray) -> np.ndarray:
+        return np.where(self.is_listed(codes), self.spread[np.where(self.is_listed(codes), codes, 0)], 1)
 
+    def partition(self, one: np.ndarray, share: np.ndarray) -> np.ndarray:
+        return (mix(mix(one.astype(np.int64).view(np.uint64)) + share.astype(np.uint64)) % np.uint64(self.partitions)).astype(np.int64)
 
-def _level(context: np.ndarray, n: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted probabilities, and for each context what is left for the shorter estimate."""
-    p = (n - DISCOUNT) / totals[context]
-    return trie.quantise(p), trie.quantise(1 - np.bincount(context, p, len(totals)))
+    def deal(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        return self.partition(one, mix(two.view(np.uint64)) % self.spread_of(one).astype(np.uint64))
 
 
-class _Mapped:
-    """A model file on an executor, opened once per worker process."""
+def _level(keys: np.ndarray, n: np.ndarray, width: int, totals: np.ndarray) -> dict:
+    """A level of the trie: rising keys ``context * width + word`` with discounted probabilities, and for each
+    context what is left for the shorter estimate."""
+    keys, n = keys[n >= LEAST], n[n >= LEAST]
+    p = (n - DISCOUNT) / totals[keys // width]
+    return {"keys": trie.encode(keys, len(totals) * width), "p": trie.quantise(p),
+            "rest": trie.quantise(1 - np.bincount(keys // width, p, len(totals)))}
 
-    def __init__(self, name: str, layout: dict, fixed: dict):
-        self.name, self.layout, self.fixed, self.model = name, layout, fixed, None
 
-    def open(self) -> dict:
-        if self.model is None:
-            data = np.memmap(SparkFiles.get(self.name), dtype=np.uint8, mode="r")
-            self.model = dict(self.fixed)
-            for (group, part), (kind, start, size) in self.layout.items():
-                self.model.setdefault(group, {})[part] = data[start:start + size].view(kind)
-        return self.model
+def _look_up(level: dict, keys: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's probability, 0 if it was not kept, and its context's rest."""
+    at = trie.find(level["keys"], keys)
+    gain = np.where(at >= 0, trie.restore(level["p"][np.maximum(at, 0)]), 0.0) if len(level["p"]) else np.zeros(len(at))
+    return gain, trie.restore(level["rest"][context])
 
-    def __reduce__(self):
-        return _Mapped, (self.name, self.layout, self.fixed)
 
+def _estimates(dealer: _Dealer, tokens: np.ndarray, spread_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``a, b`` for each token of a partition: its probability is ``a + b * base``.
 
-def _publish(spark, arrays: dict, fixed: dict) -> _Mapped:
-    path = new_dir(spark, "language-model")
-    fs, target = filesystem(spark, path)
-    out, layout, at = fs.create(target, True), {}, 0
-    for name, array in arrays.items():
-        data = np.ascontiguousarray(array).tobytes()
-        layout[name] = (array.dtype.str, at, len(data))
-        data += bytes(-len(data) % 8)
-        for start in range(0, len(data), 1 << 22):
-            out.write(bytearray(data[start:start + (1 << 22)]))
-        at += len(data)
-    out.write(bytearray(8))
-    out.close()
-    spark.sparkContext.addFile(path)
-    return _Mapped(path.rsplit("/", 1)[-1], layout, fixed)
+    ``tokens`` has the rows two before, one before, word, and twice the text's number plus 1 if it is learned
+    from. ``spread_pairs`` has the counts ``one before, word, n`` for words that are spread over partitions.
+    """
+    two, one, word, text = tokens
+    learned = text % 2 == 1
+    ones, one = np.unique(one, return_inverse=True)
+    words, word = np.unique(np.concatenate([word, spread_pairs[1]]), return_inverse=True)
+    word, spread_word = word[:len(one)], word[len(one):]
+    width, is_spread = len(words), dealer.spread_of(ones) > 1
+    pair = one * width + word
+    keys, n = np.unique(pair[learned & ~is_spread[one]], return_counts=True)
+    known = np.isin(spread_pairs[0], ones)
+    keys = np.concatenate([keys, np.searchsorted(ones, spread_pairs[0][known]) * width + spread_word[known]])
+    n, order = np.concatenate([n, spread_pairs[2][known]]), np.argsort(keys)
+    totals = np.bincount(one[learned], minlength=len(ones))
+    totals[is_spread] = dealer.n[ones[is_spread]]
+    gain2, rest2 = _look_up(_level(keys[order], n[order], width, np.maximum(totals, 1)), pair, one)
+
+    twos, two = np.unique(two, return_inverse=True)
+    contexts, context = np.unique(one * len(twos) + two, return_inverse=True)
+    inner = ones[one] != dealer.end  # a text's first word has one word before it, the end of a text
+    triple = context * width + word
+    keys, n = np.unique(triple[learned & inner], return_counts=True)
+    totals = np.bincount(context[learned], minlength=len(contexts))
+    gain3, rest3 = _look_up(_level(keys, n, width, np.maximum(totals, 1)), triple, context)
+    return gain3 + rest3 * gain2, rest3 * rest2
+
+
+def _pair_counts(dealer: _Dealer, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``one before, word, n`` for the learned pairs whose first word is spread over partitions."""
+    one, word = columns[1:3, (columns[3] % 2 == 1) & (dealer.spread_of(columns[1]) > 1)]
+    order = np.lexsort((word, one))
+    one, word = one[order], word[order]
+    first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (word[1:] != word[:-1]))) if len(one) else np.zeros(0, np.int64)
+    return one[first], word[first], np.diff(np.append(first, len(one)))
+
+
+def _spread_pairs(pairs: DataFrame, dealer: _Dealer) -> DataFrame:
+    """``part, one, word, n``: the summed counts of ``pairs`` in each partition of their first word."""
+    places = [(int(code), part) for code in np.flatnonzero(dealer.spread > 1)
+              for part in np.unique(dealer.partition(np.full(dealer.spread[code], code), np.arange(dealer.spread[code]))).tolist()]
+    parts = pairs.sparkSession.createDataFrame(places, "one long, part long")
+    counts = pairs.groupBy("one", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    return counts.join(F.broadcast(parts), "one").select("part", "one", "word", "n")
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -149,71 +192,97 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    learned, share = docs.where("not held_out"), spark.sparkContext.broadcast
     path = new_dir(spark, "word-counts")
-    _counts(learned, lambda tokens: tokens).write.parquet(path)
+    _counts(docs.where("not held_out"), lambda tokens: tokens).write.parquet(path)
     words = spark.read.parquet(path)
     total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
     top = words.orderBy(F.desc("n"), "key").limit(LISTED).toPandas()
-    hashes, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64)
+    hashes, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     if not len(top):
-        hashes, n = np.array([END]), np.zeros(1)
-    frequent = np.unique(np.append(hashes[:VOCABULARY - 1], END))
-    end = int(np.searchsorted(frequent, END))
-    order = np.argsort(hashes)
-    listed, listed_n = hashes[order], n[order]
-    at_word = _places(listed, frequent)
-    unigrams = np.where(at_word >= 0, listed_n[at_word], 0)
-
-    vocabulary = share(frequent)
-    keys, n2 = _kept(_counts(learned, lambda t: _pairs(_places(vocabulary.value, t), end).view(np.uint64)), SHARE * total)
-    p2, rest2 = _level(keys // VOCABULARY, n2, np.maximum(unigrams, 1))
-    first = np.searchsorted(keys, np.arange(len(frequent)) * VOCABULARY)
-    width = int(np.diff(np.append(first, len(keys))).max(initial=1))
-    fixed = {"first": first, "width": width}
-    arrays = {("pairs", k): v for k, v in trie.encode(keys, VOCABULARY * VOCABULARY).items()}
-    pairs = share(_publish(spark, arrays, fixed))
-    triples = _counts(learned, lambda t: _triples(pairs.value.open(), _places(vocabulary.value, t), end)[2].view(np.uint64))
-    keys3, n3 = _kept(triples, SHARE * total)
-    p3, rest3 = _level(keys3 // width, n3, np.maximum(n2, 1)) if len(keys) else (np.zeros(0, np.uint16),) * 2
-    arrays |= {("triples", k): v for k, v in trie.encode(keys3, (len(keys) + 1) * width).items()}
-    arrays |= {("p", "2"): p2, ("p", "3"): p3, ("rest", "2"): rest2, ("rest", "3"): rest3}
-    model, counts = share(_publish(spark, arrays, fixed)), share((listed, listed_n))
+        hashes, n = np.array([END]), np.zeros(1, np.int64)
+    order, characters = np.argsort(hashes), docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shared = spark.sparkContext.broadcast(_Dealer(hashes[order], n[order], -(-characters // PARTITION) or 1))
     scale = total + 0.5 * (kinds + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, (all_words, all_n) = model.value.open(), counts.value
-        gain = lambda codes, at: np.where(at >= 0, trie.restore(codes[np.maximum(at, 0)]), 0.0) if len(codes) else np.zeros(len(at))
-        left = lambda codes, at: np.where(at >= 0, trie.restore(codes[np.maximum(at, 0)]), 1.0) if len(codes) else np.ones(len(at))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealer, held, size = shared.value, [], 0
+
+        def dealt():
+            columns = np.concatenate(held, axis=1)
+            held.clear()
+            one, word, n = _pair_counts(dealer, columns)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(n), -1)), pa.nulls(len(n), pa.binary()), pa.nulls(len(n), about[0].type), pa.nulls(len(n), pa.bool_()),
+                pa.array(one), pa.array(word), pa.array(n), pa.nulls(len(n), pa.float64())],
+                schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
+            part = dealer.deal(columns[1], columns[0])
+            order = np.lexsort((columns[1], part))
+            columns, starts = columns[:, order], _runs(part[order])
+            for i in range(0, len(starts) - 1, 64):
+                some = starts[i:i + 65]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(part[order][some[:-1]]),
+                    "tokens": pa.array([_packed(*columns[:, a:b]) for a, b in zip(some[:-1], some[1:])], pa.binary())}
+                    | {f.name: pa.nulls(len(some) - 1, f.type) for f in about}, schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
+
         for rows, tokens, sizes in _tokens(batches):
-            starts = np.cumsum(sizes) - sizes
-            at = _places(all_words, tokens)
-            base = np.where(at >= 0, (all_n[at] + 0.5) / scale, 1.0)  # unlisted words follow by a join
-            ids = _places(vocabulary.value, tokens)
-            pair, context, key = _triples(m, ids, end)
-            triple = np.full(len(key), -1, dtype=np.int64)
-            triple[key >= 0] = trie.find(m["triples"], key[key >= 0])
-            p = gain(m["p"]["2"], pair) + left(m["rest"]["2"], _before(ids, 1, end)) * base
-            p = gain(m["p"]["3"], triple) + left(m["rest"]["3"], context) * p
-            unlisted = tokens[at < 0].view(np.int64)
-            ends = np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int64))
+            about = [rows.schema.field("doc_id"), pa.field("held_out", pa.bool_()), *[pa.field(x, pa.int64()) for x in ("row", "n_tokens", "n_known")],
+                     pa.field("base_score", pa.float64())]
+            about = [f.with_nullable(True) for f in about]
+            codes, starts = dealer.codes(tokens), np.cumsum(sizes) - sizes
+            one, two = _before(codes, dealer.end)
+            learned = np.array([x is False for x in rows.column("held_out").to_pylist()])
+            number = rows.column("row").to_numpy()
+            held.append(np.stack([two, one, codes, np.repeat(2 * number + learned, sizes)]))
+            size += len(codes)
+            listed = dealer.is_listed(codes)
+            base = np.where(listed, np.log10((dealer.n[np.where(listed, codes, 0)] + 0.5) / scale), 0.0)  # others follow by a join
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), rows.column("held_out"), pa.array(sizes), pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)),
-                pa.array(np.add.reduceat(np.log10(base), starts)), pa.array(np.add.reduceat(np.log10(p), starts)),
-                pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(unlisted))],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "unlisted"])
+                pa.nulls(len(sizes), pa.int64()), pa.nulls(len(sizes), pa.binary()), rows.column("doc_id"), rows.column("held_out"),
+                rows.column("row"), pa.array(sizes), pa.array(np.add.reduceat((listed & (dealer.n[np.where(listed, codes, 0)] > 0)).astype(np.int64), starts)),
+                pa.array(np.add.reduceat(base, starts))], schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
+            if size >= BLOCK:
+                yield from dealt()
+                held, size = [], 0
+        if size:
+            yield from dealt()
 
     kind = dict(docs.dtypes)["doc_id"]
-    scored = docs.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, "
-                                    "score double, unlisted array<long>")
-    path = new_dir(spark, "text-scores")
-    scored.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    scored = spark.read.parquet(path)
-    rare = (scored.select("_row", F.explode("unlisted").alias("key")).groupBy("_row", "key").agg(F.count(F.lit(1)).alias("_times"))
-                  .join(words, "key", "left").groupBy("_row").agg(
-                      F.sum("_times").alias("_words"), F.sum(F.when(F.col("n").isNotNull(), F.col("_times"))).alias("_found"),
-                      F.sum(F.col("_times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))).alias("_log")))
-    log = F.coalesce("_log", F.lit(0.0))
-    return scored.join(rare, "_row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + log).alias("base_score"), (F.col("score") + log).alias("score"))
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        deal, f"part long, tokens binary, doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, base_score double"), "dealt-tokens")
+    dealt = rows.where("part >= 0").select("part", "tokens")
+    pairs = rows.where("part = -1").select(F.col("row").alias("one"), F.col("n_tokens").alias("word"), F.col("n_known").alias("n"))
+    spread = (_spread_pairs(pairs, shared.value) if (shared.value.spread > 1).any()
+              else spark.createDataFrame([], "part long, one long, word long, n long"))
+
+    def score(tokens: pa.Table, pairs: pa.Table) -> pa.Table:
+        dealer = shared.value
+        columns = _unpacked(tokens.column("tokens").to_pylist(), 4)
+        a, b = _estimates(dealer, columns, np.stack([pairs.column(c).to_numpy().astype(np.int64) for c in ("one", "word", "n")]))
+        word, text = columns[2], columns[3] // 2
+        listed = dealer.is_listed(word)
+        logs = np.log10(a[listed] + b[listed] * (dealer.n[word[listed]] + 0.5) / scale)
+        texts, at = np.unique(text[listed], return_inverse=True)
+        sums, starts, rare = np.bincount(at, logs, len(texts)), _runs(texts >> 10), int((~listed).sum())
+        sent = [_packed(texts[i:j], sums[i:j].view(np.int64)) for i, j in zip(starts[:-1], starts[1:])]
+        return pa.table({
+            "block": pa.concat_arrays([pa.array(texts[starts[:-1]] >> 10, pa.int64()), pa.nulls(rare, pa.int64())]),
+            "sums": pa.array(sent + [None] * rare, pa.binary()),
+            **{name: pa.concat_arrays([pa.nulls(len(sent), kind), pa.array(x[~listed], kind)]) for name, x, kind in (
+                ("row", text, pa.int64()), ("key", word, pa.int64()), ("a", a, pa.float64()), ("b", b, pa.float64()))}})
+
+    def add(sums: pa.Table) -> pa.Table:
+        text, log = _unpacked(sums.column("sums").to_pylist(), 2)
+        texts, at = np.unique(text, return_inverse=True)
+        return pa.table({"row": texts, "_score": np.bincount(at, log.view(np.float64), len(texts))})
+
+    scored = stored(dealt.groupBy("part").cogroup(spread.groupBy("part")).applyInArrow(
+        score, "block long, sums binary, row long, key long, a double, b double"), "token-scores")
+    listed = scored.where("block is not null").select("block", "sums").groupBy("block").applyInArrow(add, "row long, _score double")
+    base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)
+    rare = (scored.where("block is null").join(words, "key", "left").groupBy("row").agg(
+        F.count("n").alias("_found"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(F.col("a") + F.col("b") * base)).alias("_rare")))
+    or_0 = lambda name: F.coalesce(name, F.lit(0))
+    return rows.where("part is null").join(listed, "row", "left").join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + or_0("_found")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") + or_0("_base")).alias("base_score"), (or_0("_score") + or_0("_rare")).alias("score"))

@@ -1,9 +1,7 @@
-"""A compact trie of word pairs and triples whose levels are read from a memory-mapped file.
+"""A compact trie of word pairs and triples.
 
-A level is one rising sequence of keys ``parent * width + child``: the parent is a word or the place of a
-pair, and the third word of a triple is stored as its place among the words that follow the second, which
-keeps keys small. Keys are Elias-Fano coded: their low bytes stand in an array, their high parts as counts in
-unary. Probabilities are quantised to 16 bits.
+A level is one rising sequence of keys ``context * width + word``. Keys are Elias-Fano coded: their low bytes
+stand in an array, their high parts as counts in unary. Probabilities are quantised to 16 bits.
 """
 
 from __future__ import annotations
@@ -22,12 +20,14 @@ def restore(code: np.ndarray) -> np.ndarray:
 
 
 def encode(keys: np.ndarray, universe: int) -> dict[str, np.ndarray]:
-    """Elias-Fano parts of sorted distinct keys below ``universe``, with eight low bits."""
-    high = (keys >> 8).astype(np.int64)
-    bits = np.zeros(-(-(len(keys) + (universe >> 8) + 2) // 64) * 64, dtype=np.uint8)
+    """Elias-Fano parts of sorted distinct keys below ``universe``; the sparser they are, the more low bytes."""
+    low = next((k for k in (np.uint8, np.uint16, np.uint32) if universe >> 8 * k().itemsize <= 4 * len(keys) + 64), np.uint32)
+    shift = 8 * low().itemsize
+    high = (keys >> shift).astype(np.int64)
+    bits = np.zeros(-(-(len(keys) + (universe >> shift) + 2) // 64) * 64, dtype=np.uint8)
     bits[high + np.arange(len(keys))] = 1
     zeros = np.cumsum(64 - bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))
-    return {"low": (keys & 255).astype(np.uint8), "high": np.packbits(bits), "zeros": zeros}
+    return {"low": (keys & ((1 << shift) - 1)).astype(low), "high": np.packbits(bits), "zeros": zeros}
 
 
 def _bucket_end(parts: dict[str, np.ndarray], bucket: np.ndarray) -> np.ndarray:
@@ -43,7 +43,8 @@ def find(parts: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
     """The place of each key, or -1: successor search among the keys with the same high part."""
     if not len(keys) or not len(parts["low"]):
         return np.full(len(keys), -1, dtype=np.int64)
-    bucket, wanted = (keys >> 8).astype(np.int64), keys & 255
+    shift = 8 * parts["low"].dtype.itemsize
+    bucket, wanted = (keys >> shift).astype(np.int64), keys & ((1 << shift) - 1)
     end = _bucket_end(parts, bucket)
     low = np.where(bucket > 0, _bucket_end(parts, np.maximum(bucket - 1, 0)), 0)
     high, last = end.copy(), len(parts["low"]) - 1

@@ -138,6 +138,38 @@ def test_language_model_base_is_exact_and_model_is_a_distribution(spark, docs, m
     assert (ngram_trie.find(ngram_trie.encode(keys, 10 ** 5), asked) == expected).all()
 
 
+@pytest.mark.parametrize("partition", [language_model.PARTITION, 20_000])
+def test_language_model_keeps_pairs_and_triples_of_all_words(spark, made, partition, monkeypatch):
+    monkeypatch.setattr(language_model, "PARTITION", partition)
+    monkeypatch.setattr(language_model, "LISTED", 15_000)
+    many = " ".join(f"rare{i}" for i in range(20_000))
+    texts = [*[t for _, t, *_ in made], many, many, many + " the end"]
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3),
+                                      F.col("doc_id") % 5 == 1).collect()
+    grams = [[(a, b, c) if b else (None, c) for a, b, c in zip([None, None, *w], [None, *w], [*w, None])] for w in map(_words, texts)]
+    learned = [g for i, own in enumerate(grams) if i % 5 != 1 for g in own]
+    level = {k: Counter(g[-k:] for g in learned if len(g) >= k) for k in (1, 2, 3)}
+    total = {k: Counter() for k in (2, 3)}
+    left = {k: Counter() for k in (2, 3)}
+    for k in (2, 3):
+        for g, n in level[k].items():
+            total[k][g[:-1]] += n
+            left[k][g[:-1]] += n - (n - 0.75 if n > 1 else 0)
+    scale = len(learned) + 0.5 * (len(level[1]) + 1)
+
+    def chance(g):
+        p = (level[1][g[-1:]] + 0.5) / scale
+        for k in range(2, len(g) + 1):
+            context, n = g[-k:-1], level[k][g[-k:]]
+            if total[k][context]:
+                p = ((n - 0.75 if n > 1 else 0) + left[k][context] * p) / total[k][context]
+        return p
+
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert r.score == pytest.approx(sum(math.log10(chance(g)) for g in grams[r.doc_id]), abs=1e-3 * r.n_tokens)
+
+
 def test_language_identification_on_held_out_texts(spark):
     draw = random.Random(2)
     stock = {"en": "the house with green windows stands near that river".split(), "de": "das haus mit grünen fenstern steht nahe am fluss".split()}
