@@ -12,15 +12,12 @@ from ledgerloom.llm import jaccard_join, language_id, packing, quality
 from ledgerloom.session import broadcast_if_small, new_dir, read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Below this score a text resembles no known language.
-MIN_LANGUAGE_SCORE = 0.2
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language; texts without letters or like no known language go."""
-    scored = language_id.with_language(docs.select(COLUMNS), language_id.fit_on_sample(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return scored.where(known).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    scored = language_id.with_language(docs.select(COLUMNS), language_id.fit_on_sample(docs), reject=True)
+    return scored.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

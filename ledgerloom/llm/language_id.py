@@ -21,6 +21,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 MAX_N = 4
 HASH_BITS = 17
 UNKNOWN = "und"
+#: A text may have so much smaller a share of familiar n-grams than nearly all labelled texts kept out of learning.
+LIKENESS = 0.85
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,8 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # one row per hashed n-gram, one column per language
     bias: np.ndarray
+    familiar: np.ndarray  # hashed n-grams that several learned texts have
+    least: float  # a text with a smaller share of familiar n-grams is like no learned language
 
 
 def ngram_presence(text: str) -> np.ndarray:
@@ -46,12 +50,22 @@ def ngram_presence(text: str) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
+def _familiar(grams: list[np.ndarray], by_language: list[list[int]]) -> tuple[np.ndarray, float]:
+    """Familiar n-grams, from four fifths of the texts, and the least share of them, set by the other texts."""
+    held_out = [i for own in by_language for i in own[4::5]]
+    learned = sorted({i for own in by_language for i in own}.difference(held_out))
+    familiar = np.bincount(np.concatenate([grams[i] for i in learned]), minlength=1 << HASH_BITS) > 1
+    shares = [familiar[grams[i]].mean() for i in held_out]
+    return familiar, LIKENESS * float(np.quantile(shares, 0.05)) if shares else 0.0
+
+
 def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
     """Fit on labelled texts; ``landmarks`` of them, evenly spread over the languages, span the map."""
     grams = [ngram_presence(t) for t in texts]
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32), np.zeros(0, np.float32))
+        return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32), np.zeros(0, np.float32),
+                             np.zeros(1 << HASH_BITS, bool), 0.0)
     by_language = [[i for i, x in enumerate(languages) if x == name] for name in names]
     chosen = [i for k in range(max(map(len, by_language))) for own in by_language for i in own[k:k + 1]][:landmarks]
     marks = np.zeros((1 << HASH_BITS, len(chosen)), dtype=np.float32)
@@ -66,11 +80,16 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     mean_x, mean_y = x.mean(axis=0), y.mean(axis=0)
     x = x - mean_x
     beta = np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]) / x.shape[1], x.T @ (y - mean_y))
-    return LanguageModel(names, (marks @ (to_map @ beta)).astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32))
+    return LanguageModel(names, (marks @ (to_map @ beta)).astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32),
+                         *_familiar(grams, by_language))
+
 
+def predict(model: LanguageModel, texts: list[str | None], reject: bool = False) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text. A text without letters is ``und`` with score 0.
 
-def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text. A text without letters is ``und`` with score 0."""
+    The scores of all languages sum to 1, so they only tell languages apart. With ``reject``, a text that is like
+    none of them is ``und`` too.
+    """
     grams = [ngram_presence(t) if t and any(map(str.isalpha, t)) else np.zeros(0, dtype=np.int64) for t in texts]
     sizes = np.array([len(g) for g in grams])
     if not model.languages or not sizes.sum():
@@ -81,6 +100,8 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     scores = presence @ model.weights[used] / np.sqrt(np.maximum(sizes, 1))[:, None] + model.bias
     best = scores.argmax(axis=1)
     known = sizes > 0
+    if reject:
+        known &= presence @ model.familiar[used].astype(np.float32) >= model.least * sizes
     return ([model.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
             np.where(known, np.clip(scores.max(axis=1), 0, 1), 0))
 
@@ -102,8 +123,11 @@ def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from ``text`` alone, replacing columns of these names."""
+def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256, reject: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) from ``text`` alone, replacing columns of these names.
+
+    With ``reject``, texts like no learned language are ``und``.
+    """
     kept = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -111,7 +135,7 @@ def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256) -> Da
         for rows in batches:
             for start in range(0, rows.num_rows, batch):
                 part = rows.slice(start, batch)
-                names, scores = predict(shared.value, part.column("text").to_pylist())
+                names, scores = predict(shared.value, part.column("text").to_pylist(), reject)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                                  names=[*part.schema.names, "lang_pred", "score"])
 

@@ -181,6 +181,18 @@ def test_language_identification_on_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 98 else "und") and 0 <= r.score <= 1 for r in rows)
 
 
+def test_texts_like_no_learned_language_are_rejected():
+    draw = random.Random(4)
+    stock = {"en": "the house with green windows stands near that river".split(), "de": "das haus mit grünen fenstern steht nahe am fluss".split()}
+    text = lambda words: " ".join(draw.choices(words, k=12))
+    names = [n for n in stock for _ in range(40)]
+    model = language_id.fit([text(stock[n]) for n in names], names)
+    # The last two texts are made up: random letters and a language that was not learned.
+    asked = [*[text(stock[n]) for n in names], text(stock["en"] + stock["de"]), "qzx vkjw pfyq xxgz wqpk", "kaksi pientä lasta juoksi kotiin illalla"]
+    found, scores = language_id.predict(model, asked, reject=True)
+    assert found[:80] == names and found[80] in stock and found[81:] == ["und", "und"] and not scores[81:].any()
+
+
 def test_url_rules(spark):
     urls = [None, "no host", "http://A.Example.NET/en/1?x", "https://example.net/de/", "http://x.org/fr/a#b", "http://net?/en/", "x://badnet/"]
     rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES)
