@@ -3,7 +3,8 @@
 Best fit with conflicts: a document goes into the fullest sequence that still has room for it and holds
 neither a copy of it nor another document of its source. Sequences stand in order of their free room and
 carry one bitmap of sources and one of duplicate clusters; the search starts at the smallest sufficient
-room and continues upwards until a compatible sequence is found. Documents are dealt by a hash into groups
+room and continues upwards until a compatible sequence is found; if there is none, a new one is opened, so a
+source with many documents takes at least as many sequences. Documents are dealt by a hash into groups
 of bounded size that are packed independently, longest first.
 """
 
@@ -17,23 +18,21 @@ from ledgerloom.llm.columns import words
 
 CAPACITY = 2048
 GROUP = 4096
-#: A source with a larger share of a group's documents can't be kept apart and has no bit.
-COMMON_SOURCE = 1 / 8
 
 
-def _bits(keys: list, most: float) -> list[int]:
-    """A bit for each key that occurs more than once and at most ``most`` times, else 0."""
+def _bits(keys: list) -> list[int]:
+    """A bit for each key that occurs more than once, else 0."""
     counts: dict = {}
     for key in keys:
         counts[key] = counts.get(key, 0) + 1
-    shared = {key: 1 << i for i, key in enumerate(k for k, n in counts.items() if 1 < n <= most)}
+    shared = {key: 1 << i for i, key in enumerate(k for k, n in counts.items() if n > 1)}
     return [shared.get(key, 0) for key in keys]
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[int]:
     """The sequence number of each item, in the order given. No item is larger than ``capacity``."""
-    source_bits = _bits(sources, COMMON_SOURCE * len(sizes))
-    cluster_bits = _bits(clusters, len(sizes))
+    source_bits = _bits(sources)
+    cluster_bits = _bits(clusters)
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set when some sequence has room r
     held: list[list[int]] = []

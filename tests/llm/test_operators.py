@@ -121,6 +121,7 @@ def test_packing_keeps_every_word_and_conflicts_apart(docs, made):
     assert held == {i: len(_words(t)) + 1 for i, t, *_ in made}
     sequences = packing.best_fit([5, 5, 3, 3, 2], ["a", "b", "c", "d", "e"], ["x", "x", "y", "y", "z"], 10)
     assert sequences == [0, 1, 0, 1, 0]
+    assert packing.best_fit([3] * 6, ["a", "a", "b", "a", "a", "c"], list("uvwxyz"), 10) == [0, 1, 0, 2, 3, 0]
 
 
 def test_language_model_base_is_exact_and_model_is_a_distribution(spark, docs, made):
