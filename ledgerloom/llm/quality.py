@@ -23,7 +23,9 @@ MAX_REPEAT_PCT = 20
 RATES = ["word_chars", "n_symbols", "n_upper", "n_stops", "n_stutters"]
 #: A text's rates are blended with the group's median as if it had so many more words of that kind.
 PRIOR_WORDS = 50
-#: Sources with fewer documents of a language are estimated together.
+#: Documents that agree in all of these count once when a group is estimated, so copies don't narrow it.
+COUNTS = ["n_words", "n_symbols", "n_dup_lines", "n_repeat_words", "word_chars", "n_upper", "n_stops", "n_stutters"]
+#: Sources with fewer different documents of a language are estimated together.
 MIN_GROUP = 200
 CORE = 0.75
 STEPS = 3
@@ -123,14 +125,14 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     d = range(len(RATES))
     rows = stored(rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_from": F.coalesce("source", F.lit(""))}),
                    "quality-statistics")
-    narrow = rows.where(~F.col("base_failed"))
-    sizes = narrow.groupBy("_lang", "_from").agg(F.count(F.lit(1)).alias("_n"))
+    different = stored_ids(rows.where(~F.col("base_failed")).select("_lang", "_from", *COUNTS).distinct(), "quality-different")
+    sizes = different.groupBy("_lang", "_from").agg(F.count(F.lit(1)).alias("_n"))
     named = stored_ids(sizes.where(F.col("_n") >= MIN_GROUP).select("_lang", "_from", F.col("_from").alias("_source")),
                     "quality-sources")
-    rows = (rows.join(broadcast_if_small(named), ["_lang", "_from"], "left").drop("_from")
-                .withColumn("_source", F.coalesce(F.col("_source"), F.lit("\0"))))
+    rows, different = ((df.join(broadcast_if_small(named), ["_lang", "_from"], "left").drop("_from")
+                          .withColumn("_source", F.coalesce(F.col("_source"), F.lit("\0")))) for df in (rows, different))
     middle = lambda x: F.percentile_approx(x, 0.5)
-    typical = _per_group(rows.where(~F.col("base_failed")),
+    typical = _per_group(different,
                          *[middle(F.col(c) / F.col("n_words")).alias(f"_r{i}") for i, c in enumerate(RATES)])
 
     def value(i: int) -> Column:
@@ -139,7 +141,7 @@ def with_verdict(rows: DataFrame) -> DataFrame:
 
     columns = [*rows.columns]
     rows = _with_groups(rows, typical).select(*columns, *[value(i).alias(f"_x{i}") for i in d])
-    sound = rows.where(~F.col("base_failed")).select("_lang", "_source", *[f"_x{i}" for i in d])
+    sound = _with_groups(different, typical).select("_lang", "_source", *[value(i).alias(f"_x{i}") for i in d])
 
     centres = _per_group(sound, *[middle(f"_x{i}").alias(f"_m{i}") for i in d])
     spread = _per_group(_with_groups(sound, centres), *[middle(F.col(f"_m{i}")).alias(f"_m{i}") for i in d], *[

@@ -194,6 +194,17 @@ def test_texts_like_no_learned_language_are_rejected():
     assert found[:80] == names and found[80] in stock and found[81:] == ["und", "und"] and not scores[81:].any()
 
 
+def test_quality_keeps_clean_texts_among_copies(spark):
+    draw = random.Random(3)
+    stock = ["of", "the", "river", "House", "standing", "near", "window.", "green,", "a", "considerable", "London", "walks"]
+    stock += [f"{a}{b}" for a in ("re", "un", "inter", "o") for b in ("port", "do", "national", "ver")]
+    clean = [" ".join(draw.choices(stock, weights=[draw.random() ** 2 for _ in stock], k=draw.randint(60, 200))) for _ in range(300)]
+    texts = clean + clean[:1] * 1500
+    rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    judged = quality.with_verdict(quality.with_statistics(rows)).where("not base_failed")
+    assert judged.where("not kept").count() == 0
+
+
 def test_url_rules(spark):
     urls = [None, "no host", "http://A.Example.NET/en/1?x", "https://example.net/de/", "http://x.org/fr/a#b", "http://net?/en/", "x://badnet/"]
     rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES)
