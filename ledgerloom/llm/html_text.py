@@ -1,7 +1,8 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 On each page every container is scored by the text that stands directly in it, without links. The best
-container's path of tags and classes, with digits removed, gets the page's vote for its host. Each page is
+container is widened to take in the rest of its article, such as the headline above a body or further
+sections. Its path of tags and classes, with digits removed, gets the page's vote for its host. Each page is
 then read again and the text below its host's winning path is taken; a page without that path uses its own.
 """
 
@@ -108,13 +109,24 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> str:
-    """The container with most text directly in it; those above it get half as much at each step."""
+    """The container of the article.
+
+    It is the one with most text directly in it, where those above it get half as much at each step, widened to
+    the outermost container above it whose further text is mostly no links.
+    """
     scores: dict[tuple[str, ...], float] = {}
     for path, text, linked in found:
         worth = max(len(text) - 2 * linked, 0)
         for up in range(len(path)):
             scores[path[:len(path) - up]] = scores.get(path[:len(path) - up], 0) + worth / 2 ** up
-    return " ".join(max(scores, key=lambda p: (scores[p], p))) if scores else ""
+    if not scores:
+        return ""
+    best = max(scores, key=lambda p: (scores[p], p))
+    for depth in range(1, len(best)):
+        further = [(len(text), linked) for path, text, linked in found if path[:depth] == best[:depth] and path[:len(best)] != best]
+        if 2 * sum(linked for _, linked in further) < sum(n for n, _ in further):
+            return " ".join(best[:depth])
+    return " ".join(best)
 
 
 def text_below(found: list[tuple[tuple[str, ...], str, int]], path: str | None) -> str:

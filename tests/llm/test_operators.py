@@ -222,6 +222,17 @@ def test_page_text(spark):
     assert got == {1: ("A & B\n\nFirst bold text.\n\nSecond one.", 36), 2: ("", 0), 3: ("", 0)}
 
 
+def test_page_text_of_nested_and_several_sections():
+    long = "A long sentence of the body. " * 9
+    nav = '<div class="links"><a href="/a">Another page</a> <a href="/b">And one more page</a></div>'
+    nested = f"<body>{nav}<article><h1>Title</h1><p>Lead.</p><div class=body><p>{long}</p></div></article></body>"
+    several = f"<body>{nav}<article><section class=intro><p>Lead.</p></section><section class=main><p>{long}</p></section></article></body>"
+    for page, first in ((nested, ["Title", "Lead."]), (several, ["Lead."])):
+        found = html_text.blocks(page)
+        assert html_text.best_path(found) == "body article"
+        assert html_text.text_below(found, None) == "\n\n".join([*first, long.strip()])
+
+
 def test_sampled_pieces_spell_the_text(spark, docs, made):
     piece_sampling = pytest.importorskip("ledgerloom.llm.piece_sampling")
     import os
