@@ -170,7 +170,8 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(docs.mapInArrow(_count, "doc_id long, n_shingles long, set_id long, sketch binary, counted boolean"),
                   "jaccard-documents")
-    texts = stored_ids(rows.where("not counted").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x"))
+    docs = docs.where("doc_id is not null")  # texts are found again by their ids
+    texts = stored_ids(rows.where("not counted and doc_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("x"))
                        .select("set_id", "x.*"), "jaccard-sets")
     members = stored_ids(_open(_entries(docs, rows).withColumn("component", F.col("set_id"))), "jaccard-entries")
     compared = component_of = None

@@ -76,6 +76,13 @@ def test_jaccard_components_equal_all_pairs(docs, made, frequent, monkeypatch):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_are_linked_when_a_copy_has_no_id(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = spark.createDataFrame([(None, text), (1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
+    got = [(r.doc_id, r.component_id) for r in jaccard_join.jaccard_components(rows).collect()]
+    assert sorted(got, key=str) == [(1, 1), (2, 1), (3, 3), (None, None)]
+
+
 def test_fingerprints_of_edits(docs, made):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs, ranges=4).collect()}
     texts = [t or "" for _, t, *_ in made]
