@@ -32,6 +32,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def after_host(url: Column) -> Column:
+    """All that follows the host: path, query and fragment."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*(.*)$", 1)
+
+
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest of the rules ``host/path prefix`` that fits the host or a domain above it."""
     found = F.lit(None).cast("string")
@@ -93,12 +98,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     scored as empty text. If the rules decide no URL either way, all others are allowed.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    df = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    df = pages.select("page_id", "url", host.alias("host"), path.alias("path"), F.concat(host, after_host(F.col("url"))).alias("_site"))
     df = df.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
-    df = df.withColumn("_by_rule", by_rule).withColumn("_site", F.concat("host", "path"))
+    df = df.withColumn("_by_rule", by_rule)
     known = df.where(F.col("rule").isNotNull()).select(F.col("_site").alias("site"), (F.col("_by_rule") == "block").alias("blocked"))
     check = F.pmod(F.xxhash64("site"), F.lit(5)) == 0
     models = pages.sparkSession.sparkContext.broadcast(_train(known.where(~check)))

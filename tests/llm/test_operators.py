@@ -220,6 +220,13 @@ def test_url_rules(spark):
                    4: ("x.org", "/fr/a", "org/fr/"), 5: ("net", "", None), 6: ("badnet", "/", None)}
 
 
+def test_urls_are_judged_by_their_query(spark):
+    urls = [f"http://a{i}.{end}?{query}{i}" for i in range(300) for end, query in (("net/fr/item", "bet=casino"), ("org/fr/item", "page=news"))]
+    urls += ["http://b.com/fr/item?bet=casino7", "http://b.com/fr/item?page=news7"]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES)
+    assert {r.page_id: r.verdict for r in rows.where("rule is null").collect()} == {600: "block", 601: "allow"}
+
+
 def test_page_text(spark):
     html = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><div class="post-12"><h1>A &amp; B</h1><p>First <b>bold
