@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.word_hashes import mix, slices
 
 SPACE = "▁"
-_PART = re.compile(rf" ?[^\s{SPACE}]{{1,40}}|[\s{SPACE}]")
+_PART = re.compile(rf" ?[^\s{SPACE}]+|[\s{SPACE}]")
 _CHARACTER = 1 << 21  # codes from here on stand for a character that is written as bytes
 _MOST_EDGES = 1 << 23
 
@@ -84,7 +84,8 @@ class Sampler:
             weights.append(total)
             self.places += 1
             if total < 1e-200:
-                weights = [w * 1e200 for w in weights]
+                for i in range(max(0, len(weights) - self.vocabulary.longest), len(weights)):  # no piece starts earlier
+                    weights[i] *= 1e200
         return self.places - 1
 
     def sample(self, texts: list[str | None], seeds: np.ndarray) -> list[np.ndarray]:

@@ -247,6 +247,16 @@ def test_page_text_of_nested_and_several_sections():
         assert html_text.text_below(found, None) == "\n\n".join([*first, long.strip()])
 
 
+def test_pieces_are_sampled_across_long_runs():
+    from types import SimpleNamespace
+
+    from ledgerloom.llm import piece_sampling
+    pieces = {"abc": (0, 1.0), "a": (1, 1e-6), "b": (2, 1e-6), "c": (3, 1e-6)}
+    sampler = piece_sampling.Sampler(SimpleNamespace(pieces=pieces, longest=3, byte_ids={ord("x"): 4}))
+    found = sampler.sample(["abc" * 50, "x" * 500 + "abc" * 50], np.array([1, 2], np.uint64))
+    assert [f.tolist() for f in found] == [[0] * 50, [4] * 500 + [0] * 50]
+
+
 def test_sampled_pieces_spell_the_text(spark, docs, made):
     piece_sampling = pytest.importorskip("ledgerloom.llm.piece_sampling")
     import os
