@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import (fingerprints, html_text, jaccard_join, language_id, language_model, packing, piece_sampling,
-                            quality, sharding, url_filter)
-from ledgerloom.session import read_table
+from ledgerloom.llm import (fingerprints, html_text, jaccard_join, language_id, language_model, mixture_packing, packing, piece_sampling,
+                            quality, sharding, url_filter, vector_codes)
+from ledgerloom.session import broadcast_if_small, read_table
 
 #: Hosts and path prefixes with a fixed verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -73,3 +75,17 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = sharding.assign_shards(read_table(spark, tables_dir, "documents"), 8)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with the error of each vector and of all vectors with its label."""
+    codes, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
+                 .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 1024 tokens that all have the corpus's own mixture of sources."""
+    return mixture_packing.pack_mixture(read_table(spark, tables_dir, "documents"))
