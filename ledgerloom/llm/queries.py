@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (fingerprints, html_text, jaccard_join, language_id, language_model, mixture_packing, packing, piece_sampling,
-                            quality, sharding, url_filter, vector_codes)
+                            quality, sharding, token_links, url_filter, vector_codes)
 from ledgerloom.session import broadcast_if_small, read_table
 
 #: Hosts and path prefixes with a fixed verdict.
@@ -89,3 +89,8 @@ def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens that all have the corpus's own mixture of sources."""
     return mixture_packing.pack_mixture(read_table(spark, tables_dir, "documents"))
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its pairs are in the corpus."""
+    return token_links.link_tokens(read_table(spark, tables_dir, "documents"))[0]
