@@ -24,12 +24,20 @@ DEGREE = 16
 ROUNDING = 1e-9
 
 
+def _exact(*arrays: np.ndarray) -> type:
+    """The type in which squared distances between rows of whole numbers are exact: floats hold whole numbers up to 2 ** 53."""
+    largest = max(float(np.abs(a).max(initial=0)) for a in arrays)
+    return np.float64 if 8 * arrays[0].shape[1] * largest ** 2 < 2 ** 53 else np.int64
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances between the rows of two arrays of whole numbers."""
-    largest = max(np.abs(a).max(initial=0), np.abs(b).max(initial=0))
-    kind = np.float64 if 8 * a.shape[1] * float(largest) ** 2 < 2 ** 53 else np.int64  # floats hold whole numbers up to there
-    a, b = a.astype(kind), b.astype(kind)
-    return ((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)).astype(np.int64)
+    kind = _exact(a, b)
+    return _between(a.astype(kind), (a.astype(kind) ** 2).sum(axis=1), b.astype(kind)).astype(np.int64)
+
+
+def _between(a: np.ndarray, a_squares: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a_squares[:, None] + ((b * b).sum(axis=1) - 2 * (a @ b.T))
 
 
 class EntryTree:
@@ -44,34 +52,44 @@ class EntryTree:
             chosen.append(int(nearest.argmax()))
             nearest = np.minimum(nearest, squared_distances(entries, entries[chosen[-1:]])[:, 0])
         chosen = np.sort(chosen)
-        self.splits, self.numbers = entries[chosen], numbers[chosen]
+        self.entries, self.splits, self.numbers = entries, entries[chosen], numbers[chosen]
         rest = np.setdiff1d(np.arange(len(entries)), chosen)
         between = squared_distances(entries[rest], self.splits)
         below = between.argmin(axis=1)
-        self.children = [(np.sqrt(between[below == j].min(axis=0)), np.sqrt(between[below == j].max(axis=0)), j,
-                          EntryTree(entries[rest[below == j]], numbers[rest[below == j]])) for j in np.unique(below)]
+        self.own = np.unique(below)
+        ranges = [np.sqrt(between[below == j]) for j in self.own]
+        self.low, self.high = (np.array([f(r, axis=0) for r in ranges]) for f in (np.min, np.max))
+        self.children = [EntryTree(entries[rest[below == j]], numbers[rest[below == j]]) for j in self.own]
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each query's nearest entry and its squared distance."""
-        number, least = np.full(len(queries), np.iinfo(np.int64).max), np.full(len(queries), np.iinfo(np.int64).max)
+        kind = _exact(queries, self.entries)
+        queries = queries.astype(kind)
+        number, least = np.full(len(queries), np.iinfo(np.int64).max), np.full(len(queries), np.iinfo(np.int64).max, kind)
         if len(queries):
-            self._visit(queries, np.arange(len(queries)), number, least)
-        return number, least
+            self._visit(queries, (queries * queries).sum(axis=1), np.arange(len(queries)), number, least)
+        return number, least.astype(np.int64)
 
-    def _visit(self, queries: np.ndarray, rows: np.ndarray, number: np.ndarray, least: np.ndarray) -> None:
-        between = squared_distances(queries[rows], self.splits)
+    def _visit(self, queries: np.ndarray, squares: np.ndarray, rows: np.ndarray, number: np.ndarray, least: np.ndarray) -> None:
+        """Improve ``number`` and ``least`` of the queries ``rows`` with this tree's entries."""
+        between = _between(queries[rows], squares[rows], self.splits.astype(queries.dtype))
         closest = between.argmin(axis=1)
-        found, n = between[np.arange(len(rows)), closest], self.numbers[closest]
-        better = (found < least[rows]) | ((found == least[rows]) & (n < number[rows]))
+        found, n, before = between[np.arange(len(rows)), closest], self.numbers[closest], least[rows]
+        better = (found < before) | ((found == before) & (n < number[rows]))
         least[rows[better]], number[rows[better]] = found[better], n[better]
+        if not self.children:
+            return
+        for j, child in zip(self.own, self.children):  # the subtree of the closest split point makes others easier to leave out
+            some = rows[closest == j]
+            if len(some):
+                child._visit(queries, squares, some, number, least)
         between = np.sqrt(between)
-        for own in (True, False):  # the subtree of the closest split point first: it makes the others easier to leave out
-            for low, high, j, child in self.children:
-                some = np.flatnonzero((closest == j) == own)
-                gap = np.maximum(between[some] - high, low - between[some]).max(axis=1)
-                some = some[gap <= np.sqrt(least[rows[some]]) + ROUNDING * (1 + between[some].max(axis=1))]
-                if len(some):
-                    child._visit(queries, rows[some], number, least)
+        reach = np.sqrt(least[rows]) + ROUNDING * (1 + between.max(axis=1))
+        for j, low, high, child in zip(self.own, self.low, self.high, self.children):
+            near = (between - high <= reach[:, None]) & (low - between <= reach[:, None])
+            some = rows[near.all(axis=1) & (closest != j)]
+            if len(some):
+                child._visit(queries, squares, some, number, least)
 
 
 def _parts(vectors: pa.Array, parts: int) -> np.ndarray:
