@@ -8,6 +8,7 @@ the quarantined side.
 from __future__ import annotations
 
 import datetime as _dt
+import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -80,6 +81,20 @@ def clean_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_typed_temporal(df.where(all_pass(rules)))
 
 
+def repaired_value(value: Column, allowed: Sequence[str]) -> Column:
+    """The allowed value that ``value`` equals but for spaces around it and the case of the letters A to Z; any other
+    value is returned as it is."""
+    plain = F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
+    return F.coalesce(*[F.when(plain == a.lower(), F.lit(a)) for a in allowed], value)
+
+
+def with_repaired_domains(df: DataFrame, currencies: Sequence[str] = config.CURRENCIES,
+                          types: Sequence[str] = config.TRANSACTION_TYPES) -> DataFrame:
+    """Currency and transaction type written as they should be where only case or padding is wrong."""
+    return df.withColumns({"currency": repaired_value(F.col("currency"), currencies),
+                           "transaction_type": repaired_value(F.col("transaction_type"), types)})
+
+
 def rule_failure_counts(tagged: DataFrame, group: Sequence[str], rule_names: Sequence[str]) -> DataFrame:
     """Per group: rows, clean, quarantined and one failure count per rule (map-side combined)."""
     aggs = [F.count(F.lit(1)).alias("rows"),

@@ -4,15 +4,16 @@ that read it."""
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.operators import reports, scd2
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_dir
+from ledgerloom.session import new_dir, observed, write_text_atomically
 from ledgerloom.sources.tables import publish, read_published
 
 LOAD_DATE = _dt.date(2025, 11, 3)
@@ -94,13 +95,23 @@ def scd2_apply(spark: SparkSession, tables_dir: str, batch_date: _dt.date = FIRS
 
 def build_and_publish(spark: SparkSession, tables_dir: str, table_root: str,
                       load_date: _dt.date = LOAD_DATE) -> DataFrame:
-    """Build the dimension and publish it under ``table_root``; returns it read back."""
-    return publish(dimension_rows(spark, tables_dir, load_date), table_root, "dim_customer")
-
-
-def dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Initial load plus every batch in date order, written to a fresh location and published."""
-    return build_and_publish(spark, tables_dir, new_dir(spark, "dim_customer"))
+    """Build the dimension and publish it under ``table_root``; returns it read back.
+
+    Its total, current and historical rows, counted while it is written, are in ``_stats.json`` beside it.
+    """
+    counted = Observation("dimension")
+    rows = dimension_rows(spark, tables_dir, load_date).observe(
+        counted, F.count(F.lit(1)).alias("total_rows"), F.count_if("is_current").alias("current_rows"),
+        F.count_if(~F.col("is_current")).alias("historical_rows"))
+    published = publish(rows, table_root, "dim_customer")
+    write_text_atomically(spark, f"{table_root.rstrip('/')}/_stats.json", json.dumps(observed(counted, lambda: scd2.census(published).first().asDict())))
+    return published
+
+
+def dimension_build(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Initial load plus every batch in date order, written to a new location and published under ``table_root``
+    (a fresh folder by default)."""
+    return build_and_publish(spark, tables_dir, table_root or new_dir(spark, "dim_customer"))
 
 
 def sink_dimension_replace(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

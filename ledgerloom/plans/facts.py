@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerloom import config, schemas
 from ledgerloom.operators import dedup, enrich, quality, reports
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_dir, run_concurrently, write_text_atomically
+from ledgerloom.session import new_dir, observed, run_concurrently, write_text_atomically
 
 AS_OF = _dt.date(2025, 12, 3)
 
@@ -44,9 +45,9 @@ def to_facts(clean_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def enriched_versions(clean_rows: DataFrame, snapshot: DataFrame | None = None,
-                      attributes: DataFrame | None = None) -> DataFrame:
+                      attributes: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows enriched and converted like facts, not yet deduplicated, keeping the raw
-    timestamp text as ``event_timestamp_raw`` (the last tie-breaker of the keep-latest order).
+    timestamp text as ``event_timestamp_raw`` (the last tie-breaker of the keep-latest order) and the columns ``keep``.
     Customer attributes come from ``attributes`` or are derived from ``snapshot``."""
     if attributes is None:
         attributes = enrich.customer_attributes(snapshot)
@@ -54,7 +55,7 @@ def enriched_versions(clean_rows: DataFrame, snapshot: DataFrame | None = None,
     typed = (enriched.withColumnRenamed("event_timestamp", "event_timestamp_raw").drop("event_date")
                      .withColumnRenamed("event_dt", "event_date")
                      .withColumnRenamed("event_ts", "event_timestamp"))
-    return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS, "event_timestamp_raw")
+    return enrich.with_usd(typed).select(*schemas.FACT_COLUMNS, "event_timestamp_raw", *keep)
 
 
 def fact_version_order():
@@ -77,11 +78,11 @@ def write_facts(facts: DataFrame, path: str) -> DataFrame:
     """
     (facts.hint("rebalance", "event_date")
           .write.mode("overwrite").partitionBy("event_date").parquet(path))
-    return facts.sparkSession.read.schema(facts.schema).parquet(path).select(*schemas.FACT_COLUMNS)
+    return facts.sparkSession.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(schemas.FACT_SCHEMA).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- validation jobs
@@ -157,8 +158,9 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Split the feed into clean and quarantined rows and store the quarantine.
+def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Split the feed into clean and quarantined rows and store both under ``out`` (a fresh folder by default),
+    replacing the rows and the quarantine that an earlier run left there.
 
     The feed is scanned once: the tagged rows are written to a bronze table partitioned by
     verdict (counted on the way with ``observe``); the quarantine JSON is then written from the
@@ -167,7 +169,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF)
     obs = Observation("bronze")
     tagged = bronze(inputs.feed(spark, tables_dir), as_of).observe(
         obs, F.count(F.lit(1)).alias("rows"), F.count_if("is_clean").alias("clean_rows"))
-    out = new_dir(spark, "bronze")
+    out = out or new_dir(spark, "bronze")
     stored = write_bronze(tagged, f"{out}/rows")
     counts = obs.get
     counts["quarantined_rows"] = counts["rows"] - counts["clean_rows"]
@@ -182,9 +184,7 @@ def write_bronze(tagged: DataFrame, path: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The stored bronze rows; the verdict folder name is typed back to a boolean."""
-    stored = spark.read.parquet(path)
-    return stored.withColumn("is_clean", F.col("is_clean").cast("boolean")).select(*schemas.BRONZE_COLUMNS)
+    return spark.read.schema(schemas.BRONZE_SCHEMA).parquet(path).select(*schemas.BRONZE_COLUMNS)
 
 
 def sink_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -214,7 +214,7 @@ def store_bronze_and_facts(spark: SparkSession, feed: DataFrame, snapshot: DataF
     built = to_facts(clean_rows, snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
     run_concurrently(lambda: write_quarantine(stored.where(~F.col("is_clean")), f"{out}/quarantine"),
                      lambda: write_facts(built, f"{out}/facts"), *alongside)
-    b, f = tagged_obs.get, facts_obs.get
+    b, f = tagged_obs.get, observed(facts_obs, lambda: {"fact_rows": read_facts(spark, f"{out}/facts").count()})
     return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
             "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],
             "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
@@ -226,12 +226,14 @@ def store_facts_with_counts(spark: SparkSession, feed: DataFrame, snapshot: Data
     observed while writing (no bronze copy is kept)."""
     rules = quality.default_rules(as_of)
     feed_obs, facts_obs = Observation("feed"), Observation("facts")
-    observed = feed.observe(feed_obs, F.count(F.lit(1)).alias("raw_rows"),
+    watched = feed.observe(feed_obs, F.count(F.lit(1)).alias("raw_rows"),
                             F.count_if(quality.all_pass(rules)).alias("clean_rows"))
-    built = to_facts(quality.clean_rows(observed, rules).select(*schemas.RAW_COLUMNS, "event_dt", "event_ts"),
+    built = to_facts(quality.clean_rows(watched, rules).select(*schemas.RAW_COLUMNS, "event_dt", "event_ts"),
                      snapshot).observe(facts_obs, F.count(F.lit(1)).alias("fact_rows"))
     write_facts(built, path)
-    b, f = feed_obs.get, facts_obs.get
+    b = observed(feed_obs, lambda: feed.agg(F.count(F.lit(1)).alias("raw_rows"),
+                                            F.count_if(quality.all_pass(rules)).alias("clean_rows")).first().asDict())
+    f = observed(facts_obs, lambda: {"fact_rows": read_facts(spark, path).count()})
     return {"raw_rows": b["raw_rows"], "clean_rows": b["clean_rows"],
             "quarantined_rows": b["raw_rows"] - b["clean_rows"], "fact_rows": f["fact_rows"],
             "duplicates_removed": b["clean_rows"] - f["fact_rows"]}
@@ -262,11 +264,11 @@ def fx_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("transaction_id", "day", "currency", "amount", "amount_usd")
 
 
-def fact_build(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Build and store the fact table (partitioned by event date) in one pass over the feed,
-    record the rows written and duplicates removed in ``_stats.json`` beside it, and return
-    the table read back."""
-    out = new_dir(spark, "facts")
+def fact_build(spark: SparkSession, tables_dir: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """Build the fact table (partitioned by event date) in one pass over the feed and store it under ``out`` (a fresh
+    folder by default), replacing the table that an earlier run left there. The rows written and duplicates
+    removed are recorded in ``_stats.json`` beside it. Returns the table read back."""
+    out = out or new_dir(spark, "facts")
     counts = store_facts_with_counts(spark, inputs.feed(spark, tables_dir), inputs.snapshot(spark, tables_dir),
                                      f"{out}/table", as_of)
     write_text_atomically(spark, f"{out}/_stats.json", json.dumps(counts))

@@ -12,8 +12,8 @@ from ledgerloom.plans import inputs
 from ledgerloom.plans.dimension import LOAD_DATE
 from ledgerloom.plans.reconcile import reconcile_stored
 from ledgerloom.operators import scd2
-from ledgerloom.session import new_dir, path_exists
-from ledgerloom.sources.tables import publish
+from ledgerloom.session import new_dir, observed, path_exists
+from ledgerloom.sources.tables import publish, read_published
 
 INPUT_TABLES = ("txn_feed", "cust_snapshot", "cust_changes", "day_manifest")
 
@@ -37,7 +37,7 @@ def end_to_end_run(spark: SparkSession, tables_dir: str, out: str | None = None,
         dim_obs, F.count(F.lit(1)).alias("total_rows"), F.count_if("is_current").alias("current_rows"))
     counts = fact_jobs.store_bronze_and_facts(spark, inputs.feed(spark, tables_dir), snapshot, out, as_of,
                                               alongside=[lambda: publish(versions, f"{out}/dim_customer")])
-    census = dim_obs.get
+    census = observed(dim_obs, lambda: scd2.census(read_published(spark, f"{out}/dim_customer")).first().asDict())
     report = reconcile_stored(spark, f"{out}/facts", inputs.manifest(spark, tables_dir), f"{out}/report",
                               counts["quarantined_rows"], counts["duplicates_removed"])
     return report.select(

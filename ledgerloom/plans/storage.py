@@ -7,7 +7,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -15,7 +15,7 @@ from ledgerloom.operators import dedup
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
 from ledgerloom.schemas import TOTAL
-from ledgerloom.session import new_dir, work_root
+from ledgerloom.session import new_dir, observed, work_root
 from ledgerloom.sources import upserts
 from ledgerloom.sources.json_lines import read_json_by_day, write_json_by_day
 
@@ -65,7 +65,7 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
                      as_of: _dt.date = fact_jobs.AS_OF) -> DataFrame:
     """Recompute the facts of ``dates`` and replace exactly those partitions at ``facts_path``.
 
-    Deduplication still runs over the whole clean feed, so a transaction whose kept version lies
+    A chosen date without facts is left with none. Deduplication still runs over the whole clean feed, so a transaction whose kept version lies
     on another date is not reloaded. Dynamic partition overwrite stages the new files and swaps
     only the written partitions; other partitions' files are untouched, and rerunning after an
     interrupted write gives the same table.
@@ -77,8 +77,13 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
     touched = clean.where(F.col("event_dt").isin(*chosen)).select("transaction_id").distinct()
     candidates = clean.join(touched, "transaction_id", "left_semi")
     rows = fact_jobs.to_facts(candidates, inputs.snapshot(spark, tables_dir)).where(F.col("event_date").isin(*chosen))
+    written = Observation("reload")
+    rows = rows.observe(written, *[F.count_if(F.col("event_date") == F.lit(d)).alias(d.isoformat()) for d in dates])
     (rows.hint("rebalance", "event_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(facts_path))
+    for d in [d for d, n in observed(written, lambda: {d.isoformat(): 0 for d in dates}).items() if not n]:  # dynamic overwrite leaves a partition without new rows as it was
+        (fact_jobs.read_facts(spark, facts_path).drop("event_date").limit(0)
+            .write.mode("overwrite").parquet(f"{facts_path.rstrip('/')}/event_date={d}"))
     return fact_jobs.read_facts(spark, facts_path).where(F.col("event_date").isin(*chosen))
 
 

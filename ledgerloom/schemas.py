@@ -61,5 +61,24 @@ FACT_COLUMNS = [
     "customer_name", "customer_country", "customer_tier", "amount_usd",
 ]
 
+# Stored facts are read with their types, so a table without rows reads like any other.
+FACT_SCHEMA = T.StructType([
+    *[f for f in FEED_FIELDS if f.name not in ("event_date", "event_timestamp", "channel")],
+    T.StructField("event_date", T.DateType()),
+    T.StructField("event_timestamp", T.TimestampType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("customer_country", T.StringType()),
+    T.StructField("customer_tier", T.StringType()),
+    T.StructField("amount_usd", USD_AMOUNT),
+])
+
 # Bronze rows: raw columns, typed date and timestamp, and the validation verdict.
-BRONZE_COLUMNS = RAW_COLUMNS + ["event_dt", "event_ts", "is_clean", "failed_rules"]
+BRONZE_SCHEMA = T.StructType(FEED_WITH_DAY_SCHEMA.fields + [
+    T.StructField("event_dt", T.DateType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("is_clean", T.BooleanType()),
+    T.StructField("failed_rules", T.ArrayType(T.StringType())),
+])
+BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]

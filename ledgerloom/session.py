@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerloom import config
 
@@ -111,6 +113,18 @@ def run_concurrently(*tasks):
     return results
 
 
+def observed(observation: Observation, otherwise: Callable[[], dict]) -> dict:
+    """The figures of an observation whose action has finished.
+
+    Where no row is left, Spark may drop the observed step from the running plan and report nothing; the figures then come
+    from ``otherwise``.
+    """
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return otherwise()
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a plan, an upper bound for scans, projections and filters."""
     try:

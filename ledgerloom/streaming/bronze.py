@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.plans.facts import AS_OF, bronze
@@ -21,14 +20,16 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of:
                       files_per_batch: int = 4) -> None:
     """Validate every arriving row and append it to ``out_dir/clean`` or ``out_dir/quarantine``.
 
-    Each micro-batch is written under its batch id with overwrite, so a batch replayed after a
+    Each micro-batch is written to both sinks under its batch id with overwrite, so a batch replayed after a
     restart replaces its own earlier attempt; the checkpoint records which batches committed.
     Runs until the files present at start are processed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = bronze(batch, as_of)
-        tagged.write.mode("overwrite").partitionBy("is_clean").parquet(f"{out_dir}/batches/batch={batch_id}")
+        tagged = bronze(batch, as_of).persist()  # one micro-batch, written twice
+        for sink, rows in (("clean", tagged.where("is_clean")), ("quarantine", tagged.where("NOT is_clean"))):
+            rows.write.mode("overwrite").parquet(f"{out_dir}/{sink}/batch={batch_id}")
+        tagged.unpersist()
 
     query = (feed_stream(spark, source_dir, files_per_batch).writeStream
              .foreachBatch(write_batch)
@@ -39,6 +40,5 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of:
 
 def read_bronze_sinks(spark: SparkSession, out_dir: str) -> DataFrame:
     """Both sinks as one table: every row with its verdict."""
-    stored = spark.read.option("basePath", f"{out_dir}/batches").parquet(f"{out_dir}/batches")
-    return (stored.withColumn("is_clean", F.col("is_clean").cast("boolean"))
-                  .select(*schemas.BRONZE_COLUMNS))
+    clean, quarantine = (spark.read.schema(schemas.BRONZE_SCHEMA).parquet(f"{out_dir}/{sink}") for sink in ("clean", "quarantine"))
+    return clean.unionByName(quarantine).select(*schemas.BRONZE_COLUMNS)

@@ -44,19 +44,23 @@ def run_dimension_stream(spark: SparkSession, source_dir: str, initial: DataFram
     (records arrive in ``change_seq`` order, which ascends with the date). When the available
     records are processed and ``final`` is true (the source is complete), the remaining dates are
     applied too; with ``final`` false the newest date waits for the next run. Returns the
-    published dimension. A record for a date that was already applied fails the run.
+    published dimension. For a date that was already applied, records sent before are ignored and others are
+    set aside under ``dim_root/_late``, to be looked at: applying them would change closed history.
     """
     if read_text_file(spark, f"{dim_root}/_CURRENT") is None:
         publish(initial, dim_root)
     staged_dir = f"{dim_root}/_staged"
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        target = f"{staged_dir}/batch_id={batch_id}"
-        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):  # a repeated batch may hold applied dates
-            applied = [_dt.date.fromisoformat(d) for d in _applied(batch.sparkSession, dim_root)]
-            late = batch.where(F.col("batch_date").isin(applied)).select("batch_date").first() if applied else None
-            if late:
-                raise ValueError(f"a change of {late[0]} arrived after that date was applied")
+        session, target = batch.sparkSession, f"{staged_dir}/batch_id={batch_id}"
+        applied = [_dt.date.fromisoformat(d) for d in _applied(session, dim_root)]
+        # A batch that is run again after a restart was staged whole, perhaps before its dates were applied.
+        if applied and not path_exists(session, f"{target}/_SUCCESS"):
+            is_late = F.col("batch_date").isin(applied)
+            staged = session.read.schema(schemas.CHANGE_SCHEMA).parquet(f"{staged_dir}/batch_id=*")
+            late = batch.where(is_late).select(*schemas.CHANGE_SCHEMA.names).subtract(staged.select(*schemas.CHANGE_SCHEMA.names))
+            late.write.mode("overwrite").parquet(f"{dim_root}/_late/batch_id={batch_id}")
+            batch = batch.where(~is_late)
         batch.write.mode("overwrite").parquet(target)
         latest = batch.agg(F.max("batch_date")).first()[0]
         if latest is not None:

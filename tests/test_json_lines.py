@@ -1,5 +1,6 @@
 """JSON Lines parsing and line numbering, checked against Python's json module."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -9,7 +10,7 @@ import pytest
 
 from ledgerloom.plans import json_ingest
 from ledgerloom.schemas import FEED_COLUMNS
-from ledgerloom.sources.json_lines import parse_lines, read_numbered_lines
+from ledgerloom.sources.json_lines import field_census, parse_lines, read_numbered_lines
 from tests.conftest import duck
 
 # Made-up lines for the test: valid, missing keys, unknown keys, text amounts, overflow,
@@ -112,3 +113,25 @@ def test_file_quality_adds_up(spark, sf001):
     tagged = json_ingest.validate_lines(spark.read.parquet(f"{sf001}/txn_lines.parquet"))
     assert totals["sum(lines)"] == tagged.count()
     assert totals["sum(quarantined)"] == tagged.where("NOT is_clean").count()
+
+
+@pytest.mark.parametrize("which", ["made", "sf001", "odd"])
+def test_field_census_matches_json_module(spark, request, which):
+    """Made-up lines have escaped names, nested values, huge numbers and text behind the object."""
+    made = [*LINES, '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}]', '{"\\u0061": [1, {"z": 2}], "A": {}, " a": false}', "  {\"n\": %s} " % ("9" * 60),
+            '{"n": 1e400, "": "1", "a.b": null, "$": 2.50}', '{"a": NaN}', "{'a': 1}", '{"a": 01}', "{}", '"a"', "null"]
+    df = (spark.createDataFrame([(dt.date(2026, 1, 1 + i % 9), l) for i, l in enumerate(made)], "day date, line string") if which == "made"
+          else spark.read.parquet(f"{request.getfixturevalue(which)}/txn_lines.parquet"))
+    kinds = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array", Decimal: "number"}
+    want = {}
+    for day, line in df.select("day", "line").collect():
+        try:
+            value = json.loads(line, parse_float=Decimal, parse_int=Decimal, parse_constant=lambda name: json.loads("?"))
+        except ValueError:
+            continue
+        for name, x in value.items() if isinstance(value, dict) else ():
+            n, first, last = want.get((name, kinds[type(x)]), (0, day, day))
+            want[name, kinds[type(x)]] = (n + 1, min(first, day), max(last, day))
+    got = field_census(df, FEED_COLUMNS).collect()
+    assert {(r.field, r.value_type): (r.lines, r.first_day, r.last_day) for r in got} == want
+    assert all(r.declared == (r.field in FEED_COLUMNS) for r in got)

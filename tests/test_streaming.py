@@ -71,3 +71,17 @@ def test_quarantine_reasons_stream_resumes(spark, sf0001):
         stream_quality.run_quarantine_reasons_stream(spark, src, out, files_per_batch=4)
     assert rows_of(stream_quality.read_quarantine_reasons(spark, out)) == rows_of(
         facts.quarantine_reasons_daily(spark, sf0001))
+
+
+def test_late_changes_are_ignored_or_set_aside(spark, sf0001):
+    """A record sent again after its date was applied has no effect; a new one for that date waits to be looked at."""
+    changes = inputs.changes(spark, sf0001)
+    src, root = tempfile.mkdtemp(prefix="ll-chg-"), tempfile.mkdtemp(prefix="ll-dim-")
+    initial = dimension.scd2_initial_load(spark, sf0001)
+    changes.coalesce(1).write.parquet(f"{src}/chunk=0")
+    stream_dim.run_dimension_stream(spark, src, initial, root, final=True)
+    first = changes.orderBy("change_seq").limit(1)
+    first.unionByName(first.withColumn("change_seq", F.lit(10**9))).coalesce(1).write.parquet(f"{src}/chunk=1")
+    got = stream_dim.run_dimension_stream(spark, src, initial, root, final=True)
+    assert rows_of(got) == rows_of(dimension.dimension_rows(spark, sf0001))
+    assert [r.change_seq for r in spark.read.parquet(f"{root}/_late").collect()] == [10**9]
