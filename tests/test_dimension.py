@@ -2,6 +2,7 @@
 invariants hold, and the step-by-step scenarios behave as documented."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,14 +67,12 @@ def _batch(spark, rows, d, start_seq=1):
 ORLA = ("CU000000731", "Orla Fennick", "orla@mail.example", "7 Quay Row", "Leith", "GB", "silver")
 
 
-def test_tier_change_expires_and_inserts(spark):
-    snap = _dim(spark, [ORLA])
-    dim = scd2.initial_load(snap, D(2026, 4, 1))
-    gold = ORLA[:6] + ("gold",)
-    out = scd2.apply_batch(dim, _batch(spark, [gold], D(2026, 4, 16)), D(2026, 4, 16))
-    rows = sorted(out.select("tier", "effective_from", "effective_to", "is_current").collect())
-    assert rows == [("gold", D(2026, 4, 16), D(9999, 12, 31), True),
-                    ("silver", D(2026, 4, 1), D(2026, 4, 15), False)]
+def test_a_move_closes_the_version_the_day_before(spark):
+    dim = scd2.initial_load(_dim(spark, [ORLA]), D(2024, 1, 30))
+    moved = (*ORLA[:3], "Flat 2, Mill Wynd", "Perth", *ORLA[5:])
+    out = scd2.apply_batch(dim, _batch(spark, [moved], D(2024, 3, 1)), D(2024, 3, 1))  # the day after a leap day
+    assert sorted((r.city, str(r.effective_from), str(r.effective_to), r.is_current) for r in out.collect()) == [
+        ("Leith", "2024-01-30", "2024-02-29", False), ("Perth", "2024-03-01", "9999-12-31", True)]
 
 
 def test_null_tier_member_is_matched_not_new(spark):
@@ -103,18 +102,17 @@ def test_back_dated_change_is_refused(spark):
         scd2.apply_batch(dim, _batch(spark, [gold], D(2026, 4, 1)), D(2026, 4, 1)).collect()
 
 
-def test_three_versions_and_history(spark):
-    snap = _dim(spark, [ORLA[:6] + ("bronze",)])
-    changes = _batch(spark, [ORLA[:6] + ("silver",)], D(2026, 4, 10)).unionByName(
-        _batch(spark, [ORLA[:6] + ("gold",)], D(2026, 4, 20), 5))
-    dim = scd2.replay(snap, changes, D(2026, 4, 1))
-    assert dim.count() == 3 and dim.where("is_current").first().tier == "gold"
-    hist = sorted(scd2.change_history(dim).collect())
-    assert [(r.old_tier, r.new_tier, r.changed_on) for r in hist] == [
-        ("bronze", "silver", D(2026, 4, 10)), ("silver", "gold", D(2026, 4, 20))]
-    on_change = scd2.as_of(dim, D(2026, 4, 10)).first().tier
-    day_before = scd2.as_of(dim, D(2026, 4, 9)).first().tier
-    assert (day_before, on_change) == ("bronze", "silver")
+def test_history_of_a_tier_that_is_lost_and_regained(spark):
+    """Tiers over seven batches, NULL among them; unchanged ones open no version."""
+    tiers = ["platinum", "platinum", None, None, "gold", "platinum", "platinum"]
+    days = [D(2027, 2, 3 * i + 2) for i in range(len(tiers))]
+    changes = [_batch(spark, [(*ORLA[:6], t)], d, i) for i, (t, d) in enumerate(zip(tiers, days))]
+    dim = scd2.replay(_dim(spark, [(*ORLA[:6], "gold")]), reduce(lambda a, b: a.unionByName(b), changes), D(2027, 1, 31)).cache()
+    moves = [("gold", "platinum", days[0]), ("platinum", None, days[2]), (None, "gold", days[4]), ("gold", "platinum", days[5])]
+    assert [(r.old_tier, r.new_tier, r.changed_on) for r in scd2.change_history(dim).orderBy("changed_on").collect()] == moves
+    assert dim.count() == len(moves) + 1
+    for tier, day in zip(tiers, days):
+        assert [r.tier for r in scd2.as_of(dim, day).collect()] == [tier]
 
 
 def test_keyed_table_commits_are_idempotent_and_compact(spark, sf001):

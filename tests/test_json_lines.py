@@ -135,3 +135,20 @@ def test_field_census_matches_json_module(spark, request, which):
     got = field_census(df, FEED_COLUMNS).collect()
     assert {(r.field, r.value_type): (r.lines, r.first_day, r.last_day) for r in got} == want
     assert all(r.declared == (r.field in FEED_COLUMNS) for r in got)
+
+
+def test_day_folders_and_a_field_added_later(spark):
+    """Made-up files: two days before ``channel`` was delivered and one after, one day outside the range."""
+    root = tempfile.mkdtemp(prefix="ledgerloom-days-")
+    files = {"day=2026-02-01/part-0.json": ['{"transaction_id": "a"}', "", '{"transaction_id": "a", "amount": "x"}'],
+             "day=2026-02-01/part-1.json": ['{"transaction_id": "b"'],
+             "day=2026-02-02/part-0.json": ["  "],
+             "day=2026-02-04/part-0.json": ['{"transaction_id": "c", "channel": "web"}', '{"transaction_id": "d", "channel": null}']}
+    for name, lines in files.items():
+        os.makedirs(os.path.join(root, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    stats = json_ingest.day_partition_stats(spark, root, dt.date(2026, 2, 1), dt.date(2026, 2, 3))
+    assert sorted((r.day.day, r.files, r.lines, r.parsed, r.ids) for r in stats.collect()) == [(1, 2, 3, 2, 1), (2, 1, 0, 0, 0)]
+    channels = json_ingest.channel_by_day(spark, root).collect()
+    assert {(r.day.day, r.channel): r.lines for r in channels} == {(1, None): 2, (4, "web"): 1, (4, None): 1}

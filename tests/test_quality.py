@@ -2,10 +2,11 @@
 odd cases: NULLs in checked values, zero amounts, bad dates, ties and unknown customers."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 
-from ledgerloom import schemas
+from ledgerloom import config, schemas
 from ledgerloom.operators import dedup, enrich
 from ledgerloom.plans import facts
 
@@ -88,20 +89,22 @@ def test_timestamp_parsing(spark):
     assert [g.replace(tzinfo=None) if g else None for g in got] == [ts, ts, None, None, None]
 
 
-def test_keep_latest_across_days_and_ties(spark):
-    rows = [
-        _vary(transaction_id="txn-1", event_timestamp="2026-03-12T10:00:00"),
-        _vary(transaction_id="txn-1", event_timestamp="2026-03-12T12:00:00", amount=Decimal("5.00")),
-        _vary(transaction_id="txn-2", event_timestamp="2026-03-12T09:00:00"),
-        _vary(transaction_id="txn-3", event_timestamp=None, amount=Decimal("7.00")),
-        _vary(transaction_id="txn-3", event_timestamp="2026-03-12T01:00:00", amount=Decimal("1.00")),
-        _vary(transaction_id="txn-4", day=dt.date(2026, 4, 2), amount=Decimal("2.00")),
-        _vary(transaction_id="txn-4", amount=Decimal("9.00")),
-    ]
-    kept = dedup.keep_latest(facts.clean(_feed(spark, rows), AS_OF))
-    got = {r.transaction_id: r.amount for r in kept.collect()}
-    assert got == {"txn-1": Decimal("5.00"), "txn-2": Decimal("64.20"),
-                   "txn-3": Decimal("1.00"), "txn-4": Decimal("2.00")}
+#: For each transaction its versions as (time, delivery day, amount), the one to keep first.
+VERSIONS = {
+    "corrected twice": [("2026-03-12T17:41:08", 14, "38.15"), ("2026-03-12T17:40:55", 15, "83.15"), ("2026-03-12T06:02:31", 13, "381.50")],
+    "sent again later": [("2026-03-12T11:27:44", 19, "6.40"), ("2026-03-12T11:27:44", 13, "6.90")],
+    "amounts on one day": [("2026-03-12T20:15:00", 13, "410.00"), ("2026-03-12T20:15:00", 13, "401.00")],
+    "time unreadable": [("2026-03-12T00:00:01", 13, "2.75"), ("soon", 20, "99.95"), (None, 21, "88.80")],
+    "never a time": [(None, 16, "14.30"), ("", 15, "43.10")],
+}
+
+
+def test_latest_version_is_kept(spark):
+    rows = [_vary(transaction_id=name, event_timestamp=at, day=dt.date(2026, 3, day), amount=Decimal(amount))
+            for name, versions in VERSIONS.items() for at, day, amount in reversed(versions)]
+    kept = dedup.keep_latest(facts.clean(_feed(spark, rows), AS_OF)).collect()
+    assert {r.transaction_id: str(r.amount) for r in kept} == {name: versions[0][2] for name, versions in VERSIONS.items()}
+    assert len(kept) == len(VERSIONS)
 
 
 def test_enrich_matched_unmatched_and_repeated_snapshot_id(spark):
@@ -118,14 +121,12 @@ def test_enrich_matched_unmatched_and_repeated_snapshot_id(spark):
         ("Orla", "gold"), ("Bob", "silver"), (None, None), (None, None)]
 
 
-def test_usd_conversion(spark):
-    rows = [_vary(transaction_id=str(i), amount=Decimal(a), currency=c) for i, (a, c) in enumerate([
-        ("100.00", "USD"), ("100.00", "EUR"), ("10000.00", "INR"), ("1.01", "GBP"), ("5.00", "usd"),
-        ("-1.25", "INR"), ("0.50", None)])]
-    df = enrich.with_usd(_feed(spark, rows)).orderBy("transaction_id")
-    assert [r.amount_usd for r in df.collect()] == [
-        Decimal("100.00"), Decimal("108.00"), Decimal("120.00"), Decimal("1.28"), Decimal("5.00"),
-        Decimal("-0.02"), Decimal("0.50")]
+@pytest.mark.parametrize("currency", [*config.USD_RATES, "CHF", " EUR", None])
+def test_usd_conversion_rounds_half_away_from_zero(spark, currency):
+    amounts = [Decimal(n) / 100 for n in (1, 37, 1250, 4125, 99_999, -4125, 123_456_789_012)]
+    df = enrich.with_usd(_feed(spark, [_vary(amount=a, currency=currency) for a in amounts]))
+    rate = Decimal(config.USD_RATES.get(currency, "1"))
+    assert sorted(r.amount_usd for r in df.collect()) == sorted((a * rate).quantize(Decimal("0.01"), ROUND_HALF_UP) for a in amounts)
     assert df.schema["amount_usd"].dataType == schemas.USD_AMOUNT
 
 
