@@ -15,8 +15,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the identified language; texts without letters or like no known language go."""
-    scored = language_id.with_language(docs.select(COLUMNS), language_id.fit_on_sample(docs), reject=True)
+    """Set ``lang`` to the identified language; texts without letters or like no known language go.
+
+    Languages are learned from the documents that have one. If none has, there is nothing to judge by and all stay.
+    """
+    model = language_id.fit_on_sample(docs)
+    if not model.languages:
+        return docs.select(COLUMNS)
+    scored = language_id.with_language(docs.select(COLUMNS), model, reject=True)
     return scored.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
