@@ -50,29 +50,42 @@ def ngram_presence(text: str) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
-def _familiar(grams: list[np.ndarray], by_language: list[list[int]]) -> tuple[np.ndarray, float]:
+def packed_presence(text: str) -> bytes:
+    """``ngram_presence`` as one bit per hash, which is the same size for texts of any length."""
+    bits = np.zeros(1 << HASH_BITS, dtype=bool)
+    bits[ngram_presence(text)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _familiar(bits: np.ndarray, by_language: list[list[int]]) -> tuple[np.ndarray, float]:
     """Familiar n-grams, from four fifths of the texts, and the least share of them, set by the other texts."""
     held_out = [i for own in by_language for i in own[4::5]]
-    learned = sorted({i for own in by_language for i in own}.difference(held_out))
-    familiar = np.bincount(np.concatenate([grams[i] for i in learned]), minlength=1 << HASH_BITS) > 1
-    shares = [familiar[grams[i]].mean() for i in held_out]
-    return familiar, LIKENESS * float(np.quantile(shares, 0.05)) if shares else 0.0
+    once, twice = np.zeros((2, bits.shape[1]), np.uint8)
+    for i in {i for own in by_language for i in own}.difference(held_out):
+        twice |= once & bits[i]
+        once |= bits[i]
+    shares = [np.bitwise_count(twice & bits[i]).sum() / np.bitwise_count(bits[i]).sum() for i in held_out]
+    return np.unpackbits(twice).astype(bool), LIKENESS * float(np.quantile(shares, 0.05)) if shares else 0.0
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
     """Fit on labelled texts; ``landmarks`` of them, evenly spread over the languages, span the map."""
-    grams = [ngram_presence(t) for t in texts]
+    return fit_presence([packed_presence(t) for t in texts], languages, landmarks, ridge)
+
+
+def fit_presence(packed: list[bytes], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
+    """``fit`` on the ``packed_presence`` of the texts."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32), np.zeros(0, np.float32),
                              np.zeros(1 << HASH_BITS, bool), 0.0)
+    bits = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
     by_language = [[i for i, x in enumerate(languages) if x == name] for name in names]
     chosen = [i for k in range(max(map(len, by_language))) for own in by_language for i in own[k:k + 1]][:landmarks]
-    marks = np.zeros((1 << HASH_BITS, len(chosen)), dtype=np.float32)
-    for column, i in enumerate(chosen):
-        marks[grams[i], column] = 1 / np.sqrt(len(grams[i]))
-    kernel = np.stack([marks[g].sum(axis=0) / np.sqrt(len(g)) for g in grams])
-    values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
+    marks = bits[chosen].view(np.uint64)
+    norm = np.sqrt([np.bitwise_count(b).sum(dtype=np.int64) for b in bits])
+    kernel = np.stack([np.bitwise_count(marks & b).sum(axis=1, dtype=np.int64) for b in bits.view(np.uint64)]) / norm[:, None] / norm[chosen]
+    values, vectors = np.linalg.eigh(kernel[chosen])
     held = values > 1e-6 * values[-1]
     to_map = vectors[:, held] / np.sqrt(values[held])
     x = kernel @ to_map
@@ -80,8 +93,10 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     mean_x, mean_y = x.mean(axis=0), y.mean(axis=0)
     x = x - mean_x
     beta = np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]) / x.shape[1], x.T @ (y - mean_y))
-    return LanguageModel(names, (marks @ (to_map @ beta)).astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32),
-                         *_familiar(grams, by_language))
+    weights = np.zeros((1 << HASH_BITS, len(names)))
+    for i, share in zip(chosen, to_map @ beta):
+        weights[np.flatnonzero(np.unpackbits(bits[i]))] += share / norm[i]
+    return LanguageModel(names, weights.astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32), *_familiar(bits, by_language))
 
 
 def predict(model: LanguageModel, texts: list[str | None], reject: bool = False) -> tuple[list[str], np.ndarray]:
@@ -106,6 +121,12 @@ def predict(model: LanguageModel, texts: list[str | None], reject: bool = False)
             np.where(known, np.clip(scores.max(axis=1), 0, 1), 0))
 
 
+def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        yield pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("place"), pa.array(map(packed_presence, rows.column("text").to_pylist()), pa.binary())],
+                                         names=["lang", "place", "bits"])
+
+
 def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     """Fit on at most ``sample`` rows of ``text, lang``, the same share of them from each language.
 
@@ -119,8 +140,10 @@ def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
         return fit([], [])
     draw = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) / 1_000_000
     wanted = F.element_at(F.create_map(*[F.lit(v) for pair in share.items() for v in pair]), F.col("lang"))
-    rows = usable.where(draw < wanted).orderBy(F.xxhash64("text"), "lang").limit(sample + sample // 4).collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    # Texts become n-grams where they are, so long ones don't reach the driver.
+    chosen = usable.where(draw < wanted).withColumn("place", F.xxhash64("text")).mapInArrow(_present, "lang string, place long, bits binary")
+    rows = chosen.orderBy("place", "lang").limit(sample + sample // 4).toArrow()
+    return fit_presence(rows.column("bits").to_pylist(), rows.column("lang").to_pylist())
 
 
 def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256, reject: bool = False) -> DataFrame:

@@ -21,11 +21,11 @@ GROUP = 4096
 
 
 def _bits(keys: list) -> list[int]:
-    """A bit for each key that occurs more than once, else 0."""
+    """A bit for each key that occurs more than once, else 0. Missing keys conflict with nothing."""
     counts: dict = {}
     for key in keys:
         counts[key] = counts.get(key, 0) + 1
-    shared = {key: 1 << i for i, key in enumerate(k for k, n in counts.items() if n > 1)}
+    shared = {key: 1 << i for i, key in enumerate(k for k, n in counts.items() if n > 1 and not pd.isna(k))}
     return [shared.get(key, 0) for key in keys]
 
 
@@ -65,7 +65,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     A document takes its words and one separator. A longer one than ``capacity`` is cut into full pieces and
     a rest, none of which is dropped; ``start`` is the piece's first word. Equal texts, apart from case and
-    white space, are copies. A NULL or empty text is a lone separator. Other columns are ignored.
+    white space, are copies. A NULL or empty text is a lone separator. Documents without a source are not kept apart from
+    each other. An empty table gives no pieces. Other columns are ignored.
     """
     text_words = words(F.lower("text"))
     rows = docs.select("doc_id", "source", F.xxhash64(text_words).alias("cluster"), (F.size(text_words) + 1).alias("n"))

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -242,9 +243,44 @@ def test_page_text_of_nested_and_several_sections():
     nested = f"<body>{nav}<article><h1>Title</h1><p>Lead.</p><div class=body><p>{long}</p></div></article></body>"
     several = f"<body>{nav}<article><section class=intro><p>Lead.</p></section><section class=main><p>{long}</p></section></article></body>"
     for page, first in ((nested, ["Title", "Lead."]), (several, ["Lead."])):
-        found = html_text.blocks(page)
-        assert html_text.best_path(found) == "body article"
-        assert html_text.text_below(found, None) == "\n\n".join([*first, long.strip()])
+        found = html_text.Page(page)
+        assert found.path(found.best_container()) == "body article"
+        assert found.text_below(None) == "\n\n".join([*first, long.strip()])
+
+
+@pytest.mark.parametrize("page", [
+    '<html class="has-header"><body class="no-sidebar">{}</body></html>', '<body><div class="content with-sidebar">{}</div></body>',
+    '<body><article class="share-enabled">{}</article></body>', '<body><div class="page"><div class="post">{}</div></div></body>',
+    '<body><div class="post"><h1>Title</h1><div class="text">{}</div></div></body>',
+    '<body><div class="post">{}</div><div class="comments"><p>' + "A long reply of a reader. " * 90 + "</p></div></body>"])
+@pytest.mark.parametrize("after", ["", '<div class="legal">Copyright of the test, all rights reserved</div>'])
+def test_page_text_below_layout_classes(page, after):
+    """Made-up pages with classes that speak of other parts of the page, and a last line without links."""
+    menu = '<div class="top"><a href="/a">Another page</a> <a href="/b">And one more page</a></div>'
+    long = "A long sentence of the body. " * 9
+    html = page.format(f"<p>{long}</p><p>End.</p>").replace("<body>", f"<body>{menu}").replace("</body>", f"{after}</body>")
+    title = ["Title"] if "h1" in page else []
+    wanted = "\n\n".join([*title, long.strip(), "End."])
+    if 'class="no-sidebar"' in page:  # here the text stands in the body itself, with the last line
+        wanted = "\n\n".join([wanted, *re.findall("Copyright[^<]*", after)])
+    assert html_text.Page(html).text_below(None) == wanted
+
+
+def test_pages_of_a_host_agree(spark):
+    """The third page has a longer list of offers than article; the host's other pages show where its article is."""
+    page = lambda text, offers: f"<body><div class='text-{len(text)}'><p>{text}</p></div><div class='offers'><p>{offers}</p></div></body>"
+    long, short = "A long sentence of the body. " * 9, "A short note."
+    rows = [(1, "http://a.example/1", page(long, "Buy.")), (2, "http://a.example/2", page(long, "Buy.")), (3, "http://a.example/3", page(short, long)),
+            (4, "http://b.example/3", page(short, long))]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: long.strip(), 2: long.strip(), 3: short, 4: long.strip()}
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<a '", "<b><div></b>", "<!", "</p", "<li>", "<p>x", "<div class=a><a>x", '<a x=">'])
+def test_broken_pages_are_read_in_good_time(piece):
+    start = time.perf_counter()
+    html_text.Page("<p>Text</p>" + piece * (1_000_000 // len(piece))).text_below(None)
+    assert time.perf_counter() - start < 30
 
 
 def test_pieces_are_sampled_across_long_runs():
