@@ -16,8 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDERS = 5
-SLOT_BITS = 13  # contexts of one length share so many slots, which bounds the models' size
+SLOT_BITS = 14  # contexts of one length share so many slots, which bounds the models' size
 CELLS = 1 << (SLOT_BITS + 6)
+#: A number below 64 for each byte: letters in either case, digits together, each punctuation mark, the rest of ASCII with the
+#: end of a URL, and four kinds of other bytes.
+_LETTERS, _END = 26, 59
+_SYMBOL = np.full(256, _END, dtype=np.uint32)
+_SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(_LETTERS)
+_SYMBOL[48:58] = _LETTERS
+_SYMBOL[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = np.arange(_LETTERS + 1, _END)
+_SYMBOL[128:] = 60 + np.arange(128) // 32
 FALSE_BLOCKS = 0.01
 
 
@@ -50,34 +58,41 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _cells(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For every character of every URL its cell in each order's table, and the URLs' lengths."""
     texts = [f"{u}\n".encode("utf-8", "replace") for u in urls]
-    codes = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint32)
-    codes = np.where((codes >= 48) & (codes <= 57), 48, codes) % 64  # digits are alike
+    codes = _SYMBOL[np.frombuffer(b"".join(texts), dtype=np.uint8)]
     sizes = np.array([len(t) for t in texts])
     place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     context, cells = np.zeros(len(codes), dtype=np.uint32), []
     for order in range(ORDERS):
         cells.append((order << (SLOT_BITS + 6)) + ((context >> np.uint32(32 - SLOT_BITS)) << np.uint32(6)).astype(np.int64) + codes)
-        before = np.where(place > order, np.concatenate([np.zeros(order + 1, np.uint32), codes])[:len(codes)], 63)
+        before = np.where(place > order, np.concatenate([np.zeros(order + 1, np.uint32), codes])[:len(codes)], _END)
         context = (context + before.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
     return np.stack(cells), sizes
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Counts by cell as per-order ``(counts, context totals, distinct successors)`` for scoring."""
-    table = counts.reshape(ORDERS, -1, 64).astype(np.float32)
-    return np.stack([table.reshape(-1), np.repeat(table.sum(axis=2), 64, axis=1).reshape(-1),
-                     np.repeat((table > 0).sum(axis=2), 64, axis=1).reshape(-1)]).astype(np.float32)
+def _model(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts by cell, and for each context their sum and how many different characters follow it."""
+    table = counts.astype(np.float32).reshape(-1, 64)
+    return table.reshape(-1), table.sum(axis=1), (table > 0).sum(axis=1).astype(np.float32)
 
 
-def _likelihood(model: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _likelihood(model: tuple[np.ndarray, np.ndarray, np.ndarray], cells: np.ndarray) -> np.ndarray:
+    counts, totals, kinds = model
     p = np.full(cells.shape[1], 1 / 64)
     for order in cells:
-        count, total, kinds = model[:, order]
-        p = (count + (kinds + 0.5) * p) / (total + kinds + 0.5)
+        followed = kinds[order >> 6] + 0.5
+        p = (counts[order] + followed * p) / (totals[order >> 6] + followed)
     return np.log(p)
 
 
-def _train(urls: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def likelihood_ratios(models: tuple, urls: list[str]) -> np.ndarray:
+    """How much likelier each URL is under the blocked model than under the accepted one: mean log ratio of its characters."""
+    cells, sizes = _cells(urls)
+    accepted, blocked = models
+    return np.add.reduceat(_likelihood(blocked, cells) - _likelihood(accepted, cells), np.cumsum(sizes) - sizes) / sizes
+
+
+def train(urls: DataFrame) -> tuple:
+    """The models of accepted and of blocked URLs, from rows ``site, blocked``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             blocked = np.array(rows.column("blocked").to_pylist(), dtype=bool)
@@ -88,14 +103,14 @@ def _train(urls: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = urls.select("site", "blocked").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(2 * ORDERS * CELLS)
     counts[rows["cell"].to_numpy(np.int64)] = rows["n"]
-    return log_probabilities(counts[:ORDERS * CELLS]), log_probabilities(counts[ORDERS * CELLS:])
+    return _model(counts[:ORDERS * CELLS]), _model(counts[ORDERS * CELLS:])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id, url, host, path, rule, verdict, score`` for every row of ``pages`` (``page_id, url``).
 
     ``rules`` maps ``host/path prefix`` to ``allow`` or ``block``. A NULL URL, or one without a host, is
-    scored as empty text. If the rules decide no URL either way, all others are allowed.
+    scored as empty text. If the rules decide no URL either way, all others are allowed. An empty table gives no rows.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     df = pages.select("page_id", "url", host.alias("host"), path.alias("path"), F.concat(host, after_host(F.col("url"))).alias("_site"))
@@ -106,14 +121,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     df = df.withColumn("_by_rule", by_rule)
     known = df.where(F.col("rule").isNotNull()).select(F.col("_site").alias("site"), (F.col("_by_rule") == "block").alias("blocked"))
     check = F.pmod(F.xxhash64("site"), F.lit(5)) == 0
-    models = pages.sparkSession.sparkContext.broadcast(_train(known.where(~check)))
+    models = pages.sparkSession.sparkContext.broadcast(train(known.where(~check)))
 
     @F.pandas_udf("double")
     def ratio(sites):
-        cells, sizes = _cells(sites.tolist())
-        accepted, blocked = models.value
-        difference = _likelihood(blocked, cells) - _likelihood(accepted, cells)
-        return sites.__class__(np.add.reduceat(difference, np.cumsum(sizes) - sizes) / sizes)
+        return sites.__class__(likelihood_ratios(models.value, sites.tolist()))
 
     limit = known.where(check & ~F.col("blocked")).agg(F.percentile_approx(ratio("site"), 1 - FALSE_BLOCKS)).first()[0]
     limit = float("inf") if limit is None else max(0.0, limit)

@@ -221,6 +221,28 @@ def test_url_rules(spark):
                    4: ("x.org", "/fr/a", "org/fr/"), 5: ("net", "", None), 6: ("badnet", "/", None)}
 
 
+def test_url_models_equal_plain_counts(spark):
+    """Made-up URLs that differ in punctuation only; letters are alike in both cases, and so are digits."""
+    learned = [("a-b.c/1/x", False), ("a-b.c/2/y", False), ("a.b-c/x_1", True), ("A.B-C/x_22?q", True), ("a~b", True)]
+    plain = lambda url: [*re.sub("[0-9]", "0", url.lower()), "end"]
+
+    def log_likelihood(url, of):
+        total, text = 0.0, plain(url)
+        for i, x in enumerate(text):
+            p = 1 / 64
+            for order in range(url_filter.ORDERS):
+                context = lambda t, j: tuple(t[j - k] if j >= k else "end" for k in range(1, order + 1))
+                after = Counter(t[j] for u, blocked in learned if blocked is of for t in [plain(u)] for j in range(len(t))
+                                if context(t, j) == context(text, i))
+                p = (after[x] + (len(after) + 0.5) * p) / (after.total() + len(after) + 0.5)
+            total += math.log(p)
+        return total / len(text)
+
+    asked = ["a-b.c/7/x", "a.b-c/x_3", "anb/c", "", "a+b"]
+    found = url_filter.likelihood_ratios(url_filter.train(spark.createDataFrame(learned, "site string, blocked boolean")), asked)
+    assert found == pytest.approx([log_likelihood(u, True) - log_likelihood(u, False) for u in asked], rel=1e-4)
+
+
 def test_urls_are_judged_by_their_query(spark):
     urls = [f"http://a{i}.{end}?{query}{i}" for i in range(300) for end, query in (("net/fr/item", "bet=casino"), ("org/fr/item", "page=news"))]
     urls += ["http://b.com/fr/item?bet=casino7", "http://b.com/fr/item?page=news7"]
@@ -304,6 +326,17 @@ def test_sampled_pieces_spell_the_text(spark, docs, made):
     assert {i: vocabulary.decode(ids) for i, ids in first.items()} == {i: t or "" for i, t, *_ in made}
 
 
+def test_url_and_page_columns_of_the_same_name(spark):
+    rows = spark.createDataFrame([(1, "http://a.net/x", "<p>Text</p>", "clash", 5)], "page_id long, url string, html string, host string, text int")
+    assert [(r.host, r.verdict) for r in url_filter.judge_urls(rows, RULES).collect()] == [("a.net", "block")]
+    assert [(r.page_id, r.text) for r in html_text.extract_text(rows).collect()] == [(1, "Text")]
+    assert url_filter.judge_urls(rows.limit(0), RULES).count() == html_text.extract_text(rows.limit(0)).count() == 0
+
+
+def test_documents_without_a_source_share_sequences():
+    assert packing.best_fit([3] * 6, [None] * 4 + ["a", "a"], range(6), 9) == [0, 0, 0, 1, 1, 2]
+
+
 def test_empty_tables(nothing):
     assert jaccard_join.jaccard_components(nothing).count() == 0
     assert fingerprints.fingerprint_edits(nothing).count() == 0
