@@ -13,14 +13,15 @@ a member further than twice the allowed distance from the hub cannot link to the
 that this leaves open go into smaller entries for the next round, until none is open. So a group of
 thousands of near copies that link to their hub costs comparisons in proportion to its size.
 
-Known limit: more than 600 texts that share an entry while many of them lie just beyond the similarity limit, such as
-heavily edited copies of one text, take about one round for each text above 600. That can be too slow to be of use.
+Heavily edited copies of one text lie just beyond the limit from each other, and no hub tells them apart. What is still open
+after two rounds is cut into blocks, and each task counts the shingles that the texts of two blocks share. It returns
+groups, not pairs. That work grows with the square of such a cloud, but only of the cloud's part that no hub has settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,12 @@ FREQUENT = ((64, 2), (4096, 3))
 #: ones, which costs comparisons and leaves the result as it is.
 MAX_FREQUENT = 1 << 18
 #: Shingles that are counted together before counts leave a task.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: All open pairs of an entry with at most so many members are compared at once: in the first round, and so on.
 SMALL = (6, 60, 600)
+#: Members of a larger entry that a block holds in the last round, and shingles that are counted together there.
+MEMBERS = 400
+COLUMNS = 1 << 13
 #: Each set's shingles, hashed to so many bits, show that most candidate pairs differ too much.
 SKETCH_BITS = 4096
 ALLOWED = 1 - PERCENT / 100
@@ -52,12 +56,14 @@ SLACK = 1e-9
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Slices of the batches with each text's shingles and the hash that names its set."""
     hasher = WordHasher()
-    for rows in batches:
-        texts = rows.column("text").to_pylist()
-        for part in slices(texts):
-            sets = shingle_sets(hasher, texts[part], WIDTH)
-            names = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-            yield rows.slice(part.start, part.stop - part.start), sets, mix(names).view(np.int64)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 512):
+            rows = batch.slice(start, 512)
+            texts = rows.column("text").to_pylist()
+            for part in slices(texts):
+                sets = shingle_sets(hasher, texts[part], WIDTH)
+                names = np.array([mix(s + np.uint64(len(s))).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
+                yield rows.slice(part.start, part.stop - part.start), sets, mix(names).view(np.int64)
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
@@ -175,17 +181,17 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
                        .select("set_id", "x.*"), "jaccard-sets")
     members = stored_ids(_open(_entries(docs, rows).withColumn("component", F.col("set_id"))), "jaccard-entries")
     compared = component_of = None
-    for limit in chain(SMALL, repeat(SMALL[-1])):
+    for limit in SMALL:
         if members.isEmpty():
             break
         first = compared is None
         by_entry = Window.partitionBy("entry")
         members = (members.withColumn("_size", F.count(F.lit(1)).over(by_entry))
                           .withColumn("_peers", F.count(F.lit(1)).over(Window.partitionBy("entry", "component"))))
-        small = F.col("_size") <= limit
+        small, last = F.col("_size") <= limit, limit == SMALL[-1]
         # The hub comes from the smallest component: it is the one whose links are open.
         hub = F.first(F.struct("set_id", "n")).over(by_entry.orderBy("_peers", "set_id"))
-        stars = members.where(~small).withColumn("_hub", hub).where(F.col("_hub.set_id") != F.col("set_id"))
+        stars = members.where(F.lit(not last) & ~small).withColumn("_hub", hub).where(F.col("_hub.set_id") != F.col("set_id"))
         pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
         stars = stored_ids(stars.select("entry", "set_id", "n", F.col("_hub.set_id").alias("hub"),
                                     *pair(F.col("_hub.set_id"), F.col("set_id"))), "jaccard-stars")
@@ -195,11 +201,15 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
             (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component")) & close)
         pairs = stars.select("a", "b").union(within.select("x.set_id", "y.set_id")).distinct()
         pairs = pairs if first else pairs.join(compared, ["a", "b"], "left_anti")
-        found = stored_ids(_compared(docs, texts, stored_ids(pairs, "jaccard-pairs")), "jaccard-compared")
+        found = _compared(docs, texts, stored_ids(pairs, "jaccard-pairs"))
+        if last:
+            found = found.union(_grouped(docs, texts, stored_ids(members.where(~small).select("entry", "set_id", "_size"), "jaccard-clouds")))
+        found = stored_ids(found, "jaccard-compared")
         compared = found if first else compared.union(found)
         component_of = stored_ids(connected_components(compared.where("linked").select("a", "b"))
                               .withColumnRenamed("key", "set_id"), "jaccard-components")
-        members = stored_ids(_open(_split(stars, compared, component_of)), "jaccard-entries")
+        if not last:
+            members = stored_ids(_open(_split(stars, compared, component_of)), "jaccard-entries")
     return _labelled(rows.where("not counted").select("doc_id", "n_shingles", "set_id"), component_of)
 
 
@@ -265,13 +275,64 @@ def _compared(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     bounds = stored_ids(_both(pairs, texts, [("sketch", "sketch"), ("n_shingles", "n")], _bound), "jaccard-bounds")
     apart = F.col("distance") > 2 * ALLOWED + SLACK
     pairs = bounds.where(~apart).select("a", "b")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    chosen = stored_ids(texts.join(wanted, "set_id", "left_semi").select("doc_id"), "jaccard-chosen")
-    sets = stored(docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
-                      .mapInArrow(_shingles, "set_id long, shingles binary"), "jaccard-shingles")
+    sets = _whole_sets(docs, texts, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
     return bounds.where(apart).union(_both(pairs, sets, [("shingles", "shingles")], _compare))
 
 
+def _whole_sets(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, shingles`` of the sets named in ``wanted``."""
+    chosen = stored_ids(texts.join(wanted.distinct(), "set_id", "left_semi").select("doc_id"), "jaccard-chosen")
+    return stored(docs.join(broadcast_if_small(chosen), "doc_id", "left_semi")
+                      .mapInArrow(_shingles, "set_id long, shingles binary"), "jaccard-shingles")
+
+
+def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each of some sets the first one that it reaches by links among them."""
+    sizes = np.array([len(s) for s in sets])
+    kinds, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), np.zeros((len(sets), len(sets)), np.float32)
+    several = held[column] > 1  # a shingle of a single set is shared with none
+    row, column = row[several], (np.cumsum(held > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int((held > 1).sum()), COLUMNS):
+        some = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[some], column[some] - start] = 1
+        shared += holds @ holds.T
+    linked = 100 * shared.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64))
+    np.fill_diagonal(linked, True)
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before = group
+        group = np.where(linked, group, len(sets)).min(axis=1)
+        group = np.minimum(group, group[group])
+    return group
+
+
+def _grouped(docs: DataFrame, texts: DataFrame, clouds: DataFrame) -> DataFrame:
+    """Rows like those of ``_compared`` that join all linked members of the entries in ``clouds`` (``entry, set_id, _size``).
+
+    Each member goes to one block of its entry, and each pair of blocks to one task.
+    """
+    if clouds.isEmpty():
+        return docs.sparkSession.createDataFrame([], "a long, b long, distance double, linked boolean")
+    blocks = F.ceil(F.col("_size") / MEMBERS).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    placed = (clouds.withColumn("_block", F.pmod(F.xxhash64("set_id"), blocks).cast("int")).withColumn("_other", other)
+                    .select("entry", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "set_id"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        names = rows.column("set_id").to_numpy()
+        group = linked_groups([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
+        joined = np.flatnonzero(group != np.arange(len(group)))
+        a, b = names[joined], names[group[joined]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": np.zeros(len(a)), "linked": np.ones(len(a), bool)})
+
+    return (placed.join(_whole_sets(docs, texts, clouds.select("set_id")), "set_id").groupBy("entry", "i", "j")
+                  .applyInArrow(compare, "a long, b long, distance double, linked boolean"))
+
+
 def _labelled(rows: DataFrame, component_of: DataFrame | None) -> DataFrame:
     if component_of is None:
         rows = rows.withColumn("component", F.col("set_id"))

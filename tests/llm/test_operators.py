@@ -60,9 +60,24 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(21)}, 50: 40, 40: 40, 45: 40}
 
 
-@pytest.mark.parametrize("frequent", [jaccard_join.FREQUENT, ((4, 2), (15, 3))])
-def test_jaccard_components_equal_all_pairs(docs, made, frequent, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+def _edited_copies():
+    """A made-up text of 120 words in 90 copies with two to seven words changed, so that many pairs lie near the limit."""
+    draw = random.Random(12)
+    base = [f"w{i}" for i in range(120)]
+    for i in range(90):
+        copy = list(base)
+        for at in draw.sample(range(120), draw.randint(2, 7)):
+            copy[at] = draw.choice(["x", "y", f"own{i}"])
+        yield 1000 + i, " ".join(copy)
+
+
+@pytest.mark.parametrize("frequent,small,members", [
+    (jaccard_join.FREQUENT, jaccard_join.SMALL, 400), (((4, 2), (15, 3)), jaccard_join.SMALL, 400), (jaccard_join.FREQUENT, (2, 3, 4), 7)])
+def test_jaccard_components_equal_all_pairs(spark, docs, made, frequent, small, members, monkeypatch):
+    for name, value in (("FREQUENT", frequent), ("SMALL", small), ("MEMBERS", members), ("COLUMNS", 64)):
+        monkeypatch.setattr(jaccard_join, name, value)
+    copies = [(i, text, None, None, None, None) for i, text in _edited_copies()]
+    made, docs = made + copies, docs.union(spark.createDataFrame(copies, SCHEMA))
     sets = {}
     for i, text, *_ in made:
         w = _words(text)
