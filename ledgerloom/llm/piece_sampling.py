@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,9 @@ from ledgerloom.llm.word_hashes import mix, slices
 SPACE = "▁"
 _PART = re.compile(rf" ?[^\s{SPACE}]+|[\s{SPACE}]")
 _CHARACTER = 1 << 21  # codes from here on stand for a character that is written as bytes
-_MOST_EDGES = 1 << 23
+_MOST_EDGES = 1 << 24
+_TOGETHER = 1 << 17  # characters of parts that are filtered together
+_BASE = 0x9E3779B97F4A7C15
 
 
 class Vocabulary:
@@ -44,6 +47,11 @@ class Vocabulary:
         self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in self.byte_ids.items()}
 
+    @cached_property
+    def sampler(self) -> Sampler:
+        """One for all tasks of a worker process, so that they share the parts already filtered."""
+        return Sampler(self)
+
     def decode(self, ids: list[int]) -> str:
         """The text from which ``ids`` were sampled."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")
@@ -54,39 +62,64 @@ class Sampler:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.longest = vocabulary.longest
+        self.byte_ids = np.array([vocabulary.byte_ids.get(b, 0) for b in range(256)])
+        by_length: list[dict] = [{} for _ in range(self.longest + 1)]
+        for piece, found in vocabulary.pieces.items():
+            by_length[len(piece)][sum((ord(c) + 1) * pow(_BASE, i, 1 << 64) for i, c in enumerate(reversed(piece))) % (1 << 64)] = found
+        self.pieces = [(np.array(sorted(own), np.uint64), np.array([own[h][0] for h in sorted(own)], np.int64),
+                        np.array([own[h][1] for h in sorted(own)])) for own in by_length]
         self._clear()
 
     def _clear(self) -> None:
         self.ends: dict[str, int] = {}
-        self.reached, self.code, self.source = array("d"), array("q"), array("q")
+        self.reached, self.code, self.length = array("d"), array("i"), array("b")
         self.places = 0
 
-    def _filter(self, part: str) -> int:
-        """Add the part's lattice; the number of its last place."""
-        pieces, first = self.vocabulary.pieces, self.places
-        text = SPACE + part[1:] if part[0] == " " else part
-        weights = [1.0]
-        for end in range(1, len(text) + 1):
-            ways = []
-            for start in range(max(0, end - self.vocabulary.longest), end):
-                piece = pieces.get(text[start:end]) if part != SPACE else None
-                if piece:
-                    ways.append((weights[start] * piece[1], piece[0], start))
-            if not ways or ways[-1][2] != end - 1:  # the character alone is no piece
-                ways.append((weights[end - 1] * 1e-9, _CHARACTER + ord(part[end - 1]), end - 1))
-            total, so_far = sum(w for w, _, _ in ways), 0.0
-            for weight, code, start in ways:
-                so_far += weight
-                self.reached.append(self.places + so_far / total)
-                self.code.append(code)
-                self.source.append(first + start - 1 if start else -1)
-            self.reached[-1] = self.places + 1.0
-            weights.append(total)
-            self.places += 1
-            if total < 1e-200:
-                for i in range(max(0, len(weights) - self.vocabulary.longest), len(weights)):  # no piece starts earlier
-                    weights[i] *= 1e200
-        return self.places - 1
+    def _matches(self, codes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and ids of the pieces that end at each character, a column for each length, the longest first."""
+        weights, ids = np.zeros((len(codes), self.longest)), np.zeros((len(codes), self.longest), np.int64)
+        hashes, factor = np.zeros(len(codes), np.uint64), 1
+        for length in range(1, self.longest + 1):
+            hashes[length - 1:] += (codes[:len(codes) - length + 1] + np.uint64(1)) * np.uint64(factor)
+            factor = factor * _BASE % (1 << 64)
+            known, numbers, worth = self.pieces[length]
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found = np.flatnonzero((known[at] == hashes) & (place >= length - 1))
+                weights[found, -length], ids[found, -length] = worth[at[found]], numbers[at[found]]
+        return weights, ids
+
+    def _filter(self, parts: list[str]) -> None:
+        """Add the lattices of ``parts``, which come longest first, and note the last place of each in ``ends``."""
+        sizes = np.array([len(p) for p in parts])
+        starts = np.cumsum(sizes) - sizes
+        written = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        codes, place = written.copy(), np.arange(len(written)) - np.repeat(starts, sizes)
+        first = written[starts]
+        codes[starts] = np.where(first == ord(" "), ord(SPACE), np.where(first == ord(SPACE), 0, first))  # a written mark is no space
+        weights, ids = self._matches(codes, place)
+        alone = np.flatnonzero(weights[:, -1] == 0)  # the character alone is no piece
+        weights[alone, -1], ids[alone, -1] = 1e-9, _CHARACTER + written[alone].astype(np.int64)
+
+        # The ways to the last few places of each part, relative to the last one; all parts take a step together.
+        ways, upto = np.zeros((len(parts), self.longest)), np.zeros_like(weights)
+        ways[:, -1] = 1
+        for step in range(int(sizes[0])):
+            n = np.searchsorted(-sizes, -step)  # parts longer than that
+            rows = starts[:n] + step
+            sums = np.cumsum(weights[rows] * ways[:n], axis=1)
+            upto[rows] = sums / sums[:, -1:]
+            ways[:n, :-1] = ways[:n, 1:] / sums[:, -1:]
+            ways[:n, -1] = 1
+        upto[:, -1] = 1
+        row, column = np.nonzero(weights)
+        length = self.longest - column
+        self.reached.frombytes((self.places + row + upto[row, column]).tobytes())
+        self.code.frombytes(ids[row, column].astype(np.int32).tobytes())
+        self.length.frombytes(np.where(place[row] + 1 == length, -length, length).astype(np.int8).tobytes())  # negative: the part's first piece
+        self.ends.update(zip(parts, (self.places + starts + sizes - 1).tolist()))
+        self.places += len(written)
 
     def sample(self, texts: list[str | None], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of each text; ``seeds`` has a 64-bit number for each."""
@@ -95,11 +128,12 @@ class Sampler:
         parts = [_PART.findall(t or "") for t in texts]
         sizes = np.array([len(p) for p in parts], dtype=np.int64)
         ends = self.ends
-        for part in set(chain.from_iterable(parts)).difference(ends):
-            ends[part] = self._filter(part)
+        new = sorted(set(chain.from_iterable(parts)).difference(ends), key=len, reverse=True)
+        for some in slices(new, _TOGETHER):
+            self._filter(new[some])
         at = np.fromiter(map(ends.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
-        reached, code, source = (np.frombuffer(a, k) if len(a) else np.zeros(0, k) for a, k in (
-            (self.reached, np.float64), (self.code, np.int64), (self.source, np.int64)))
+        reached, code, step = (np.frombuffer(a, k) if len(a) else np.zeros(0, k) for a, k in (
+            (self.reached, np.float64), (self.code, np.int32), (self.length, np.int8)))
         place_in_text = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         draw = mix(np.repeat(seeds, sizes) + place_in_text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         open_parts, taken, length = np.arange(len(at)), [], np.zeros(len(at), dtype=np.int64)
@@ -108,8 +142,8 @@ class Sampler:
             edge = np.searchsorted(reached, at + (draw >> np.uint64(11)) * 2.0 ** -53, side="right")
             taken.append((open_parts, code[edge]))
             length[open_parts] += 1
-            more = source[edge] >= 0
-            at, draw, open_parts = source[edge][more], draw[more], open_parts[more]
+            more = step[edge] > 0
+            at, draw, open_parts = (at - step[edge])[more], draw[more], open_parts[more]
         last = np.cumsum(length)
         out = np.zeros(int(last[-1]) if len(last) else 0, dtype=np.int64)
         for step, (which, codes) in enumerate(taken):
@@ -118,11 +152,17 @@ class Sampler:
         return [self._spelled(ids) for ids in np.split(out, text_ends[:-1])] if len(texts) else []
 
     def _spelled(self, ids: np.ndarray) -> np.ndarray:
-        if not (ids >= _CHARACTER).any():
+        """``ids`` with characters that are no pieces written as the ids of their UTF-8 bytes."""
+        character = ids - _CHARACTER
+        if not (character >= 0).any():
             return ids
-        spelled = ([i] if i < _CHARACTER else [self.vocabulary.byte_ids[b] for b in chr(i - _CHARACTER).encode("utf-8", "surrogatepass")]
-                   for i in ids.tolist())
-        return np.array(list(chain.from_iterable(spelled)), dtype=np.int64)
+        sizes = 1 + sum((character >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+        character, size = np.repeat(character, sizes), np.repeat(sizes, sizes)
+        place = np.arange(len(size)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[size]
+        byte = np.maximum(character, 0) >> 6 * (size - 1 - place)
+        byte = np.where(place > 0, 0x80 | byte & 0x3F, lead | byte)
+        return np.where(character >= 0, self.byte_ids[np.where(character >= 0, byte, 0)], np.repeat(ids, sizes))
 
 
 def sample_pieces(docs: DataFrame, model_file: str | None = None, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
@@ -135,7 +175,7 @@ def sample_pieces(docs: DataFrame, model_file: str | None = None, sharpness: flo
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file, sharpness))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(shared.value)
+        sampler = shared.value.sampler
         for rows in batches:
             texts, seeds = rows.column("text").to_pylist(), rows.column("seed").to_numpy().view(np.uint64)
             for part in slices(texts):
