@@ -43,7 +43,7 @@ MAX_FREQUENT = 1 << 18
 #: Shingles that are counted together before counts leave a task.
 BLOCK = 1 << 21
 #: All open pairs of an entry with at most so many members are compared at once: in the first round, and so on.
-SMALL = (6, 20, 20)
+SMALL = (6, 60, 60)
 #: Members of a larger entry that a block holds in the last round, and shingles that are counted together there.
 MEMBERS = 400
 COLUMNS = 1 << 13
