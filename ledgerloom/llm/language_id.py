@@ -9,7 +9,7 @@ matrix is the landmarks' presence matrix times the Nystroem map times the regres
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,12 +51,27 @@ def ngram_presence(text: str) -> np.ndarray:
 
 
 def packed_presence(text: str) -> bytes:
-    """``ngram_presence`` as one bit per hash, which is the same size for texts of any length."""
+    """``ngram_presence`` in bounded space: the hashes of a short text, and one bit for each possible hash of a long one."""
+    grams = ngram_presence(text)
+    if 4 * len(grams) < 1 << HASH_BITS - 3:
+        return grams.astype(np.uint32).tobytes()
     bits = np.zeros(1 << HASH_BITS, dtype=bool)
-    bits[ngram_presence(text)] = True
+    bits[grams] = True
     return np.packbits(bits).tobytes()
 
 
+def _unpacked(packed: Iterable[bytes], n: int) -> np.ndarray:
+    """One row of bits for each of ``n`` texts."""
+    rows = np.zeros((n, 1 << HASH_BITS - 3), np.uint8)
+    for row, data in zip(rows, packed):
+        if len(data) == len(row):
+            row[:] = np.frombuffer(data, np.uint8)
+        else:
+            grams = np.frombuffer(data, np.uint32)
+            np.bitwise_or.at(row, grams >> 3, (128 >> (grams & 7)).astype(np.uint8))
+    return rows
+
+
 def _familiar(bits: np.ndarray, by_language: list[list[int]]) -> tuple[np.ndarray, float]:
     """Familiar n-grams, from four fifths of the texts, and the least share of them, set by the other texts."""
     held_out = [i for own in by_language for i in own[4::5]]
@@ -70,16 +85,15 @@ def _familiar(bits: np.ndarray, by_language: list[list[int]]) -> tuple[np.ndarra
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
     """Fit on labelled texts; ``landmarks`` of them, evenly spread over the languages, span the map."""
-    return fit_presence([packed_presence(t) for t in texts], languages, landmarks, ridge)
+    return fit_presence(_unpacked(map(packed_presence, texts), len(texts)), languages, landmarks, ridge)
 
 
-def fit_presence(packed: list[bytes], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
-    """``fit`` on the ``packed_presence`` of the texts."""
+def fit_presence(bits: np.ndarray, languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
+    """``fit`` on the texts' n-grams, a row of bits for each text."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32), np.zeros(0, np.float32),
                              np.zeros(1 << HASH_BITS, bool), 0.0)
-    bits = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
     by_language = [[i for i, x in enumerate(languages) if x == name] for name in names]
     chosen = [i for k in range(max(map(len, by_language))) for own in by_language for i in own[k:k + 1]][:landmarks]
     marks = bits[chosen].view(np.uint64)
@@ -143,7 +157,7 @@ def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     # Texts become n-grams where they are, so long ones don't reach the driver.
     chosen = usable.where(draw < wanted).withColumn("place", F.xxhash64("text")).mapInArrow(_present, "lang string, place long, bits binary")
     rows = chosen.orderBy("place", "lang").limit(sample + sample // 4).toArrow()
-    return fit_presence(rows.column("bits").to_pylist(), rows.column("lang").to_pylist())
+    return fit_presence(_unpacked((x.as_py() for x in rows.column("bits")), rows.num_rows), rows.column("lang").to_pylist())
 
 
 def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256, reject: bool = False) -> DataFrame:
