@@ -126,7 +126,7 @@ def observed(observation: Observation, otherwise: Callable[[], dict]) -> dict:
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, an upper bound for scans, projections and filters."""
+    """Catalyst's size estimate of a plan. For Parquet it starts from the compressed size, so the rows can be several times larger."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         return int(size if isinstance(size, int) else str(size.toString()))

@@ -1,4 +1,4 @@
-"""The skew-safe left join gives the same rows whether it broadcasts, shuffles or salts."""
+"""The skew-safe left join gives the same rows whether it broadcasts or shuffles."""
 
 import datetime as dt
 
