@@ -4,23 +4,27 @@ All words are counted, and every pair and triple of words that occurs at least t
 grows with the corpus. Every estimate is smoothed with the next shorter one by absolute discounting, down to
 the exact add-half unigram estimate over all words.
 
-The tokens are dealt into partitions by the word before them. A partition builds the part of the trie below
-its words and scores its own tokens with it, so no task and no driver holds the whole model. A word that is too
-frequent for one partition is spread over several by the word before it; its pairs are counted beforehand.
+The tokens are dealt into partitions by the word before them. Each partition's part of the trie is written to a
+table once; texts, also new ones, are scored by bringing their tokens to the parts, so no task and no driver holds
+the whole model. A word that is too frequent for one partition is spread over several by the word before it, and
+the first words of texts by text; the pairs of such words are counted beforehand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import ngram_trie as trie
 from ledgerloom.llm.stored import stored
-from ledgerloom.llm.word_hashes import WordHasher, mix, slices
+from ledgerloom.llm.word_hashes import WordHasher, distinct, mix, slices
 from ledgerloom.session import new_dir
 
 LISTED = 1 << 18  # words whose counts every task holds
@@ -28,6 +32,7 @@ LEAST = 2  # pairs and triples that occur less often are left to the shorter est
 DISCOUNT = 0.75
 BLOCK = 1 << 19
 PARTITION = 1 << 21  # characters of text whose tokens are scored together
+FINE = 1e5  # sums of logarithms travel in steps of 1 / FINE
 END = np.uint64(0x5DEECE66D)
 
 
@@ -64,12 +69,6 @@ def _counts(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _places(listed: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place of each token in a sorted list, or -1."""
-    at = np.minimum(np.searchsorted(listed, tokens), len(listed) - 1)
-    return np.where(listed[at] == tokens, at, -1)
-
-
 def _before(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens one and two places earlier; a text's first tokens follow the end of a text."""
     one = np.concatenate([[end], codes])[:len(codes)]
@@ -78,14 +77,18 @@ def _before(codes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    """64-bit columns byte by byte, so that the zeros of small numbers stand together and compress well."""
-    return np.stack(columns).astype(np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit columns byte by byte, so that the zeros of small numbers stand together, compressed."""
+    return zstandard.ZstdCompressor(1).compress(np.stack(columns).astype(np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(part: bytes, width: int) -> np.ndarray:
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(part), np.uint8)
+    return np.ascontiguousarray(data.reshape(8, -1).T).view(np.int64).reshape(width, -1)
 
 
-def _unpacked(parts: list[bytes], width: int) -> np.ndarray:
+def _all_unpacked(parts: pa.ChunkedArray, width: int) -> np.ndarray:
     """The columns of all ``parts``, one behind the other."""
-    columns = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(8, -1).T).view(np.int64).reshape(width, -1) for p in parts]
-    return np.concatenate([np.zeros((width, 0), np.int64), *columns], axis=1)
+    return np.concatenate([np.zeros((width, 0), np.int64), *[_unpacked(p, width) for p in parts.to_pylist()]], axis=1)
 
 
 def _runs(keys: np.ndarray) -> np.ndarray:
@@ -93,196 +96,274 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in rising order and how often each occurs."""
+    keys = np.sort(keys)
+    runs = _runs(keys)
+    return keys[runs[:-1]], np.diff(runs)
+
+
+def _place(sorted_values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each asked value, or -1."""
+    if not len(sorted_values):
+        return np.full(len(asked), -1, dtype=np.int64)
+    at = np.minimum(np.searchsorted(sorted_values, asked), len(sorted_values) - 1)
+    return np.where(sorted_values[at] == asked, at, -1)
+
+
 class _Dealer:
-    """Codes of words and the partition of each token. A listed word's code is its place, another's its hash."""
+    """Codes of words and the partition of each token. A listed word's code is its rank, another's its hash."""
 
-    def __init__(self, listed: np.ndarray, n: np.ndarray, partitions: int):
-        self.listed, self.n, self.partitions = listed, n, partitions
+    def __init__(self, by_rank: np.ndarray, n: np.ndarray, total: int, kinds: int, partitions: int):
+        self.ranks = np.argsort(by_rank)
+        self.listed, self.n, self.total, self.partitions = by_rank[self.ranks], n, total, partitions
+        self.scale = total + 0.5 * (kinds + 1)
+        self.base = (n + 0.5) / self.scale
         self.spread = np.maximum(np.ceil(n / max(n.sum(), 1) * partitions), 1).astype(np.int64)
         self.end = int(self.codes(np.array([END]))[0])
 
     def codes(self, tokens: np.ndarray) -> np.ndarray:
-        at = _places(self.listed, tokens)
-        return np.where(at >= 0, at, tokens.view(np.int64))
+        at = _place(self.listed, tokens)
+        return np.where(at >= 0, self.ranks[at], tokens.view(np.int64))
 
     def is_listed(self, codes: np.ndarray) -> np.ndarray:
         return (codes >= 0) & (codes < len(self.listed))
 
     def spread_of(self, codes: np.ndarray) -> np.ndarray:
-        return np.where(self.is_listed(codes), self.spread[np.where(self.is_listed(codes), codes, 0)], 1)
+        listed = self.is_listed(codes)
+        return np.where(listed, self.spread[np.where(listed, codes, 0)], 1)
 
     def partition(self, one: np.ndarray, share: np.ndarray) -> np.ndarray:
         return (mix(mix(one.astype(np.int64).view(np.uint64)) + share.astype(np.uint64)) % np.uint64(self.partitions)).astype(np.int64)
 
-    def deal(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        return self.partition(one, mix(two.view(np.uint64)) % self.spread_of(one).astype(np.uint64))
+    def deal(self, two: np.ndarray, one: np.ndarray, text: np.ndarray) -> np.ndarray:
+        by = np.where(one == self.end, text, two)
+        return self.partition(one, mix(by.view(np.uint64)) % self.spread_of(one).astype(np.uint64))
 
+    def local(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """Small numbers for the codes of a partition whose unlisted words are ``rare``; -1 for others."""
+        out, other = codes.copy(), np.flatnonzero(~self.is_listed(codes))
+        at = _place(rare, codes[other])
+        out[other] = np.where(at >= 0, at + len(self.listed), -1)
+        return out
 
-def _level(keys: np.ndarray, n: np.ndarray, width: int, totals: np.ndarray) -> dict:
-    """A level of the trie: rising keys ``context * width + word`` with discounted probabilities, and for each
-    context what is left for the shorter estimate."""
-    keys, n = keys[n >= LEAST], n[n >= LEAST]
-    p = (n - DISCOUNT) / totals[keys // width]
-    return {"keys": trie.encode(keys, len(totals) * width), "p": trie.quantise(p),
-            "rest": trie.quantise(1 - np.bincount(keys // width, p, len(totals)))}
 
+class Model(NamedTuple):
+    """``words`` has the count of each word, ``parts`` the arrays of each partition's part of the trie."""
 
-def _look_up(level: dict, keys: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's probability, 0 if it was not kept, and its context's rest."""
-    at = trie.find(level["keys"], keys)
-    gain = np.where(at >= 0, trie.restore(level["p"][np.maximum(at, 0)]), 0.0) if len(level["p"]) else np.zeros(len(at))
-    return gain, trie.restore(level["rest"][context])
+    words: DataFrame
+    parts: DataFrame
+    dealer: Broadcast
 
 
-def _estimates(dealer: _Dealer, tokens: np.ndarray, spread_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``a, b`` for each token of a partition: its probability is ``a + b * base``.
+def _part(dealer: _Dealer, tokens: np.ndarray, spread_pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """The part of the trie below the words of a partition.
 
-    ``tokens`` has the rows two before, one before, word, and twice the text's number plus 1 if it is learned
-    from. ``spread_pairs`` has the counts ``one before, word, n`` for words that are spread over partitions.
+    ``tokens`` has the rows two before, one before and word. ``spread_pairs`` has the counts ``one before, word,
+    n`` for words that are spread over partitions. Nodes without a kept child leave all to the shorter estimate and aren't held.
     """
-    two, one, word, text = tokens
-    learned = text % 2 == 1
-    ones, one = np.unique(one, return_inverse=True)
-    words, word = np.unique(np.concatenate([word, spread_pairs[1]]), return_inverse=True)
-    word, spread_word = word[:len(one)], word[len(one):]
-    width, is_spread = len(words), dealer.spread_of(ones) > 1
-    pair = one * width + word
-    keys, n = np.unique(pair[learned & ~is_spread[one]], return_counts=True)
-    known = np.isin(spread_pairs[0], ones)
-    keys = np.concatenate([keys, np.searchsorted(ones, spread_pairs[0][known]) * width + spread_word[known]])
-    n, order = np.concatenate([n, spread_pairs[2][known]]), np.argsort(keys)
-    totals = np.bincount(one[learned], minlength=len(ones))
-    totals[is_spread] = dealer.n[ones[is_spread]]
-    gain2, rest2 = _look_up(_level(keys[order], n[order], width, np.maximum(totals, 1)), pair, one)
-
-    twos, two = np.unique(two, return_inverse=True)
-    contexts, context = np.unique(one * len(twos) + two, return_inverse=True)
-    inner = ones[one] != dealer.end  # a text's first word has one word before it, the end of a text
-    triple = context * width + word
-    keys, n = np.unique(triple[learned & inner], return_counts=True)
-    totals = np.bincount(context[learned], minlength=len(contexts))
-    gain3, rest3 = _look_up(_level(keys, n, width, np.maximum(totals, 1)), triple, context)
+    every = np.concatenate([tokens.ravel(), spread_pairs[1]])
+    rare = np.unique(every[~dealer.is_listed(every)])
+    width = len(dealer.listed) + len(rare)
+    whole = dealer.spread_of(tokens[1]) == 1
+    inner = tokens[1] != dealer.end  # a text's first word has one word before it, the end of a text
+    two, one, word = (dealer.local(x, rare) for x in tokens)
+
+    keys, n = _counted(one[whole] * width + word[whole])
+    totals = np.bincount(keys // width, n) if len(keys) else np.zeros(0)
+    p = (n - DISCOUNT) / totals[keys // width]
+    keys, p = keys[n >= LEAST], p[n >= LEAST]
+    keys = np.concatenate([keys, spread_pairs[0] * width + dealer.local(spread_pairs[1], rare)])
+    p = np.concatenate([p, (spread_pairs[2] - DISCOUNT) / dealer.n[spread_pairs[0]]])
+    order = np.argsort(keys)
+    keys, p = keys[order], p[order]
+    ones = distinct(keys // width)
+    parent = np.searchsorted(ones, keys // width)
+    levels = {"pair": trie.level(parent, keys % width, p, len(ones))}
+    rest = trie.quantise(1 - np.bincount(parent, p, len(ones)))
+
+    context = one[inner] * width + two[inner]
+    contexts = distinct(context)
+    at = np.searchsorted(contexts, context)
+    keys, n = _counted(at * width + word[inner])
+    p = (n - DISCOUNT) / np.bincount(at, minlength=len(contexts))[keys // width]
+    keys, p = keys[n >= LEAST], p[n >= LEAST]
+    held = distinct(keys // width)
+    parent = np.searchsorted(held, keys // width)
+    contexts = contexts[held]
+    levels["context"] = trie.level(np.searchsorted(ones, contexts // width), contexts % width,
+                                   1 - np.bincount(parent, p, len(held)), len(ones))
+    levels["triple"] = trie.level(parent, keys % width, p, len(held))
+    return {"rare": rare, "ones": ones, "rest": rest} | {f"{name} {k}": x for name, parts in levels.items() for k, x in parts.items()}
+
+
+def _estimates(dealer: _Dealer, part: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``a, b`` for each token ``two before, one before, word``: its probability is ``a + b * base``."""
+    if not part:
+        return np.zeros(tokens.shape[1]), np.ones(tokens.shape[1])
+    levels = {name: {k.split()[1]: x for k, x in part.items() if k.startswith(name + " ")} for name in ("pair", "context", "triple")}
+    two, one, word = (dealer.local(x, part["rare"]) for x in tokens)
+    value = lambda codes, at, missing: (np.where(at >= 0, trie.restore(codes[np.maximum(at, 0)]), missing) if len(codes)
+                                        else np.full(len(at), missing))
+    one_at = _place(part["ones"], one)
+    context = trie.find(levels["context"], np.where(tokens[1] == dealer.end, -1, one_at), two)
+    gain2, rest2 = value(levels["pair"]["p"], trie.find(levels["pair"], one_at, word), 0.0), value(part["rest"], one_at, 1.0)
+    gain3, rest3 = value(levels["triple"]["p"], trie.find(levels["triple"], context, word), 0.0), value(levels["context"]["p"], context, 1.0)
     return gain3 + rest3 * gain2, rest3 * rest2
 
 
-def _pair_counts(dealer: _Dealer, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``one before, word, n`` for the learned pairs whose first word is spread over partitions."""
-    one, word = columns[1:3, (columns[3] % 2 == 1) & (dealer.spread_of(columns[1]) > 1)]
-    order = np.lexsort((word, one))
-    one, word = one[order], word[order]
-    first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (word[1:] != word[:-1]))) if len(one) else np.zeros(0, np.int64)
-    return one[first], word[first], np.diff(np.append(first, len(one)))
-
-
-def _spread_pairs(pairs: DataFrame, dealer: _Dealer) -> DataFrame:
-    """``part, one, word, n``: the summed counts of ``pairs`` in each partition of their first word."""
-    places = [(int(code), part) for code in np.flatnonzero(dealer.spread > 1)
-              for part in np.unique(dealer.partition(np.full(dealer.spread[code], code), np.arange(dealer.spread[code]))).tolist()]
-    parts = pairs.sparkSession.createDataFrame(places, "one long, part long")
-    counts = pairs.groupBy("one", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-    return counts.join(F.broadcast(parts), "one").select("part", "one", "word", "n")
-
-
-def score_texts(docs: DataFrame, held_out) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
+def _dealt(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Stored rows of three kinds for ``doc_id, text, held_out``.
 
-    The model learns from rows where ``held_out`` is false. ``base_score`` is the add-half unigram score and
-    ``score`` the model's, both log10 probabilities of the text with its end. A NULL or empty text has its end
-    only. With nothing to learn from, all words are alike unknown. Other columns are ignored.
+    Texts (``part`` is NULL) with what the listed words say about them; ``tokens`` of a partition, packed as two
+    before, one before, word, and twice the text's row plus 1 if it is learned from; and (``part`` is -1) counts
+    ``one, word, n`` of learned pairs whose first word is spread over partitions.
     """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    path = new_dir(spark, "word-counts")
-    _counts(docs.where("not held_out"), lambda tokens: tokens).write.parquet(path)
-    words = spark.read.parquet(path)
-    total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    top = words.orderBy(F.desc("n"), "key").limit(LISTED).toPandas()
-    hashes, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    if not len(top):
-        hashes, n = np.array([END]), np.zeros(1, np.int64)
-    order, characters = np.argsort(hashes), docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shared = spark.sparkContext.broadcast(_Dealer(hashes[order], n[order], -(-characters // PARTITION) or 1))
-    scale = total + 0.5 * (kinds + 1)
+    kind = dict(docs.dtypes)["doc_id"]
+    numbers = ["row", "n_tokens", "n_known", "one", "word", "n"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dealer, held, size = shared.value, [], 0
+        dealer, held, size, schema = shared.value, [], 0, None
+
+        def rows(**columns: pa.Array) -> pa.RecordBatch:
+            n = len(next(iter(columns.values())))
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
-        def dealt():
+        def dealt() -> Iterator[pa.RecordBatch]:
             columns = np.concatenate(held, axis=1)
-            held.clear()
-            one, word, n = _pair_counts(dealer, columns)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(n), -1)), pa.nulls(len(n), pa.binary()), pa.nulls(len(n), about[0].type), pa.nulls(len(n), pa.bool_()),
-                pa.array(one), pa.array(word), pa.array(n), pa.nulls(len(n), pa.float64())],
-                schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
-            part = dealer.deal(columns[1], columns[0])
+            one, word = columns[1:3, (columns[3] % 2 == 1) & (dealer.spread_of(columns[1]) > 1)]
+            order = np.lexsort((word, one))
+            one, word = one[order], word[order]
+            runs = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (word[1:] != word[:-1]), [True]])) if len(one) else np.zeros(1, int)
+            yield rows(part=pa.array(np.full(len(runs) - 1, -1)), one=pa.array(one[runs[:-1]]), word=pa.array(word[runs[:-1]]), n=pa.array(np.diff(runs)))
+            part = dealer.deal(columns[0], columns[1], columns[3] // 2)
             order = np.lexsort((columns[1], part))
-            columns, starts = columns[:, order], _runs(part[order])
+            columns, part = columns[:, order], part[order]
+            starts = _runs(part)
             for i in range(0, len(starts) - 1, 64):
                 some = starts[i:i + 65]
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(part[order][some[:-1]]),
-                    "tokens": pa.array([_packed(*columns[:, a:b]) for a, b in zip(some[:-1], some[1:])], pa.binary())}
-                    | {f.name: pa.nulls(len(some) - 1, f.type) for f in about}, schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
-
-        for rows, tokens, sizes in _tokens(batches):
-            about = [rows.schema.field("doc_id"), pa.field("held_out", pa.bool_()), *[pa.field(x, pa.int64()) for x in ("row", "n_tokens", "n_known")],
-                     pa.field("base_score", pa.float64())]
-            about = [f.with_nullable(True) for f in about]
+                yield rows(part=pa.array(part[some[:-1]]), tokens=pa.array([_packed(*columns[:, a:b]) for a, b in zip(some[:-1], some[1:])], pa.binary()))
+
+        for batch, tokens, sizes in _tokens(batches):
+            schema = schema or pa.schema([
+                ("part", pa.int64()), ("tokens", pa.binary()), ("doc_id", batch.schema.field("doc_id").type), ("held_out", pa.bool_()),
+                *[(x, pa.int64()) for x in numbers], ("base_score", pa.float64())])
             codes, starts = dealer.codes(tokens), np.cumsum(sizes) - sizes
             one, two = _before(codes, dealer.end)
-            learned = np.array([x is False for x in rows.column("held_out").to_pylist()])
-            number = rows.column("row").to_numpy()
-            held.append(np.stack([two, one, codes, np.repeat(2 * number + learned, sizes)]))
+            learned = np.array([x is False for x in batch.column("held_out").to_pylist()])
+            held.append(np.stack([two, one, codes, np.repeat(2 * batch.column("row").to_numpy() + learned, sizes)]))
             size += len(codes)
             listed = dealer.is_listed(codes)
-            base = np.where(listed, np.log10((dealer.n[np.where(listed, codes, 0)] + 0.5) / scale), 0.0)  # others follow by a join
-            yield pa.RecordBatch.from_arrays([
-                pa.nulls(len(sizes), pa.int64()), pa.nulls(len(sizes), pa.binary()), rows.column("doc_id"), rows.column("held_out"),
-                rows.column("row"), pa.array(sizes), pa.array(np.add.reduceat((listed & (dealer.n[np.where(listed, codes, 0)] > 0)).astype(np.int64), starts)),
-                pa.array(np.add.reduceat(base, starts))], schema=pa.schema([("part", pa.int64()), ("tokens", pa.binary()), *about]))
+            code = np.where(listed, codes, 0)
+            yield rows(doc_id=batch.column("doc_id"), held_out=batch.column("held_out"), row=batch.column("row"), n_tokens=pa.array(sizes),
+                       n_known=pa.array(np.add.reduceat((listed & (dealer.n > 0)[code]).astype(np.int64), starts)),
+                       base_score=pa.array(np.add.reduceat(np.where(listed, np.log10(dealer.base)[code], 0.0), starts)))  # other words follow by a join
             if size >= BLOCK:
                 yield from dealt()
                 held, size = [], 0
         if size:
             yield from dealt()
 
-    kind = dict(docs.dtypes)["doc_id"]
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        deal, f"part long, tokens binary, doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, base_score double"), "dealt-tokens")
-    dealt = rows.where("part >= 0").select("part", "tokens")
-    pairs = rows.where("part = -1").select(F.col("row").alias("one"), F.col("n_tokens").alias("word"), F.col("n_known").alias("n"))
-    spread = (_spread_pairs(pairs, shared.value) if (shared.value.spread > 1).any()
-              else spark.createDataFrame([], "part long, one long, word long, n long"))
-
-    def score(tokens: pa.Table, pairs: pa.Table) -> pa.Table:
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        deal, f"part long, tokens binary, doc_id {kind}, held_out boolean, {', '.join(x + ' long' for x in numbers)}, base_score double"), "dealt-tokens")
+
+
+def _built(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """``part, name, kind, content``: the stored arrays of every part of the trie, from the learned tokens of ``rows``."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each pair to all partitions of its first word."""
         dealer = shared.value
-        columns = _unpacked(tokens.column("tokens").to_pylist(), 4)
-        a, b = _estimates(dealer, columns, np.stack([pairs.column(c).to_numpy().astype(np.int64) for c in ("one", "word", "n")]))
+        for batch in batches:
+            pairs = np.stack([batch.column(c).to_numpy() for c in ("one", "word", "n")])
+            for some in np.array_split(pairs, -(-int(dealer.spread[pairs[0]].sum()) // BLOCK) or 1, axis=1):
+                times = dealer.spread[some[0]]
+                at = np.repeat(np.arange(len(times)), times)
+                part = dealer.partition(some[0][at], np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times))
+                at, part = np.divmod(distinct(at * dealer.partitions + part), dealer.partitions)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, *some[:, at])], names=["part", "one", "word", "n"])
+
+    def build(key: tuple, tokens: pa.Table, pairs: pa.Table) -> pa.Table:
+        columns = _all_unpacked(tokens.column("tokens"), 4)
+        arrays = _part(shared.value, columns[:3, columns[3] % 2 == 1], np.stack([pairs.column(c).to_numpy().astype(np.int64) for c in ("one", "word", "n")]))
+        return pa.table({"part": pa.array([key[0].as_py()] * len(arrays), pa.int64()), "name": list(arrays), "kind": [x.dtype.str for x in arrays.values()],
+                         "content": pa.array([zstandard.ZstdCompressor(1).compress(x.tobytes()) for x in arrays.values()], pa.binary())})
+
+    pairs = rows.where("part = -1").groupBy("one", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    placed = pairs.mapInArrow(place, "part long, one long, word long, n long")
+    return stored(rows.where("part >= 0").select("part", "tokens").groupBy("part").cogroup(placed.groupBy("part")).applyInArrow(
+        build, "part long, name string, kind string, content binary"), "ngram-trie")
+
+
+def _learned(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of the rows whose ``held_out`` is false, and all rows as dealt tokens."""
+    spark = docs.sparkSession
+    path = new_dir(spark, "word-counts")
+    _counts(docs.where("not held_out"), lambda tokens: tokens).write.parquet(path)
+    words = spark.read.parquet(path)
+    total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
+    top = words.orderBy(F.desc("n"), "key").limit(LISTED).toPandas()
+    hashes, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    if not len(top):
+        hashes, n = np.array([END]), np.zeros(1, np.int64)
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shared = spark.sparkContext.broadcast(_Dealer(hashes, n, total, kinds, -(-characters // PARTITION) or 1))
+    rows = _dealt(docs, shared)
+    return Model(words, _built(rows, shared), shared), rows
+
+
+def _scored(rows: DataFrame, model: Model) -> DataFrame:
+    shared = model.dealer
+
+    def score(tokens: pa.Table, arrays: pa.Table) -> pa.Table:
+        dealer, columns = shared.value, _all_unpacked(tokens.column("tokens"), 4)
+        part = trie.mapped([(x["name"], x["kind"], zstandard.ZstdDecompressor().decompress(x["content"])) for x in arrays.to_pylist()])
+        a, b = _estimates(dealer, part, columns[:3])
         word, text = columns[2], columns[3] // 2
         listed = dealer.is_listed(word)
-        logs = np.log10(a[listed] + b[listed] * (dealer.n[word[listed]] + 0.5) / scale)
+        logs = np.log10(a[listed] + b[listed] * dealer.base[word[listed]])
         texts, at = np.unique(text[listed], return_inverse=True)
-        sums, starts, rare = np.bincount(at, logs, len(texts)), _runs(texts >> 10), int((~listed).sum())
-        sent = [_packed(texts[i:j], sums[i:j].view(np.int64)) for i, j in zip(starts[:-1], starts[1:])]
+        sums, starts, rare = np.round(np.bincount(at, logs, len(texts)) * -FINE), _runs(texts >> 10), int((~listed).sum())
+        sent = [_packed(np.diff(texts[i:j], prepend=0), sums[i:j]) for i, j in zip(starts[:-1], starts[1:])]
         return pa.table({
             "block": pa.concat_arrays([pa.array(texts[starts[:-1]] >> 10, pa.int64()), pa.nulls(rare, pa.int64())]),
             "sums": pa.array(sent + [None] * rare, pa.binary()),
             **{name: pa.concat_arrays([pa.nulls(len(sent), kind), pa.array(x[~listed], kind)]) for name, x, kind in (
-                ("row", text, pa.int64()), ("key", word, pa.int64()), ("a", a, pa.float64()), ("b", b, pa.float64()))}})
+                ("row", text, pa.int64()), ("key", word, pa.int64()), ("a", a, pa.float32()), ("b", b, pa.float32()))}})
 
     def add(sums: pa.Table) -> pa.Table:
-        text, log = _unpacked(sums.column("sums").to_pylist(), 2)
+        parts = [_unpacked(x, 2) for x in sums.column("sums").to_pylist()]
+        text, log = np.concatenate([np.cumsum(x[0]) for x in parts]), np.concatenate([x[1] for x in parts])
         texts, at = np.unique(text, return_inverse=True)
-        return pa.table({"row": texts, "_score": np.bincount(at, log.view(np.float64), len(texts))})
+        return pa.table({"row": texts, "_score": np.bincount(at, log, len(texts)) / -FINE})
 
-    scored = stored(dealt.groupBy("part").cogroup(spread.groupBy("part")).applyInArrow(
-        score, "block long, sums binary, row long, key long, a double, b double"), "token-scores")
+    scored = stored(rows.where("part >= 0").select("part", "tokens").groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(
+        score, "block long, sums binary, row long, key long, a float, b float"), "token-scores")
     listed = scored.where("block is not null").select("block", "sums").groupBy("block").applyInArrow(add, "row long, _score double")
-    base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)
-    rare = (scored.where("block is null").join(words, "key", "left").groupBy("row").agg(
+    base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(shared.value.scale)
+    rare = (scored.where("block is null").join(model.words, "key", "left").groupBy("row").agg(
         F.count("n").alias("_found"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(F.col("a") + F.col("b") * base)).alias("_rare")))
     or_0 = lambda name: F.coalesce(name, F.lit(0))
-    return rows.where("part is null").join(listed, "row", "left").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + or_0("_found")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+    return rows.where("part is null").select("doc_id", "held_out", "row", "n_tokens", "n_known", "base_score").join(listed, "row", "left").join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + or_0("_found")).alias("n_known"), F.lit(shared.value.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + or_0("_base")).alias("base_score"), (or_0("_score") + or_0("_rare")).alias("score"))
+
+
+def learn(docs: DataFrame) -> Model:
+    """A model of all texts of ``docs``, for ``score_new_texts``."""
+    return _learned(docs.select("doc_id", "text", F.lit(False).alias("held_out")))[0]
+
+
+def score_new_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """The columns of ``score_texts`` for texts from which ``model`` has not learned."""
+    return _scored(_dealt(docs.select("doc_id", "text", F.lit(True).alias("held_out")), model.dealer), model)
+
+
+def score_texts(docs: DataFrame, held_out) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
+
+    The model learns from rows where ``held_out`` is false. ``base_score`` is the add-half unigram score and
+    ``score`` the model's, both log10 probabilities of the text with its end. A NULL or empty text has its end
+    only. With nothing to learn from, all words are alike unknown. Other columns are ignored.
+    """
+    model, rows = _learned(docs.select("doc_id", "text", held_out.alias("held_out")))
+    return _scored(rows, model)

@@ -156,10 +156,29 @@ def test_language_model_base_is_exact_and_model_is_a_distribution(spark, docs, m
         tokens = [*_words(made[r.doc_id][1]), None]
         assert r.base_score == pytest.approx(sum(math.log10((learned[w] + 0.5) / scale) for w in tokens), abs=1e-6)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(learned[w] > 0 for w in tokens), total)
-    keys = np.unique(np.random.default_rng(1).integers(0, 10 ** 5, 3000))
-    asked = np.arange(10 ** 5)
+
+
+@pytest.mark.parametrize("nodes, words, n", [(300, 400, 3000), (3, 10 ** 5, 3000), (5000, 7, 40), (1, 1, 1)])
+def test_trie_levels_find_every_child_and_no_other(nodes, words, n):
+    keys = np.unique(np.random.default_rng(1).integers(0, nodes * words, n))
+    level = ngram_trie.level(keys // words, keys % words, np.full(len(keys), 0.5), nodes)
+    level = ngram_trie.mapped([(name, x.dtype.str, x.tobytes()) for name, x in level.items()])
+    asked = np.arange(nodes * words)
     expected = np.where(np.isin(asked, keys), np.searchsorted(keys, asked), -1)
-    assert (ngram_trie.find(ngram_trie.encode(keys, 10 ** 5), asked) == expected).all()
+    assert (ngram_trie.find(level, asked // words, asked % words) == expected).all()
+    assert (ngram_trie.find(level, np.array([-1, 0]), np.array([0, -1])) == -1).all()
+
+
+def test_new_texts_are_scored_from_a_stored_model(spark, docs):
+    """Texts score alike whether they were held out from learning or come later, and known words raise a score."""
+    held_out = F.col("doc_id") % 5 == 1
+    expected = {r.doc_id: r for r in language_model.score_texts(docs, held_out).where("held_out").collect()}
+    model = language_model.learn(docs.where(~held_out))
+    got = {r.doc_id: r for r in language_model.score_new_texts(docs.where(held_out), model).collect()}
+    assert got.keys() == expected.keys()
+    for i, r in got.items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (expected[i].n_tokens, expected[i].n_known, expected[i].train_tokens)
+        assert (r.base_score, r.score) == pytest.approx((expected[i].base_score, expected[i].score), abs=1e-3)
 
 
 @pytest.mark.parametrize("partition", [language_model.PARTITION, 20_000])
