@@ -4,9 +4,9 @@ All words are counted, and every pair and triple of words that occurs at least t
 grows with the corpus. Every estimate is smoothed with the next shorter one by absolute discounting, down to
 the exact add-half unigram estimate over all words.
 
-The tokens are dealt into partitions by the word before them. Each partition's part of the trie is written to a
-table once; texts, also new ones, are scored by bringing their tokens to the parts, so no task and no driver holds
-the whole model. A word that is too frequent for one partition is spread over several by the word before it, and
+The tokens are dealt into partitions by the word before them. Each partition builds its part of the trie, scores its
+tokens with it and writes it to a table, from which new texts are scored later. So no task and no driver holds the
+whole model. A word that is too frequent for one partition is spread over several by the word before it, and
 the first words of texts by text; the pairs of such words are counted beforehand.
 """
 
@@ -213,29 +213,19 @@ def _estimates(dealer: _Dealer, part: dict[str, np.ndarray], tokens: np.ndarray)
 
 
 def _dealt(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """Stored rows of three kinds for ``doc_id, text, held_out``.
+    """Rows of two kinds for ``doc_id, text, held_out``, each for a partition.
 
-    Texts (``part`` is NULL) with what the listed words say about them; ``tokens`` of a partition, packed as two
-    before, one before, word, and twice the text's row plus 1 if it is learned from; and (``part`` is -1) counts
-    ``one, word, n`` of learned pairs whose first word is spread over partitions.
+    Tokens of the partition, packed as two before, one before, word, and twice the text's row plus 1 if it is
+    learned from; and texts (``tokens`` is NULL) with what the listed words say about them.
     """
-    kind = dict(docs.dtypes)["doc_id"]
-    numbers = ["row", "n_tokens", "n_known", "one", "word", "n"]
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealer, held, size, schema = shared.value, [], 0, None
 
         def rows(**columns: pa.Array) -> pa.RecordBatch:
-            n = len(next(iter(columns.values())))
-            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(columns["part"]), f.type)) for f in schema], schema=schema)
 
         def dealt() -> Iterator[pa.RecordBatch]:
             columns = np.concatenate(held, axis=1)
-            one, word = columns[1:3, (columns[3] % 2 == 1) & (dealer.spread_of(columns[1]) > 1)]
-            order = np.lexsort((word, one))
-            one, word = one[order], word[order]
-            runs = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (word[1:] != word[:-1]), [True]])) if len(one) else np.zeros(1, int)
-            yield rows(part=pa.array(np.full(len(runs) - 1, -1)), one=pa.array(one[runs[:-1]]), word=pa.array(word[runs[:-1]]), n=pa.array(np.diff(runs)))
             part = dealer.deal(columns[0], columns[1], columns[3] // 2)
             order = np.lexsort((columns[1], part))
             columns, part = columns[:, order], part[order]
@@ -247,16 +237,16 @@ def _dealt(docs: DataFrame, shared: Broadcast) -> DataFrame:
         for batch, tokens, sizes in _tokens(batches):
             schema = schema or pa.schema([
                 ("part", pa.int64()), ("tokens", pa.binary()), ("doc_id", batch.schema.field("doc_id").type), ("held_out", pa.bool_()),
-                *[(x, pa.int64()) for x in numbers], ("base_score", pa.float64())])
-            codes, starts = dealer.codes(tokens), np.cumsum(sizes) - sizes
+                *[(x, pa.int64()) for x in ("row", "n_tokens", "n_known")], ("base_score", pa.float64())])
+            codes, starts, row = dealer.codes(tokens), np.cumsum(sizes) - sizes, batch.column("row").to_numpy()
             one, two = _before(codes, dealer.end)
             learned = np.array([x is False for x in batch.column("held_out").to_pylist()])
-            held.append(np.stack([two, one, codes, np.repeat(2 * batch.column("row").to_numpy() + learned, sizes)]))
+            held.append(np.stack([two, one, codes, np.repeat(2 * row + learned, sizes)]))
             size += len(codes)
             listed = dealer.is_listed(codes)
             code = np.where(listed, codes, 0)
-            yield rows(doc_id=batch.column("doc_id"), held_out=batch.column("held_out"), row=batch.column("row"), n_tokens=pa.array(sizes),
-                       n_known=pa.array(np.add.reduceat((listed & (dealer.n > 0)[code]).astype(np.int64), starts)),
+            yield rows(part=pa.array(row % dealer.partitions), doc_id=batch.column("doc_id"), held_out=batch.column("held_out"), row=pa.array(row),
+                       n_tokens=pa.array(sizes), n_known=pa.array(np.add.reduceat((listed & (dealer.n > 0)[code]).astype(np.int64), starts)),
                        base_score=pa.array(np.add.reduceat(np.where(listed, np.log10(dealer.base)[code], 0.0), starts)))  # other words follow by a join
             if size >= BLOCK:
                 yield from dealt()
@@ -264,14 +254,36 @@ def _dealt(docs: DataFrame, shared: Broadcast) -> DataFrame:
         if size:
             yield from dealt()
 
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        deal, f"part long, tokens binary, doc_id {kind}, held_out boolean, {', '.join(x + ' long' for x in numbers)}, base_score double"), "dealt-tokens")
+    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(deal, f"part long, tokens binary, {_about(docs)}")
+
+
+def _about(docs: DataFrame) -> str:
+    return f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, row long, n_tokens long, n_known long, base_score double"
+
+
+def _spread_pairs(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """``part, one, word, n``: the pairs of ``docs`` whose first word is spread, for each partition of that word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealer, held, size = shared.value, [], 0
+
+        def counted() -> pa.RecordBatch:
+            one, word = np.concatenate(held, axis=1)
+            words, word = np.unique(word, return_inverse=True)
+            keys, n = _counted(one * len(words) + word)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys // max(len(words), 1), words[keys % max(len(words), 1)], n)], names=["one", "word", "n"])
 
+        for _, tokens, _ in _tokens(batches):
+            codes = dealer.codes(tokens)
+            one = _before(codes, dealer.end)[0]
+            held.append(np.stack([one, codes])[:, dealer.spread_of(one) > 1])
+            size += held[-1].shape[1]
+            if size >= BLOCK:
+                yield counted()
+                held, size = [], 0
+        if size:
+            yield counted()
 
-def _built(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    """``part, name, kind, content``: the stored arrays of every part of the trie, from the learned tokens of ``rows``."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each pair to all partitions of its first word."""
         dealer = shared.value
         for batch in batches:
             pairs = np.stack([batch.column(c).to_numpy() for c in ("one", "word", "n")])
@@ -282,20 +294,42 @@ def _built(rows: DataFrame, shared: Broadcast) -> DataFrame:
                 at, part = np.divmod(distinct(at * dealer.partitions + part), dealer.partitions)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, *some[:, at])], names=["part", "one", "word", "n"])
 
-    def build(key: tuple, tokens: pa.Table, pairs: pa.Table) -> pa.Table:
-        columns = _all_unpacked(tokens.column("tokens"), 4)
-        arrays = _part(shared.value, columns[:3, columns[3] % 2 == 1], np.stack([pairs.column(c).to_numpy().astype(np.int64) for c in ("one", "word", "n")]))
-        return pa.table({"part": pa.array([key[0].as_py()] * len(arrays), pa.int64()), "name": list(arrays), "kind": [x.dtype.str for x in arrays.values()],
-                         "content": pa.array([zstandard.ZstdCompressor(1).compress(x.tobytes()) for x in arrays.values()], pa.binary())})
+    pairs = docs.select("text").mapInArrow(count, "one long, word long, n long").groupBy("one", "word").agg(F.sum("n").alias("n"))
+    return pairs.where(F.col("n") >= LEAST).mapInArrow(place, "part long, one long, word long, n long")
 
-    pairs = rows.where("part = -1").groupBy("one", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-    placed = pairs.mapInArrow(place, "part long, one long, word long, n long")
-    return stored(rows.where("part >= 0").select("part", "tokens").groupBy("part").cogroup(placed.groupBy("part")).applyInArrow(
-        build, "part long, name string, kind string, content binary"), "ngram-trie")
+
+def _judged(docs: DataFrame, shared: Broadcast, beside: DataFrame, arrays_of: Callable[[np.ndarray, pa.Table], list], keep: bool) -> DataFrame:
+    """The stored results of all partitions: sums for texts in blocks of 1024, tokens of unlisted words, texts and,
+    if ``keep``, the partition's part of the trie. ``arrays_of`` gets it from the tokens and the rows of ``beside``."""
+    def judge(key: tuple, rows: pa.Table, beside: pa.Table) -> pa.Table:
+        dealer, is_text = shared.value, rows.column("tokens").is_null()
+        columns = _all_unpacked(rows.column("tokens").drop_null(), 4)
+        arrays = arrays_of(columns, beside)
+        a, b = _estimates(dealer, trie.mapped(arrays), columns[:3])
+        word, text = columns[2], columns[3] // 2
+        listed = dealer.is_listed(word)
+        logs = np.log10(a[listed] + b[listed] * dealer.base[word[listed]])
+        texts, at = np.unique(text[listed], return_inverse=True)
+        sums, starts = np.round(np.bincount(at, logs, len(texts)) * -FINE), _runs(texts >> 10)
+        tables = [
+            pa.table({"block": texts[starts[:-1]] >> 10,
+                      "sums": pa.array([_packed(np.diff(texts[i:j], prepend=0), sums[i:j]) for i, j in zip(starts[:-1], starts[1:])], pa.binary())}),
+            pa.table({"row": text[~listed], "key": word[~listed], "a": a[~listed].astype(np.float32), "b": b[~listed].astype(np.float32)}),
+            rows.filter(is_text).drop_columns(["part", "tokens"])]
+        held = arrays if keep else []
+        tables.append(pa.table({
+            "part": pa.array([key[0].as_py()] * len(held), pa.int64()), "name": pa.array([x[0] for x in held], pa.string()),
+            "kind": pa.array([x[1] for x in held], pa.string()),
+            "content": pa.array([zstandard.ZstdCompressor(1).compress(x[2]) for x in held], pa.binary())}))
+        return pa.concat_tables(tables, promote_options="default").select(
+            ["block", "sums", "key", "a", "b", "part", "name", "kind", "content", *rows.column_names[2:]])
+
+    return stored(_dealt(docs, shared).groupBy("part").cogroup(beside.groupBy("part")).applyInArrow(
+        judge, "block long, sums binary, key long, a float, b float, part long, name string, kind string, content binary, " + _about(docs)), "token-scores")
 
 
 def _learned(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the rows whose ``held_out`` is false, and all rows as dealt tokens."""
+    """The model of the rows whose ``held_out`` is false, and the results of all rows."""
     spark = docs.sparkSession
     path = new_dir(spark, "word-counts")
     _counts(docs.where("not held_out"), lambda tokens: tokens).write.parquet(path)
@@ -307,44 +341,30 @@ def _learned(docs: DataFrame) -> tuple[Model, DataFrame]:
         hashes, n = np.array([END]), np.zeros(1, np.int64)
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     shared = spark.sparkContext.broadcast(_Dealer(hashes, n, total, kinds, -(-characters // PARTITION) or 1))
-    rows = _dealt(docs, shared)
-    return Model(words, _built(rows, shared), shared), rows
 
+    def build(columns: np.ndarray, pairs: pa.Table) -> list:
+        arrays = _part(shared.value, columns[:3, columns[3] % 2 == 1], np.stack([pairs.column(c).to_numpy().astype(np.int64) for c in ("one", "word", "n")]))
+        return [(name, x.dtype.str, x.tobytes()) for name, x in arrays.items()]
 
-def _scored(rows: DataFrame, model: Model) -> DataFrame:
-    shared = model.dealer
+    results = _judged(docs, shared, _spread_pairs(docs.where("not held_out"), shared), build, keep=True)
+    return Model(words, results.where("name is not null").select("part", "name", "kind", "content"), shared), results
 
-    def score(tokens: pa.Table, arrays: pa.Table) -> pa.Table:
-        dealer, columns = shared.value, _all_unpacked(tokens.column("tokens"), 4)
-        part = trie.mapped([(x["name"], x["kind"], zstandard.ZstdDecompressor().decompress(x["content"])) for x in arrays.to_pylist()])
-        a, b = _estimates(dealer, part, columns[:3])
-        word, text = columns[2], columns[3] // 2
-        listed = dealer.is_listed(word)
-        logs = np.log10(a[listed] + b[listed] * dealer.base[word[listed]])
-        texts, at = np.unique(text[listed], return_inverse=True)
-        sums, starts, rare = np.round(np.bincount(at, logs, len(texts)) * -FINE), _runs(texts >> 10), int((~listed).sum())
-        sent = [_packed(np.diff(texts[i:j], prepend=0), sums[i:j]) for i, j in zip(starts[:-1], starts[1:])]
-        return pa.table({
-            "block": pa.concat_arrays([pa.array(texts[starts[:-1]] >> 10, pa.int64()), pa.nulls(rare, pa.int64())]),
-            "sums": pa.array(sent + [None] * rare, pa.binary()),
-            **{name: pa.concat_arrays([pa.nulls(len(sent), kind), pa.array(x[~listed], kind)]) for name, x, kind in (
-                ("row", text, pa.int64()), ("key", word, pa.int64()), ("a", a, pa.float32()), ("b", b, pa.float32()))}})
 
+def _scores(results: DataFrame, model: Model) -> DataFrame:
     def add(sums: pa.Table) -> pa.Table:
         parts = [_unpacked(x, 2) for x in sums.column("sums").to_pylist()]
         text, log = np.concatenate([np.cumsum(x[0]) for x in parts]), np.concatenate([x[1] for x in parts])
         texts, at = np.unique(text, return_inverse=True)
         return pa.table({"row": texts, "_score": np.bincount(at, log, len(texts)) / -FINE})
 
-    scored = stored(rows.where("part >= 0").select("part", "tokens").groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(
-        score, "block long, sums binary, row long, key long, a float, b float"), "token-scores")
-    listed = scored.where("block is not null").select("block", "sums").groupBy("block").applyInArrow(add, "row long, _score double")
-    base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(shared.value.scale)
-    rare = (scored.where("block is null").join(model.words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("_found"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(F.col("a") + F.col("b") * base)).alias("_rare")))
-    or_0 = lambda name: F.coalesce(name, F.lit(0))
-    return rows.where("part is null").select("doc_id", "held_out", "row", "n_tokens", "n_known", "base_score").join(listed, "row", "left").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + or_0("_found")).alias("n_known"), F.lit(shared.value.total).cast("long").alias("train_tokens"),
+    dealer, or_0 = model.dealer.value, lambda name: F.coalesce(name, F.lit(0))
+    listed = results.where("block is not null").select("block", "sums").groupBy("block").applyInArrow(add, "row long, _score double")
+    base = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(dealer.scale)
+    rare = results.where("key is not null").select("key", "row", "a", "b").join(model.words, "key", "left").groupBy("row").agg(
+        F.count("n").alias("_found"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(F.col("a") + F.col("b") * base)).alias("_rare"))
+    texts = results.where("n_tokens is not null").select("doc_id", "held_out", "row", "n_tokens", "n_known", "base_score")
+    return texts.join(listed, "row", "left").join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + or_0("_found")).alias("n_known"), F.lit(dealer.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + or_0("_base")).alias("base_score"), (or_0("_score") + or_0("_rare")).alias("score"))
 
 
@@ -355,7 +375,11 @@ def learn(docs: DataFrame) -> Model:
 
 def score_new_texts(docs: DataFrame, model: Model) -> DataFrame:
     """The columns of ``score_texts`` for texts from which ``model`` has not learned."""
-    return _scored(_dealt(docs.select("doc_id", "text", F.lit(True).alias("held_out")), model.dealer), model)
+    def read(_: np.ndarray, arrays: pa.Table) -> list:
+        return [(x["name"], x["kind"], zstandard.ZstdDecompressor().decompress(x["content"])) for x in arrays.to_pylist()]
+
+    docs = docs.select("doc_id", "text", F.lit(True).alias("held_out"))
+    return _scores(_judged(docs, model.dealer, model.parts, read, keep=False), model)
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -365,5 +389,5 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     ``score`` the model's, both log10 probabilities of the text with its end. A NULL or empty text has its end
     only. With nothing to learn from, all words are alike unknown. Other columns are ignored.
     """
-    model, rows = _learned(docs.select("doc_id", "text", held_out.alias("held_out")))
-    return _scored(rows, model)
+    model, results = _learned(docs.select("doc_id", "text", held_out.alias("held_out")))
+    return _scores(results, model)
