@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom import schemas
 from ledgerloom.operators import dedup, enrich
 from ledgerloom.plans import facts as fact_jobs
-from ledgerloom.session import read_text_file, write_text_atomically
+from ledgerloom.session import path_exists
 from ledgerloom.sources import upserts
 from ledgerloom.streaming.bronze import feed_stream
 
 
-def _commit(spark: SparkSession, root: str) -> dict | None:
-    text = read_text_file(spark, f"{root}/_COMMIT")
-    return json.loads(text) if text else None
-
-
-def _publish(spark: SparkSession, root: str, batch_id: int, state: str) -> None:
-    write_text_atomically(spark, f"{root}/_COMMIT", json.dumps({"batch_id": batch_id, "state": state}))
-
-
 def run_fact_upsert_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, out_dir: str,
                            as_of: _dt.date = fact_jobs.AS_OF, files_per_batch: int = 4,
                            compact_every: int = 8) -> None:
@@ -62,81 +50,38 @@ def read_fact_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running daily totals
 
-_STATE_SCHEMA = "event_date date, amount_usd decimal(20,2), rank_key string"
-_DELTA_SCHEMA = "event_date date, d_rows bigint, d_usd decimal(20,2)"
-
+_COUNTED = "transaction_id string, event_date date, amount_usd decimal(20,2), batch long"
 
-def rank_key() -> Column:
-    """ASCII text that sorts like the keep-latest order (NULL lowest) for clean rows: fixed-width
-    fields for time, day and the (positive) amount, hex UTF-8 bytes for text, each prefixed by a
-    presence flag and separated by a character below every field character."""
-    def field(value: Column) -> Column:
-        return F.concat(F.when(value.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(value, F.lit("")))
 
-    pieces = [
-        field(F.lpad((F.unix_seconds("event_ts") + F.lit(10**11)).cast("string"), 13, "0")),
-        field(F.lpad((F.unix_date("day") + F.lit(10**7)).cast("string"), 9, "0")),
-        field(F.lpad((F.col("amount") * 100).cast("bigint").cast("string"), 20, "0")),
-    ]
-    pieces += [field(F.hex(F.encode(F.col(c), "UTF-8"))) for c in dedup.TIE_COLUMNS]
-    return F.concat_ws("!", *pieces)
+def best_versions(clean: DataFrame) -> DataFrame:
+    """``transaction_id, event_date, amount_usd`` of each transaction's latest version, as one maximum that a
+    stream can keep in its state. NULL is the lowest value of a struct's field, as in the keep-latest order."""
+    best = F.max(F.struct("event_ts", "day", "amount", *dedup.TIE_COLUMNS, "event_dt", "amount_usd")).alias("best")
+    return enrich.with_usd(clean).groupBy("transaction_id").agg(best).select(
+        "transaction_id", F.col("best.event_dt").alias("event_date"), F.col("best.amount_usd").alias("amount_usd"))
 
 
 def run_daily_totals_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             as_of: _dt.date = fact_jobs.AS_OF, files_per_batch: int = 4) -> None:
-    """Running per-day counts and US-dollar totals of valid distinct transactions.
+    """Keep the best version of each valid transaction as the feed arrives, for ``read_daily_totals``.
 
-    The best version of each transaction lives in the streaming state store (no watermark, so
-    no arrival is too late). When a transaction's best version changes, the stream emits a
-    retraction of the old version and the new one; each micro-batch folds these deltas into a
-    small per-date totals table, published with the batch id so a replay is not applied twice.
+    The versions are a built-in streaming aggregation without a watermark, so no arrival is too late. Each
+    micro-batch writes the transactions that it touched to a folder of its own, which a repeated batch replaces.
     """
-    # Defined here so it is shipped to the Python workers with the job.
-    def _totals_deltas(key, pdfs, state: GroupState):
-        """Per transaction id: keep the best version seen; emit -old/+new deltas when it changes."""
-        best = None
-        for pdf in pdfs:
-            top = pdf.loc[pdf["rank_key"].idxmax()]
-            if best is None or top["rank_key"] > best["rank_key"]:
-                best = top
-        old = state.get if state.exists else None
-        if old is not None and best["rank_key"] <= old[2]:
-            return
-        rows = []
-        if old is not None:
-            rows.append({"event_date": old[0], "d_rows": -1, "d_usd": -old[1]})
-        rows.append({"event_date": best["event_date_typed"], "d_rows": 1, "d_usd": best["amount_usd"]})
-        state.update((best["event_date_typed"], best["amount_usd"], best["rank_key"]))
-        yield pd.DataFrame(rows)
-
-    stream = fact_jobs.clean(feed_stream(spark, source_dir, files_per_batch), as_of)
-    prepared = enrich.with_usd(stream).select(
-        "transaction_id", F.col("event_dt").alias("event_date_typed"), "amount_usd", rank_key().alias("rank_key"))
-    deltas = (prepared.groupBy("transaction_id").applyInPandasWithState(
-        _totals_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        commit = _commit(spark_, out_dir)
-        if commit and commit["batch_id"] >= batch_id:
-            return
-        change = batch.groupBy("event_date").agg(F.sum("d_rows").alias("transactions"),
-                                                  F.sum("d_usd").cast(schemas.TOTAL).alias("usd_total"))
-        if commit:
-            change = spark_.read.parquet(commit["state"]).unionByName(change)
-        totals = change.groupBy("event_date").agg(F.sum("transactions").cast("bigint").alias("transactions"),
-                                                  F.sum("usd_total").cast(schemas.TOTAL).alias("usd_total"))
-        state = f"{out_dir}/totals-{batch_id}"
-        totals.coalesce(1).write.mode("overwrite").parquet(state)
-        _publish(spark_, out_dir, batch_id, state)
-
-    query = (deltas.writeStream.foreachBatch(fold)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/counted/batch={batch_id}")
+
+    query = (best_versions(fact_jobs.clean(feed_stream(spark, source_dir, files_per_batch), as_of))
+             .writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    commit = _commit(spark, out_dir)
-    return spark.read.parquet(commit["state"]).where(F.col("transactions") != 0).select(
-        "event_date", "transactions", "usd_total")
+    """``event_date, transactions, usd_total`` so far: what the last batch of each transaction says about it."""
+    path = f"{out_dir}/counted"
+    counted = spark.read.schema(_COUNTED).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], _COUNTED)
+    last = counted.groupBy("transaction_id").agg(F.max(F.struct("batch", "event_date", "amount_usd")).alias("last"))
+    return last.groupBy(F.col("last.event_date").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("last.amount_usd").cast(schemas.TOTAL).alias("usd_total"))

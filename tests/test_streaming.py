@@ -49,6 +49,32 @@ def test_totals_and_upsert_streams_resume(spark, sf0001):
     assert rows_of(stream_facts.read_fact_state(spark, upsert)) == rows_of(facts.fact_rows(spark, sf0001))
 
 
+def test_totals_follow_corrections_and_repeated_batches(spark, sf0001):
+    """A correction to another date moves the amount there, an older version sent later changes nothing, and a copy counts once."""
+    src, out = tempfile.mkdtemp(prefix="ll-src-"), tempfile.mkdtemp(prefix="ll-tot-")
+    assert stream_facts.read_daily_totals(spark, out).count() == 0
+    valid = facts.clean(inputs.feed(spark, sf0001).where("currency = 'USD'"), facts.AS_OF).select(*inputs.feed(spark, sf0001).columns)
+    row = valid.orderBy("transaction_id").limit(1).drop("day", "event_date", "event_timestamp", "amount")
+
+    def version(date, amount):
+        return row.withColumns({"event_date": F.lit(date), "event_timestamp": F.lit(f"{date}T10:00:00"), "amount": F.lit(amount).cast("decimal(18,2)")})
+
+    def totals():
+        stream_facts.run_daily_totals_stream(spark, src, out, files_per_batch=1)
+        return [(str(r.event_date), r.transactions, float(r.usd_total)) for r in stream_facts.read_daily_totals(spark, out).collect()]
+
+    def deliver(day, *versions):
+        for v in versions:
+            v.select(*[c for c in valid.columns if c != "day"]).coalesce(1).write.mode("append").parquet(f"{src}/day={day}")
+
+    deliver("2025-11-12", version("2025-11-11", 20), version("2025-11-11", 20))
+    assert totals() == [("2025-11-11", 1, 20.0)]
+    deliver("2025-11-14", version("2025-11-13", 35))
+    assert totals() == [("2025-11-13", 1, 35.0)]
+    deliver("2025-11-15", version("2025-11-09", 50))
+    assert totals() == [("2025-11-13", 1, 35.0)]
+
+
 def test_dimension_stream_resumes_without_reapplying(spark, sf0001):
     changes = inputs.changes(spark, sf0001)
     src, root = tempfile.mkdtemp(prefix="ll-chg-"), tempfile.mkdtemp(prefix="ll-dim-")
