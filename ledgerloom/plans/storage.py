@@ -92,27 +92,28 @@ def backfill_in_order(spark: SparkSession, tables_dir: str, state_root: str,
                       max_days: int | None = None) -> DataFrame:
     """Load the facts one delivery day at a time, oldest first, committing after each day.
 
-    The days not loaded yet are first laid out by delivery day in one pass, so each day reads only
-    its own folder. They may be new days or earlier ones that were delivered late. Each day's clean rows are appended as one commit of a keyed table whose reads keep
+    Each commit remembers how many rows the feed had for its day. A rerun loads the days that are not committed,
+    and those for which rows have been delivered since. They are first laid out by delivery day in one pass, so
+    each day reads only its own folder. Its clean rows are appended to a keyed table whose reads keep
     the highest-ranked version per transaction (``sources.upserts``): a day costs its own rows,
-    not a rewrite of everything before it. A rerun loads the days that are not committed. The
+    not a rewrite of everything before it, and rows that come twice change nothing. The
     result, read after the last day and enriched once, is exactly the fact table's rows.
     """
     root = state_root.rstrip("/")
     by_day = f"{root}/feed_by_day-{uuid.uuid4().hex[:12]}"
-    loaded = [_dt.date.fromordinal(n) for n in (upserts.last_commit(spark, root) or {}).get("done", [])]
-    inputs.feed(spark, tables_dir).where(~F.col("day").isin(loaded)).write.partitionBy("day").parquet(by_day)
+    feed = inputs.feed(spark, tables_dir)
+    commit = upserts.last_commit(spark, root) or {}
+    loaded, batch = commit.get("rows_by_day", {}), commit.get("batch", -1)
+    delivered = {r["day"]: r["count"] for r in feed.groupBy("day").count().collect()}
+    days = sorted(day for day, n in delivered.items() if loaded.get(day.isoformat()) != n)[:max_days]
+    feed.where(F.col("day").isin(days)).write.partitionBy("day").parquet(by_day)
     staged = spark.read.schema(schemas.FEED_WITH_DAY_SCHEMA).parquet(by_day)
-    days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     order = dedup.latest_first_order()
-    done = 0
     for day in days:
-        if max_days is not None and done >= max_days:
-            break
+        batch, loaded = batch + 1, loaded | {day.isoformat(): delivered[day]}
         todays = fact_jobs.clean(staged.where(F.col("day") == F.lit(day)), as_of)
-        if upserts.commit_batch(todays, root, day.toordinal(), "transaction_id", order,
-                                None, compact_every, {"day": day.isoformat()}, any_order=True):
-            done += 1
+        upserts.commit_batch(todays, root, batch, "transaction_id", order, None, compact_every,
+                             {"day": day.isoformat(), "rows_by_day": loaded})
     snapshot = inputs.snapshot(spark, tables_dir)
     kept = upserts.read_latest(spark, root, "transaction_id", order)
     if kept is None:

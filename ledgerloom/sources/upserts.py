@@ -37,19 +37,15 @@ def read_latest(spark: SparkSession, root: str, key: str, order: Sequence[Column
 
 
 def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequence[Column],
-                 partition_col: str | None = None, compact_every: int = 8, meta: dict | None = None,
-                 any_order: bool = False) -> bool:
+                 partition_col: str | None = None, compact_every: int = 8, meta: dict | None = None) -> bool:
     """Append ``rows`` as batch ``batch`` and commit it; returns False if it was already committed.
 
-    Batches are committed in rising order, as a stream numbers them. With ``any_order`` a lower number may
-    follow a higher one, and every committed number is remembered.
-
+    Batches are committed in rising order, as a stream numbers them. ``meta`` is kept in the commit.
     Every ``compact_every`` batches the table is compacted into a new base first.
     """
     spark = rows.sparkSession
     commit = last_commit(spark, root) or {"batch": -1, "batches": [], "base": None}
-    done = commit.get("done", [])
-    if batch in done if any_order else commit["batch"] >= batch:
+    if commit["batch"] >= batch:
         return False
     writer = rows.write.mode("overwrite")
     if partition_col:
@@ -66,8 +62,6 @@ def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequen
         writer.parquet(base)
         batches = []
     new = {"batch": batch, "batches": batches, "base": base, "schema": rows.schema.json()}
-    if any_order:
-        new["done"] = done + [batch]
     new.update(meta or {})
     write_text_atomically(spark, f"{root.rstrip('/')}/_COMMIT", json.dumps(new))
     return True

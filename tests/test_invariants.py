@@ -49,3 +49,21 @@ def test_backfill_resumes_after_a_stop(spark, sf0001):
     assert 0 < partial.count() < facts.fact_rows(spark, sf0001).count()
     full = storage.backfill_in_order(spark, sf0001, root, compact_every=4)
     assert rows_of(full) == rows_of(facts.fact_rows(spark, sf0001))
+
+
+def test_backfill_loads_rows_that_come_later_for_a_loaded_day(spark, sf0001):
+    import tempfile
+
+    from ledgerloom.plans import inputs, storage
+
+    root, tables = tempfile.mkdtemp(prefix="ll-backfill-"), tempfile.mkdtemp(prefix="ll-tables-")
+    inputs.snapshot(spark, sf0001).write.parquet(f"{tables}/cust_snapshot.parquet")
+    feed = inputs.feed(spark, sf0001).where("day < '2025-11-08'")
+    early = F.xxhash64("transaction_id", "event_timestamp") % 2 == 0
+    feed.where(early).write.parquet(f"{tables}/txn_feed.parquet")
+    first = storage.backfill_in_order(spark, tables, root, compact_every=4).count()
+    feed.where(~early).write.mode("append").parquet(f"{tables}/txn_feed.parquet")
+    full = storage.backfill_in_order(spark, tables, root, compact_every=4)
+    assert 0 < first < full.count()
+    assert rows_of(full) == rows_of(facts.fact_rows(spark, tables))
+    assert rows_of(storage.backfill_in_order(spark, tables, root)) == rows_of(full)
