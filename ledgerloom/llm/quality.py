@@ -25,7 +25,7 @@ RATES = ["word_chars", "n_symbols", "n_upper", "n_stops", "n_stutters"]
 PRIOR_WORDS = 50
 #: Documents that agree in all of these count once when a group is estimated, so copies don't narrow it.
 COUNTS = ["n_words", "n_symbols", "n_dup_lines", "n_repeat_words", "word_chars", "n_upper", "n_stops", "n_stutters"]
-#: Sources with fewer different documents of a language are estimated together.
+#: Sources with fewer different documents of a language are estimated together, and so are languages with fewer in such sources.
 MIN_GROUP = 200
 CORE = 0.75
 STEPS = 3
@@ -119,7 +119,8 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     """Add ``kept``: false for ``base_failed`` rows and for outliers of their language and source.
 
     ``rows`` come from ``with_statistics`` and have ``lang`` and ``source``, where NULL is a value of
-    its own. A group in which no document passes the fixed limits has no estimate and no outliers.
+    its own. A group in which no document passes the fixed limits has no estimate and no outliers. Documents of rare
+    languages are judged by one estimate over all of these, which is wide, so that a handful of texts doesn't set a norm.
     ``rows`` are stored once, with all their columns, under the session's work folder.
     """
     d = range(len(RATES))
@@ -129,8 +130,12 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     sizes = different.groupBy("_lang", "_from").agg(F.count(F.lit(1)).alias("_n"))
     named = stored_ids(sizes.where(F.col("_n") >= MIN_GROUP).select("_lang", "_from", F.col("_from").alias("_source")),
                     "quality-sources")
+    few = stored_ids(sizes.where(F.col("_n") < MIN_GROUP).groupBy("_lang").agg(F.sum("_n").alias("_n"))
+                     .where(F.col("_n") < MIN_GROUP).select("_lang", F.lit(True).alias("_few")), "quality-languages")
     rows, different = ((df.join(broadcast_if_small(named), ["_lang", "_from"], "left").drop("_from")
-                          .withColumn("_source", F.coalesce(F.col("_source"), F.lit("\0")))) for df in (rows, different))
+                          .join(broadcast_if_small(few), "_lang", "left")
+                          .withColumn("_lang", F.when(F.col("_source").isNull() & F.col("_few"), "\0").otherwise(F.col("_lang")))
+                          .withColumn("_source", F.coalesce(F.col("_source"), F.lit("\0"))).drop("_few")) for df in (rows, different))
     middle = lambda x: F.percentile_approx(x, 0.5)
     typical = _per_group(different,
                          *[middle(F.col(c) / F.col("n_words")).alias(f"_r{i}") for i, c in enumerate(RATES)])

@@ -213,6 +213,21 @@ def test_language_model_keeps_pairs_and_triples_of_all_words(spark, made, partit
         assert r.score == pytest.approx(sum(math.log10(chance(g)) for g in grams[r.doc_id]), abs=1e-3 * r.n_tokens)
 
 
+def test_quality_keeps_clean_texts_of_rare_languages(spark):
+    """Twelve languages with four ordinary texts each, of words of their own: all of them stay, and a text of symbols goes."""
+    draw = random.Random(7)
+    rows = []
+    for language in range(12):
+        stock = ["".join(draw.choices("abcdefghijklmnoprstuvz", k=draw.randint(2, 9))) for _ in range(300)]
+        for _ in range(4):
+            sentences = [" ".join(draw.sample(stock, draw.randint(6, 14))).capitalize() + "." for _ in range(draw.randint(3, 12))]
+            rows.append((len(rows), " ".join(sentences), f"l{language}", "web"))
+    rows.append((len(rows), " ".join(f"{'#$%&|<>' * 6}{i}" for i in range(80)), "l0", "web"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality.with_verdict(quality.with_statistics(docs)).collect()}
+    assert [i for i, k in kept.items() if not k] == [len(rows) - 1]
+
+
 def test_language_identification_on_held_out_texts(spark):
     draw = random.Random(2)
     stock = {"en": "the house with green windows stands near that river".split(), "de": "das haus mit grünen fenstern steht nahe am fluss".split()}
