@@ -13,9 +13,14 @@ a member further than twice the allowed distance from the hub cannot link to the
 that this leaves open go into smaller entries for the next round, until none is open. So a group of
 thousands of near copies that link to their hub costs comparisons in proportion to its size.
 
-Heavily edited copies of one text lie just beyond the limit from each other, and no hub tells them apart. What is still open
-after two rounds is cut into blocks, and each task counts the shingles that the texts of two blocks share. It returns
-groups, not pairs. That work grows with the square of such a cloud, but only of the cloud's part that no hub has settled.
+Whole sets are large, so they travel only where they can matter: small sketches of two sets bound their distance from below,
+and only pairs that may link by that bound are compared shingle by shingle.
+
+Heavily edited copies of one text lie just beyond the limit from each other, and no hub tells them apart. Entries that still have
+many members after the first round are compared by sketches. What these do not tell apart, over all entries, falls into groups
+that have no set in common. A group is cut into blocks, and each task counts the shingles that the texts of two blocks share. So
+two texts are compared once, however many entries they share. That work grows with the square of such a group, but only of the
+part that no hub has settled.
 """
 
 from __future__ import annotations
@@ -42,9 +47,9 @@ FREQUENT = ((64, 2), (4096, 3))
 MAX_FREQUENT = 1 << 18
 #: Shingles that are counted together before counts leave a task.
 BLOCK = 1 << 21
-#: All open pairs of an entry with at most so many members are compared at once: in the first round, and so on.
-SMALL = (6, 60, 60)
-#: Members of a larger entry that a block holds in the last round, and shingles that are counted together there.
+#: All open pairs of an entry with at most so many members are compared at once: in the first round and in the last.
+SMALL = (6, 60)
+#: Members of a larger entry or group that a block holds in the last round, and shingles that are counted together there.
 MEMBERS = 400
 COLUMNS = 1 << 13
 #: Each set's shingles, hashed to so many bits, show that most candidate pairs differ too much.
@@ -203,7 +208,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         pairs = pairs if first else pairs.join(compared, ["a", "b"], "left_anti")
         found = _compared(docs, texts, stored_ids(pairs, "jaccard-pairs"))
         if last:
-            found = found.union(_grouped(docs, texts, stored_ids(members.where(~small).select("entry", "set_id", "_size"), "jaccard-clouds")))
+            found = found.union(_grouped(docs, texts, stored_ids(members.where(~small).select("entry", "set_id", "component", "_size"), "jaccard-clouds")))
         found = stored_ids(found, "jaccard-compared")
         compared = found if first else compared.union(found)
         component_of = stored_ids(connected_components(compared.where("linked").select("a", "b"))
@@ -237,6 +242,8 @@ def _open(members: DataFrame) -> DataFrame:
 def _split(stars: DataFrame, compared: DataFrame, component_of: DataFrame) -> DataFrame:
     """What is still open in entries whose members were compared with a hub, as new entries.
 
+    The distance of members that do not link may be a lower bound, which leaves more open, never less.
+
     ``far``: members that do not link to the hub, among themselves. ``near``: members of other components at
     up to twice the allowed distance, with those linked members that can be close enough to them.
     """
@@ -254,12 +261,17 @@ def _split(stars: DataFrame, compared: DataFrame, component_of: DataFrame) -> Da
               .select(F.xxhash64("entry", "_kind").alias("entry"), "set_id", "n", "component"))
 
 
+def _most_shared(a_n: np.ndarray, b_n: np.ndarray, only_a: np.ndarray, only_b: np.ndarray) -> np.ndarray:
+    """The most shingles that two sets can share: a sketch bit that only one has is a shingle that only one has."""
+    return np.minimum(a_n - only_a, b_n - only_b)
+
+
 def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The least distance that two sketches allow: a bit that only one has is a shingle that only one has."""
+    """The least distance that two sketches allow."""
     for rows in batches:
         a, b = (np.frombuffer(b"".join(rows.column(f"{s}_sketch").to_pylist()), np.uint8).reshape(rows.num_rows, -1) for s in "ab")
         a_n, b_n = (rows.column(f"{s}_n").to_numpy() for s in "ab")
-        shared = np.minimum(a_n - np.bitwise_count(a & ~b).sum(axis=1), b_n - np.bitwise_count(b & ~a).sum(axis=1))
+        shared = _most_shared(a_n, b_n, np.bitwise_count(a & ~b).sum(axis=1), np.bitwise_count(b & ~a).sum(axis=1))
         yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(1 - shared / (a_n + b_n - shared), pa.float64()),
                                           pa.array(np.zeros(rows.num_rows, bool))], names=["a", "b", "distance", "linked"])
 
@@ -270,10 +282,10 @@ def _both(pairs: DataFrame, sets: DataFrame, columns: list[tuple[str, str]], how
 
 
 def _compared(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` for pairs of sets. Pairs whose sketches show that they are further apart than
-    twice the allowed distance keep that bound as their distance; the others are compared shingle by shingle."""
+    """``a, b, distance, linked`` for pairs of sets. Pairs whose sketches show that they cannot
+    link keep that bound as their distance; the others are compared shingle by shingle."""
     bounds = stored_ids(_both(pairs, texts, [("sketch", "sketch"), ("n_shingles", "n")], _bound), "jaccard-bounds")
-    apart = F.col("distance") > 2 * ALLOWED + SLACK
+    apart = F.col("distance") > ALLOWED + SLACK
     pairs = bounds.where(~apart).select("a", "b")
     sets = _whole_sets(docs, texts, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
     return bounds.where(apart).union(_both(pairs, sets, [("shingles", "shingles")], _compare))
@@ -286,6 +298,25 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFra
                       .mapInArrow(_shingles, "set_id long, shingles binary"), "jaccard-shingles")
 
 
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it reaches, itself included."""
+    np.fill_diagonal(linked, True)
+    group, before = np.arange(len(linked)), None
+    while before is None or (group != before).any():
+        before = group
+        group = np.where(linked, group, len(linked)).min(axis=1)
+        group = np.minimum(group, group[group])
+    return group
+
+
+def possible_groups(sketches: list[bytes], sizes: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """For each of some sets the first one that it reaches by links that their sketches allow between different components."""
+    bits = np.unpackbits(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1), axis=1).astype(np.float32)
+    both, n = (bits @ bits.T).astype(np.int64), bits.sum(axis=1).astype(np.int64)
+    shared = _most_shared(sizes[:, None], sizes, n[:, None] - both, n - both)
+    return _first_reached((100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)) & (components[:, None] != components))
+
+
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     """For each of some sets the first one that it reaches by links among them."""
     sizes = np.array([len(s) for s in sets])
@@ -300,37 +331,51 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         holds = np.zeros((len(sets), COLUMNS), np.float32)
         holds[row[some], column[some] - start] = 1
         shared += holds @ holds.T
-    linked = 100 * shared.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64))
-    np.fill_diagonal(linked, True)
-    group, before = np.arange(len(sets)), None
-    while before is None or (group != before).any():
-        before = group
-        group = np.where(linked, group, len(sets)).min(axis=1)
-        group = np.minimum(group, group[group])
-    return group
+    return _first_reached(100 * shared.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64)))
 
 
-def _grouped(docs: DataFrame, texts: DataFrame, clouds: DataFrame) -> DataFrame:
-    """Rows like those of ``_compared`` that join all linked members of the entries in ``clouds`` (``entry, set_id, _size``).
+def _in_blocks(clouds: DataFrame) -> DataFrame:
+    """``clouds`` (``entry, set_id, _size``) with ``i, j``: each member goes to one block of its entry, and each pair of blocks to one task."""
+    blocks = F.ceil(F.col("_size") / MEMBERS).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (clouds.withColumn("_block", F.pmod(F.xxhash64("set_id"), blocks).cast("int")).withColumn("_other", other)
+                  .withColumn("i", F.least("_block", "_other")).withColumn("j", F.greatest("_block", "_other"))
+                  .drop("_block", "_other", "_size"))
 
-    Each member goes to one block of its entry, and each pair of blocks to one task.
-    """
+
+def _joined(names: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set that is not the first of its group, with the first."""
+    others = np.flatnonzero(group != np.arange(len(group)))
+    a, b = names[others], names[group[others]]
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _undecided(texts: DataFrame, clouds: DataFrame) -> DataFrame:
+    """``entry, set_id, _size``: groups of sets from ``clouds`` that may link by their sketches. Each set is in one group."""
+    def compare(rows: pa.Table) -> pa.Table:
+        sizes, components = rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy()
+        a, b = _joined(rows.column("set_id").to_numpy(), possible_groups(rows.column("sketch").to_pylist(), sizes, components))
+        return pa.table({"a": a, "b": b})
+
+    links = (_in_blocks(clouds).join(texts.select("set_id", "n_shingles", "sketch"), "set_id").groupBy("entry", "i", "j")
+                               .applyInArrow(compare, "a long, b long"))
+    groups = connected_components(links).select(F.col("component").alias("entry"), F.col("key").alias("set_id"))
+    return stored_ids(groups.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("entry"))), "jaccard-undecided")
+
+
+def _grouped(docs: DataFrame, texts: DataFrame, clouds: DataFrame) -> DataFrame:
+    """Rows like those of ``_compared`` that join all linked members of the entries in ``clouds`` (``entry, set_id, component, _size``)."""
     if clouds.isEmpty():
         return docs.sparkSession.createDataFrame([], "a long, b long, distance double, linked boolean")
-    blocks = F.ceil(F.col("_size") / MEMBERS).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    placed = (clouds.withColumn("_block", F.pmod(F.xxhash64("set_id"), blocks).cast("int")).withColumn("_other", other)
-                    .select("entry", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "set_id"))
+    groups = _undecided(texts, clouds)
 
     def compare(rows: pa.Table) -> pa.Table:
-        names = rows.column("set_id").to_numpy()
-        group = linked_groups([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
-        joined = np.flatnonzero(group != np.arange(len(group)))
-        a, b = names[joined], names[group[joined]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": np.zeros(len(a)), "linked": np.ones(len(a), bool)})
-
-    return (placed.join(_whole_sets(docs, texts, clouds.select("set_id")), "set_id").groupBy("entry", "i", "j")
-                  .applyInArrow(compare, "a long, b long, distance double, linked boolean"))
+        a, b = _joined(rows.column("set_id").to_numpy(),
+                       linked_groups([np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]))
+        return pa.table({"a": a, "b": b, "distance": np.zeros(len(a)), "linked": np.ones(len(a), bool)})
+
+    return (_in_blocks(groups).join(_whole_sets(docs, texts, groups.select("set_id")), "set_id").groupBy("entry", "i", "j")
+                              .applyInArrow(compare, "a long, b long, distance double, linked boolean"))
 
 
 def _labelled(rows: DataFrame, component_of: DataFrame | None) -> DataFrame:

@@ -92,6 +92,23 @@ def test_jaccard_components_equal_all_pairs(spark, docs, made, frequent, small,
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_whole_sets_travel_only_for_texts_that_may_link(spark, monkeypatch):
+    shared = [f"word{i}" for i in range(85)]
+    texts = [" ".join(shared + [f"own{i}-{k}" for k in range(15)]) for i in range(5)]  # 81 of 111 shingles in common
+    copies = ["a b c d e f g h i j k l m n o p q r s t u v", "a b c d e f g h i j k l m n o p q r s t u w"]
+    wanted, whole_sets = [], jaccard_join._whole_sets
+
+    def recorded(docs, sets, ids):
+        wanted.extend(ids.distinct().collect())
+        return whole_sets(docs, sets, ids)
+
+    monkeypatch.setattr(jaccard_join, "_whole_sets", recorded)
+    rows = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(rows).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert len(wanted) == 2
+
+
 def test_near_copies_are_linked_when_a_copy_has_no_id(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = spark.createDataFrame([(None, text), (1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
