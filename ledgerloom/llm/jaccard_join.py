@@ -52,7 +52,8 @@ SMALL = (6, 60)
 #: Members of a larger entry or group that a block holds in the last round, and shingles that are counted together there.
 MEMBERS = 400
 COLUMNS = 1 << 13
-#: Each set's shingles, hashed to so many bits, show that most candidate pairs differ too much.
+#: Each set's shingles, hashed to so many bits, show that most candidate pairs differ too much. Sets of more than half
+#: as many shingles have longer sketches, which would otherwise fill up and show nothing.
 SKETCH_BITS = 4096
 ALLOWED = 1 - PERCENT / 100
 SLACK = 1e-9
@@ -72,11 +73,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SKETCH_BITS, dtype=bool)
-    bits[shingles & np.uint64(SKETCH_BITS - 1)] = True
+    bits = np.zeros(max(SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length()), dtype=bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits).tobytes()
 
 
+def _folded(sketches: list[bytes], width: int) -> np.ndarray:
+    """Sketches of at least ``width`` bytes as rows of just as many, as if they had been made so short."""
+    return np.frombuffer(b"".join(
+        s if len(s) == width else np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)).tobytes() for s in sketches),
+        np.uint8).reshape(-1, width)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's name and size, and rows that count shingles over different sets."""
     held, seen, n = [], set(), 0
@@ -191,8 +199,6 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
             break
         first = compared is None
         by_entry = Window.partitionBy("entry")
-        members = (members.withColumn("_size", F.count(F.lit(1)).over(by_entry))
-                          .withColumn("_peers", F.count(F.lit(1)).over(Window.partitionBy("entry", "component"))))
         small, last = F.col("_size") <= limit, limit == SMALL[-1]
         # The hub comes from the smallest component: it is the one whose links are open.
         hub = F.first(F.struct("set_id", "n")).over(by_entry.orderBy("_peers", "set_id"))
@@ -232,11 +238,16 @@ def _entries(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _open(members: DataFrame) -> DataFrame:
-    """Entries whose members belong to more than one component; each member once."""
+    """Entries whose members belong to more than one component; each member once.
+
+    ``_size`` counts the entry's members, ``_peers`` those of the member's own component.
+    """
     by_entry = Window.partitionBy("entry")
     return (members.withColumn("_most", F.max("component").over(by_entry))
                    .withColumn("_least", F.min("component").over(by_entry))
-                   .where("_most <> _least").drop("_most", "_least").distinct())
+                   .where("_most <> _least").drop("_most", "_least").distinct()
+                   .withColumn("_size", F.count(F.lit(1)).over(by_entry))
+                   .withColumn("_peers", F.count(F.lit(1)).over(Window.partitionBy("entry", "component"))))
 
 
 def _split(stars: DataFrame, compared: DataFrame, component_of: DataFrame) -> DataFrame:
@@ -269,9 +280,15 @@ def _most_shared(a_n: np.ndarray, b_n: np.ndarray, only_a: np.ndarray, only_b: n
 def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least distance that two sketches allow."""
     for rows in batches:
-        a, b = (np.frombuffer(b"".join(rows.column(f"{s}_sketch").to_pylist()), np.uint8).reshape(rows.num_rows, -1) for s in "ab")
+        a_sketch, b_sketch = (rows.column(f"{s}_sketch").to_pylist() for s in "ab")
         a_n, b_n = (rows.column(f"{s}_n").to_numpy() for s in "ab")
-        shared = _most_shared(a_n, b_n, np.bitwise_count(a & ~b).sum(axis=1), np.bitwise_count(b & ~a).sum(axis=1))
+        widths = np.array([min(len(a), len(b)) for a, b in zip(a_sketch, b_sketch)], int)
+        only_a, only_b = np.zeros(len(widths), np.int64), np.zeros(len(widths), np.int64)
+        for width in np.unique(widths).tolist():
+            at = np.flatnonzero(widths == width)
+            a, b = (_folded([sketches[i] for i in at], width) for sketches in (a_sketch, b_sketch))
+            only_a[at], only_b[at] = np.bitwise_count(a & ~b).sum(axis=1), np.bitwise_count(b & ~a).sum(axis=1)
+        shared = _most_shared(a_n, b_n, only_a, only_b)
         yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(1 - shared / (a_n + b_n - shared), pa.float64()),
                                           pa.array(np.zeros(rows.num_rows, bool))], names=["a", "b", "distance", "linked"])
 
@@ -311,10 +328,19 @@ def _first_reached(linked: np.ndarray) -> np.ndarray:
 
 def possible_groups(sketches: list[bytes], sizes: np.ndarray, components: np.ndarray) -> np.ndarray:
     """For each of some sets the first one that it reaches by links that their sketches allow between different components."""
-    bits = np.unpackbits(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1), axis=1).astype(np.float32)
-    both, n = (bits @ bits.T).astype(np.int64), bits.sum(axis=1).astype(np.int64)
-    shared = _most_shared(sizes[:, None], sizes, n[:, None] - both, n - both)
-    return _first_reached((100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)) & (components[:, None] != components))
+    widths, possible = np.array([len(s) for s in sketches]), np.zeros((len(sketches), len(sketches)), bool)
+    for width in np.unique(widths).tolist():  # two longer sketches are compared again at their own width
+        rows = np.flatnonzero(widths >= width)
+        folded, n = _folded([sketches[i] for i in rows], width), sizes[rows]
+        both = np.zeros((len(rows), len(rows)), np.float32)
+        for start in range(0, width, SKETCH_BITS // 8):
+            bits = np.unpackbits(folded[:, start:start + SKETCH_BITS // 8], axis=1).astype(np.float32)
+            both += bits @ bits.T
+        both = both.astype(np.int64)
+        held = both.diagonal()
+        shared = _most_shared(n[:, None], n, held[:, None] - both, held - both)
+        possible[np.ix_(rows, rows)] = 100 * shared >= PERCENT * (n[:, None] + n - shared)
+    return _first_reached(possible & (components[:, None] != components))
 
 
 def linked_groups(sets: list[np.ndarray]) -> np.ndarray:

@@ -109,6 +109,15 @@ def test_whole_sets_travel_only_for_texts_that_may_link(spark, monkeypatch):
     assert len(wanted) == 2
 
 
+def test_sketches_tell_long_texts_apart():
+    draw = np.random.default_rng(3)
+    shared = draw.integers(0, 1 << 63, 15000).astype(np.uint64)
+    parts = [(9000, 6000), (9000, 6000), (15000, 0), (14900, 100), (1000, 10)]  # shingles in common, own shingles
+    sets = [np.concatenate([shared[:n], draw.integers(0, 1 << 63, own).astype(np.uint64)]) for n, own in parts]
+    groups = jaccard_join.possible_groups([jaccard_join._sketch(s) for s in sets], np.array([len(s) for s in sets]), np.arange(5))
+    assert groups.tolist() == [0, 1, 2, 2, 4]
+
+
 def test_near_copies_are_linked_when_a_copy_has_no_id(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = spark.createDataFrame([(None, text), (1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
