@@ -1,6 +1,7 @@
 """Streaming jobs resume after a stop without losing or repeating rows: deliveries arrive in
 two rounds and the same checkpoint is used for both runs."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -99,6 +100,20 @@ def test_quarantine_reasons_stream_resumes(spark, sf0001):
         facts.quarantine_reasons_daily(spark, sf0001))
 
 
+def test_each_batch_counts_only_its_own_rows(spark, sf0001):
+    """A micro-batch stores the counts of what arrived, not those of earlier days again, and keeps no other state."""
+    from ledgerloom.streaming import quality as stream_quality
+
+    feed = inputs.feed(spark, sf0001)
+    src, out = tempfile.mkdtemp(prefix="ll-src-"), tempfile.mkdtemp(prefix="ll-qr-")
+    for batch, day in enumerate(_days(feed)[:3]):
+        _deliver(spark, feed, src, [day])
+        stream_quality.run_quarantine_reasons_stream(spark, src, out)
+        stored = spark.read.parquet(f"{out}/counts/batch={batch}").collect()
+        assert [(r.day, r.rows) for r in stored] == [(day, feed.where(F.col("day") == F.lit(day)).count())]
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
 def test_late_changes_are_ignored_or_set_aside(spark, sf0001):
     """A record sent again after its date was applied has no effect; a new one for that date waits to be looked at."""
     changes = inputs.changes(spark, sf0001)
