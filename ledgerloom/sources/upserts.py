@@ -1,16 +1,18 @@
 """Keyed tables maintained by appending versions and resolving the latest one on read.
 
 Each commit writes only its own rows, under its batch number, replacing an earlier attempt of the
-same batch; a small commit file (replaced atomically) names the last committed batch and the
-current compacted base. Reading takes the base plus the later batches and keeps the best version
-per key. Compaction folds everything into a new base, so reads stay bounded. Commit cost grows
-with the batch, not with the table.
+same batch; a small commit file (replaced atomically) names the last committed batch, the later
+batches and the compacted runs. Reading takes all of these and keeps the best version per key.
+Compaction folds a number of batches into one run, and the same number of runs of one level into
+one of the next. So reads stay bounded, and a row is written again once per level, not each time
+that later rows are folded.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,12 +30,18 @@ def _batch_path(root: str, batch: int) -> str:
     return f"{root.rstrip('/')}/log/batch-{batch:012d}"
 
 
+def _runs(commit: dict) -> list[dict]:
+    """The compacted runs, oldest first, as ``path`` and ``level``. Earlier commits name a single ``base``."""
+    return commit.get("runs") or ([{"path": commit["base"], "level": 1}] if commit.get("base") else [])
+
+
 def read_latest(spark: SparkSession, root: str, key: str, order: Sequence[Column]) -> DataFrame | None:
-    """The best version per ``key`` over the base and every committed batch after it."""
+    """The best version per ``key`` over the compacted runs and every committed batch after them."""
     commit = last_commit(spark, root)
     if commit is None:
         return None
-    return read_latest_paths(spark, root, commit.get("base"), commit["batches"], key, order, commit["schema"])
+    paths = [run["path"] for run in _runs(commit)] + [_batch_path(root, b) for b in commit["batches"]]
+    return read_latest_paths(spark, paths, key, order, commit["schema"])
 
 
 def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequence[Column],
@@ -41,40 +49,37 @@ def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequen
     """Append ``rows`` as batch ``batch`` and commit it; returns False if it was already committed.
 
     Batches are committed in rising order, as a stream numbers them. ``meta`` is kept in the commit.
-    Every ``compact_every`` batches the table is compacted into a new base first.
+    Every ``compact_every`` batches are folded into a run, and as many runs of a level into one of the next.
     """
     spark = rows.sparkSession
-    commit = last_commit(spark, root) or {"batch": -1, "batches": [], "base": None}
+    schema = rows.schema.json()
+    commit = last_commit(spark, root) or {"batch": -1, "batches": []}
     if commit["batch"] >= batch:
         return False
-    writer = rows.write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(_batch_path(root, batch))
-    batches = commit["batches"] + [batch]
-    base = commit.get("base")
+
+    def write(df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
+
+    write(rows, _batch_path(root, batch))
+    batches, runs = commit["batches"] + [batch], _runs(commit)
     if len(batches) >= compact_every:
-        latest = read_latest_paths(spark, root, base, batches, key, order, rows.schema.json())
-        base = f"{root.rstrip('/')}/base-{batch:012d}"
-        writer = latest.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(base)
-        batches = []
-    new = {"batch": batch, "batches": batches, "base": base, "schema": rows.schema.json()}
+        folded, level = [_batch_path(root, b) for b in batches], 1
+        while len(same := [run for run in runs if run["level"] == level]) >= compact_every - 1:
+            runs = [run for run in runs if run["level"] != level]
+            folded, level = [run["path"] for run in same] + folded, level + 1
+        path = f"{root.rstrip('/')}/run-{batch:012d}"
+        write(read_latest_paths(spark, folded, key, order, schema), path)
+        batches, runs = [], [*runs, {"path": path, "level": level}]
+    new = {"batch": batch, "batches": batches, "runs": runs, "schema": schema}
     new.update(meta or {})
     write_text_atomically(spark, f"{root.rstrip('/')}/_COMMIT", json.dumps(new))
     return True
 
 
-def read_latest_paths(spark: SparkSession, root: str, base: str | None, batches: list[int], key: str,
-                      order: Sequence[Column], schema_json: str) -> DataFrame:
-    """Best version per key over ``base`` and ``batches``, read with the stored schema (so an
+def read_latest_paths(spark: SparkSession, paths: Sequence[str], key: str, order: Sequence[Column],
+                      schema_json: str) -> DataFrame:
+    """Best version per key over the tables at ``paths``, read with the stored schema (so an
     empty batch reads as no rows)."""
     schema = T.StructType.fromJson(json.loads(schema_json))
-    paths = ([base] if base else []) + [_batch_path(root, b) for b in batches]
-    parts = [spark.read.schema(schema).parquet(p) for p in paths]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return keep_first(union, [key], order)
+    return keep_first(reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths]), [key], order)

@@ -134,6 +134,22 @@ def test_keyed_table_commits_are_idempotent_and_compact(spark, sf001):
     assert rows_of(got) == rows_of(fj.fact_rows(spark, sf001))
 
 
+def test_keyed_table_folds_only_new_batches(spark):
+    """Folding leaves earlier runs as they are until there are enough of them to fold together."""
+    import tempfile
+
+    from ledgerloom.sources import upserts
+
+    root, order = tempfile.mkdtemp(prefix="ledgerloom-upsert-"), [F.col("version").desc()]
+    for i in range(10):
+        rows = spark.createDataFrame([(f"k{i}", i), ("again", i)], "key string, version int")
+        assert upserts.commit_batch(rows, root, i, "key", order, compact_every=3)
+    sizes = [spark.read.parquet(f"{root}/run-{i:012d}").count() for i in (2, 5, 8)]
+    assert sizes == [4, 4, 10]  # the third fold takes both earlier runs and the new batches
+    got = {(r.key, r.version) for r in upserts.read_latest(spark, root, "key", order).collect()}
+    assert got == {(f"k{i}", i) for i in range(10)} | {("again", 9)}
+
+
 def test_tier_transitions_sum_to_history(spark, sf001):
     matrix = dimension.tier_transition_matrix(spark, sf001)
     total = matrix.agg(F.sum("customers")).first()[0]
