@@ -126,9 +126,9 @@ def backfill_days_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_json_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole feed written as JSON Lines by delivery day and read back under its schema."""
+    """The whole feed written as compressed JSON Lines by delivery day and read back under its schema."""
     path = new_dir(spark, "feed_json")
-    write_json_by_day(inputs.feed(spark, tables_dir), path)
+    write_json_by_day(inputs.feed(spark, tables_dir), path, compression="gzip")
     return read_json_by_day(spark, path, schemas.FEED_WITH_DAY_SCHEMA).select(*schemas.RAW_COLUMNS)
 
 

@@ -11,7 +11,7 @@ import pytest
 from ledgerloom.plans import json_ingest
 from ledgerloom.schemas import FEED_COLUMNS
 from ledgerloom.sources.json_lines import field_census, parse_lines, read_numbered_lines
-from tests.conftest import duck
+from tests.conftest import duck, rows_of
 
 # Made-up lines for the test: valid, missing keys, unknown keys, text amounts, overflow,
 # three decimals, broken and non-object lines, escapes and blank lines.
@@ -152,3 +152,11 @@ def test_day_folders_and_a_field_added_later(spark):
     assert sorted((r.day.day, r.files, r.lines, r.parsed, r.ids) for r in stats.collect()) == [(1, 2, 3, 2, 1), (2, 1, 0, 0, 0)]
     channels = json_ingest.channel_by_day(spark, root).collect()
     assert {(r.day.day, r.channel): r.lines for r in channels} == {(1, None): 2, (4, "web"): 1, (4, None): 1}
+
+
+def test_feed_by_day_is_stored_compressed(spark, sf0001):
+    from ledgerloom.plans import inputs, storage
+
+    stored = storage.sink_json_by_day(spark, sf0001)
+    assert all(f.endswith(".json.gz") for f in stored.inputFiles())
+    assert rows_of(stored) == rows_of(inputs.feed(spark, sf0001))
