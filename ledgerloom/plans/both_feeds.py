@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import schemas
+from ledgerloom import config, schemas
 from ledgerloom.operators import quality
 from ledgerloom.plans import facts, inputs
 from ledgerloom.plans.json_ingest import LINE_COLUMNS, validate_lines
@@ -35,14 +35,14 @@ def build_facts(feed: DataFrame, lines: DataFrame, snapshot: DataFrame, out: str
     seen, built = Observation("both feeds"), Observation("facts of both feeds")
     tagged = facts.bronze(feed, as_of).unionByName(parsed, allowMissingColumns=True).observe(
         seen, F.count_if("is_clean").alias("clean_rows"), F.count_if(~F.col("is_clean")).alias("quarantined_rows"))
-    tagged.write.mode("overwrite").partitionBy("is_clean").parquet(f"{out}/bronze")
+    tagged.write.mode("overwrite").partitionBy("is_clean").parquet(f"{out}/bronze", compression=config.TABLE_COMPRESSION)
     stored = spark.read.schema(tagged.schema).parquet(f"{out}/bronze")
     origin = [c for c in LINE_COLUMNS if c != "day"]
     (stored.where(~F.col("is_clean")).select(*origin, *schemas.RAW_COLUMNS, "corrupt_record", "failed_rules")
            .write.mode("overwrite").json(f"{out}/quarantine"))
     clean_rows = stored.where("is_clean").select(*schemas.RAW_COLUMNS, "event_dt", "event_ts")
-    table = facts.write_facts(facts.to_facts(clean_rows, snapshot).observe(built, F.count(F.lit(1)).alias("fact_rows")),
-                              f"{out}/facts")
+    latest = facts.to_facts(clean_rows, snapshot, by_date=True).observe(built, F.count(F.lit(1)).alias("fact_rows"))
+    table = facts.write_facts(latest, f"{out}/facts", by_date=True)
     counts = seen.get | built.get
     counts["duplicates_removed"] = counts["clean_rows"] - counts["fact_rows"]
     write_text_atomically(spark, f"{out}/_stats.json", json.dumps(counts))
