@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.operators import dedup, quality
+from ledgerloom.operators import quality
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
 from ledgerloom.session import new_dir, observed, run_concurrently, write_text_atomically
@@ -30,10 +30,10 @@ def replay_quarantine(spark: SparkSession, out: str, snapshot: DataFrame, as_of:
     counted = Observation("replay")
     sound = mended.observe(counted, F.count_if("recovered").alias("recovered_rows")).where("_passes")
     # A clean row that equals a recovered one is kept before it.
-    latest = dedup.keep_first(sound, ["transaction_id"], [*dedup.latest_first_order(), F.col("recovered").asc()])
-    facts = fact_jobs.enriched_versions(latest, snapshot, keep=["recovered"]).drop("event_timestamp_raw")
+    order = [*fact_jobs.fact_version_order(), F.col("recovered").asc()]
+    facts = fact_jobs.latest_facts(fact_jobs.packed_versions(sound, ["recovered"]), snapshot, order, ["recovered"], by_date=True)
     left = mended.where("NOT _passes").withColumns({"currency": F.col("_currency"), "transaction_type": F.col("_type")})
-    table, _ = run_concurrently(lambda: fact_jobs.write_facts(facts, f"{out}/facts"),
+    table, _ = run_concurrently(lambda: fact_jobs.write_facts(facts, f"{out}/facts", by_date=True),
                                 lambda: fact_jobs.write_quarantine(left, f"{out}/quarantine"))
     write_text_atomically(spark, f"{out}/_replay.json", json.dumps(observed(counted, lambda: mended.agg(F.count_if("recovered").alias("recovered_rows")).first().asDict())))
     return table.select(*schemas.FACT_COLUMNS, "recovered")

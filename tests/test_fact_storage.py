@@ -77,3 +77,16 @@ def test_both_feeds_are_stored_compressed(spark):
     got = both_feeds.build_facts(feed, lines, _snapshot(spark), out)
     assert [(r.transaction_id, r.customer_name) for r in got.collect()] == [(UUID, "Ann")]
     assert _zstd(f"{out}/bronze") and _zstd(f"{out}/facts")
+
+
+def _tables(spark, *versions):
+    root = tempfile.mkdtemp(prefix="ll-tables-")
+    _feed(spark, *versions).write.parquet(f"{root}/txn_feed.parquet")
+    _snapshot(spark).write.parquet(f"{root}/cust_snapshot.parquet")
+    return root
+
+
+def test_replayed_facts_are_stored_compressed(spark):
+    tables, out = _tables(spark, (UUID, 5, "2025-11-10T10:00:00", dt.date(2025, 11, 10))), tempfile.mkdtemp(prefix="ll-replay-")
+    assert [(r.transaction_id, r.recovered) for r in replay.quarantine_replay(spark, tables, out=out).collect()] == [(UUID, False)]
+    assert _zstd(f"{out}/rows") and _zstd(f"{out}/facts")
