@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import schemas
+from ledgerloom import config, schemas
 from ledgerloom.operators import dedup
 from ledgerloom.plans import facts as fact_jobs
 from ledgerloom.plans import inputs
@@ -71,16 +71,17 @@ def reload_fact_days(spark: SparkSession, tables_dir: str, facts_path: str, date
     interrupted write gives the same table.
     """
     chosen = [F.lit(d) for d in dates]
-    clean = fact_jobs.clean(inputs.feed(spark, tables_dir), as_of)
+    versions = fact_jobs.packed_versions(fact_jobs.clean(inputs.feed(spark, tables_dir), as_of))
     # Only transactions with a version on a chosen date can land there; all their versions
     # (on any date) still compete, and the semi join shares the keep-latest partitioning.
-    touched = clean.where(F.col("event_dt").isin(*chosen)).select("transaction_id").distinct()
-    candidates = clean.join(touched, "transaction_id", "left_semi")
-    rows = fact_jobs.to_facts(candidates, inputs.snapshot(spark, tables_dir)).where(F.col("event_date").isin(*chosen))
+    touched = versions.where(F.col("event_date").isin(*chosen)).select("transaction_id").distinct()
+    candidates = versions.join(touched, "transaction_id", "left_semi")
+    rows = fact_jobs.latest_facts(candidates, inputs.snapshot(spark, tables_dir)).where(F.col("event_date").isin(*chosen))
     written = Observation("reload")
     rows = rows.observe(written, *[F.count_if(F.col("event_date") == F.lit(d)).alias(d.isoformat()) for d in dates])
     (rows.hint("rebalance", "event_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(facts_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
+         .parquet(facts_path, compression=config.TABLE_COMPRESSION))
     for d in [d for d, n in observed(written, lambda: {d.isoformat(): 0 for d in dates}).items() if not n]:  # dynamic overwrite leaves a partition without new rows as it was
         (fact_jobs.read_facts(spark, facts_path).drop("event_date").limit(0)
             .write.mode("overwrite").parquet(f"{facts_path.rstrip('/')}/event_date={d}"))

@@ -90,3 +90,11 @@ def test_replayed_facts_are_stored_compressed(spark):
     tables, out = _tables(spark, (UUID, 5, "2025-11-10T10:00:00", dt.date(2025, 11, 10))), tempfile.mkdtemp(prefix="ll-replay-")
     assert [(r.transaction_id, r.recovered) for r in replay.quarantine_replay(spark, tables, out=out).collect()] == [(UUID, False)]
     assert _zstd(f"{out}/rows") and _zstd(f"{out}/facts")
+
+
+def test_reloaded_days_are_stored_compressed(spark):
+    day = dt.date(2025, 11, 10)
+    tables, path = _tables(spark, (UUID, 5, "2025-11-10T10:00:00", day), (UUID, 7, "2025-11-10T11:00:00", day)), tempfile.mkdtemp(prefix="ll-days-")
+    got = storage.reload_fact_days(spark, tables, path, [day])
+    assert [(r.transaction_id, int(r.amount)) for r in got.collect()] == [(UUID, 7)]
+    assert _zstd(path)
