@@ -15,8 +15,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom import config
+from ledgerloom.functions import packed_id, unpacked_id
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.session import read_text_file, write_text_atomically
 
@@ -59,7 +62,7 @@ def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequen
 
     def write(df: DataFrame, path: str) -> None:
         writer = df.write.mode("overwrite")
-        (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
+        (writer.partitionBy(partition_col) if partition_col else writer).parquet(path, compression=config.TABLE_COMPRESSION)
 
     write(rows, _batch_path(root, batch))
     batches, runs = commit["batches"] + [batch], _runs(commit)
@@ -80,6 +83,9 @@ def commit_batch(rows: DataFrame, root: str, batch: int, key: str, order: Sequen
 def read_latest_paths(spark: SparkSession, paths: Sequence[str], key: str, order: Sequence[Column],
                       schema_json: str) -> DataFrame:
     """Best version per key over the tables at ``paths``, read with the stored schema (so an
-    empty batch reads as no rows)."""
+    empty batch reads as no rows). Text keys are packed while rows are moved."""
     schema = T.StructType.fromJson(json.loads(schema_json))
-    return keep_first(reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths]), [key], order)
+    rows = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
+    if not isinstance(schema[key].dataType, T.StringType):
+        return keep_first(rows, [key], order)
+    return keep_first(rows.withColumn(key, packed_id(F.col(key))), [key], order).withColumn(key, unpacked_id(F.col(key)))

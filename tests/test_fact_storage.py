@@ -98,3 +98,13 @@ def test_reloaded_days_are_stored_compressed(spark):
     got = storage.reload_fact_days(spark, tables, path, [day])
     assert [(r.transaction_id, int(r.amount)) for r in got.collect()] == [(UUID, 7)]
     assert _zstd(path)
+
+
+def test_streamed_versions_carry_no_customer_attributes(spark):
+    """They are joined on reading, so neither folding nor reading moves them for every version."""
+    source, out = tempfile.mkdtemp(prefix="ll-src-"), tempfile.mkdtemp(prefix="ll-ups-")
+    day = dt.date(2025, 11, 10)
+    _feed(spark, (UUID, 5, "2025-11-10T10:00:00", day), (UUID, 7, "2025-11-10T11:00:00", day)).write.partitionBy("day").parquet(f"{source}/in")
+    stream_facts.run_fact_upsert_stream(spark, f"{source}/in", _snapshot(spark), out)
+    assert "customer_name" not in upserts.last_commit(spark, out)["schema"]
+    assert [(r.transaction_id, int(r.amount), r.customer_name) for r in stream_facts.read_fact_state(spark, out).collect()] == [(UUID, 7, "Ann")]
