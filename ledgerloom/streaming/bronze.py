@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.plans.facts import AS_OF, bronze
+from ledgerloom.session import run_concurrently
 
 
 def feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 4) -> DataFrame:
@@ -26,10 +27,13 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of:
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = bronze(batch, as_of).persist()  # one micro-batch, written twice
-        for sink, rows in (("clean", tagged.where("is_clean")), ("quarantine", tagged.where("NOT is_clean"))):
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{sink}/batch={batch_id}")
-        tagged.unpersist()
+        tagged = bronze(batch, as_of)
+
+        def write(sink: str, verdict: str) -> None:
+            tagged.where(verdict).write.mode("overwrite").parquet(f"{out_dir}/{sink}/batch={batch_id}")
+
+        # Checking a row twice costs less than keeping the whole micro-batch in memory between the two writes.
+        run_concurrently(lambda: write("clean", "is_clean"), lambda: write("quarantine", "NOT is_clean"))
 
     query = (feed_stream(spark, source_dir, files_per_batch).writeStream
              .foreachBatch(write_batch)

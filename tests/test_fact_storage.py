@@ -108,3 +108,16 @@ def test_streamed_versions_carry_no_customer_attributes(spark):
     stream_facts.run_fact_upsert_stream(spark, f"{source}/in", _snapshot(spark), out)
     assert "customer_name" not in upserts.last_commit(spark, out)["schema"]
     assert [(r.transaction_id, int(r.amount), r.customer_name) for r in stream_facts.read_fact_state(spark, out).collect()] == [(UUID, 7, "Ann")]
+
+
+def test_bronze_stream_keeps_no_micro_batch_in_memory(spark, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    source, out = tempfile.mkdtemp(prefix="ll-src-"), tempfile.mkdtemp(prefix="ll-brz-")
+    day = dt.date(2025, 11, 10)
+    _feed(spark, (UUID, 5, "2025-11-10T10:00:00", day), (UUID, -1, None, day)).write.partitionBy("day").parquet(f"{source}/in")
+    kept = []
+    monkeypatch.setattr(DataFrame, "persist", lambda self, *a: kept.append(self) or self)
+    bronze.run_bronze_stream(spark, f"{source}/in", out)
+    assert not kept
+    assert sorted(r.is_clean for r in bronze.read_bronze_sinks(spark, out).collect()) == [False, True]
