@@ -17,10 +17,10 @@ Whole sets are large, so they travel only where they can matter: small sketches
 and only pairs that may link by that bound are compared shingle by shingle.
 
 Heavily edited copies of one text lie just beyond the limit from each other, and no hub tells them apart. Entries that still have
-many members after the first round are compared by sketches. What these do not tell apart, over all entries, falls into groups
-that have no set in common. A group is cut into blocks, and each task counts the shingles that the texts of two blocks share. So
-two texts are compared once, however many entries they share. That work grows with the square of such a group, but only of the
-part that no hub has settled.
+many members after the first round are compared by sketches. Such copies share many entries, so entries that overlap are
+compared as one where that is less work. What the sketches do not tell apart falls into groups that have no set in common. A
+group is cut into blocks, and each task counts the shingles that the texts of two blocks share. So two texts are compared once,
+however many entries they share. That work grows with the square of such a group, but only of the part that no hub has settled.
 """
 
 from __future__ import annotations
@@ -360,6 +360,24 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
     return _first_reached(100 * shared.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - shared.astype(np.int64)))
 
 
+def _merged(clouds: DataFrame) -> DataFrame:
+    """``clouds`` (``entry, set_id, component, _size``) with entries that overlap, directly or through others, made one.
+
+    They stay apart where their blocks hold fewer rows than those of the merged entry would, as in a long chain.
+    """
+    first = F.min("set_id").over(Window.partitionBy("entry"))
+    merged = connected_components(clouds.select(F.col("set_id").alias("a"), first.alias("b"))).toDF("set_id", "_merged")
+    rows = lambda size: size * F.ceil(size / MEMBERS)
+    clouds = clouds.join(broadcast_if_small(merged), "set_id")
+    apart = clouds.groupBy("_merged").agg(F.sum(F.ceil(F.col("_size") / MEMBERS)).alias("_apart"))
+    whole = (merged.groupBy("_merged").agg(F.count(F.lit(1)).alias("_whole")).join(apart, "_merged")
+                   .where(rows(F.col("_whole")) <= F.col("_apart")).drop("_apart"))
+    clouds = clouds.join(broadcast_if_small(whole), "_merged", "left")
+    together = F.col("_whole").isNotNull()
+    return stored_ids(clouds.select(F.when(together, F.col("_merged")).otherwise(F.col("entry")).alias("entry"), "set_id", "component",
+                                    F.coalesce("_whole", "_size").alias("_size")).distinct(), "jaccard-merged")
+
+
 def _in_blocks(clouds: DataFrame) -> DataFrame:
     """``clouds`` (``entry, set_id, _size``) with ``i, j``: each member goes to one block of its entry, and each pair of blocks to one task."""
     blocks = F.ceil(F.col("_size") / MEMBERS).cast("int")
@@ -393,7 +411,7 @@ def _grouped(docs: DataFrame, texts: DataFrame, clouds: DataFrame) -> DataFrame:
     """Rows like those of ``_compared`` that join all linked members of the entries in ``clouds`` (``entry, set_id, component, _size``)."""
     if clouds.isEmpty():
         return docs.sparkSession.createDataFrame([], "a long, b long, distance double, linked boolean")
-    groups = _undecided(texts, clouds)
+    groups = _undecided(texts, _merged(clouds))
 
     def compare(rows: pa.Table) -> pa.Table:
         a, b = _joined(rows.column("set_id").to_numpy(),

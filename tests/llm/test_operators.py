@@ -118,6 +118,15 @@ def test_sketches_tell_long_texts_apart():
     assert groups.tolist() == [0, 1, 2, 2, 4]
 
 
+def test_sets_that_share_many_entries_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MEMBERS", 10)
+    overlapping = [(e, (e + i) % 40, 30) for e in range(1000, 1020) for i in range(30)]
+    chain = [(e, 9 * e + i, 10) for e in range(2000, 2010) for i in range(10)]  # neighbours have one set in common
+    clouds = spark.createDataFrame([(e, s, s, n) for e, s, n in overlapping + chain], "entry long, set_id long, component long, _size long")
+    got = {(r.entry, r.set_id, r.component, r._size) for r in jaccard_join._merged(clouds).collect()}
+    assert got == {(0, s, s, 40) for s in range(40)} | {(e, s, s, n) for e, s, n in chain}
+
+
 def test_near_copies_are_linked_when_a_copy_has_no_id(spark):
     text = " ".join(f"word{i}" for i in range(100))
     rows = spark.createDataFrame([(None, text), (1, text), (2, text + " more"), (3, "something else")], "doc_id long, text string")
