@@ -9,7 +9,8 @@ matrix is the landmarks' presence matrix times the Nystroem map times the regres
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,45 +61,46 @@ def packed_presence(text: str) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _unpacked(packed: Iterable[bytes], n: int) -> np.ndarray:
-    """One row of bits for each of ``n`` texts."""
-    rows = np.zeros((n, 1 << HASH_BITS - 3), np.uint8)
-    for row, data in zip(rows, packed):
-        if len(data) == len(row):
-            row[:] = np.frombuffer(data, np.uint8)
-        else:
-            grams = np.frombuffer(data, np.uint32)
-            np.bitwise_or.at(row, grams >> 3, (128 >> (grams & 7)).astype(np.uint8))
-    return rows
+def _unpacked(packed: bytes) -> np.ndarray:
+    """One bit for each possible hash."""
+    if len(packed) == 1 << HASH_BITS - 3:
+        return np.frombuffer(packed, np.uint8)
+    row, grams = np.zeros(1 << HASH_BITS - 3, np.uint8), np.frombuffer(packed, np.uint32)
+    np.bitwise_or.at(row, grams >> 3, (128 >> (grams & 7)).astype(np.uint8))
+    return row
 
 
-def _familiar(bits: np.ndarray, by_language: list[list[int]]) -> tuple[np.ndarray, float]:
+def _familiar(packed: list[bytes], by_language: list[list[int]]) -> tuple[np.ndarray, float]:
     """Familiar n-grams, from four fifths of the texts, and the least share of them, set by the other texts."""
     held_out = [i for own in by_language for i in own[4::5]]
-    once, twice = np.zeros((2, bits.shape[1]), np.uint8)
+    once, twice = np.zeros((2, 1 << HASH_BITS - 3), np.uint8)
     for i in {i for own in by_language for i in own}.difference(held_out):
-        twice |= once & bits[i]
-        once |= bits[i]
-    shares = [np.bitwise_count(twice & bits[i]).sum() / np.bitwise_count(bits[i]).sum() for i in held_out]
+        bits = _unpacked(packed[i])
+        twice |= once & bits
+        once |= bits
+    shares = [np.bitwise_count(twice & bits).sum() / np.bitwise_count(bits).sum() for bits in (_unpacked(packed[i]) for i in held_out)]
     return np.unpackbits(twice).astype(bool), LIKENESS * float(np.quantile(shares, 0.05)) if shares else 0.0
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
     """Fit on labelled texts; ``landmarks`` of them, evenly spread over the languages, span the map."""
-    return fit_presence(_unpacked(map(packed_presence, texts), len(texts)), languages, landmarks, ridge)
+    return fit_presence(list(map(packed_presence, texts)), languages, landmarks, ridge)
 
 
-def fit_presence(bits: np.ndarray, languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
-    """``fit`` on the texts' n-grams, a row of bits for each text."""
+def fit_presence(packed: list[bytes], languages: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
+    """``fit`` on the texts' n-grams from ``packed_presence``. Only those of the landmarks are unpacked all at once."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << HASH_BITS, 0), np.float32), np.zeros(0, np.float32),
                              np.zeros(1 << HASH_BITS, bool), 0.0)
     by_language = [[i for i, x in enumerate(languages) if x == name] for name in names]
     chosen = [i for k in range(max(map(len, by_language))) for own in by_language for i in own[k:k + 1]][:landmarks]
-    marks = bits[chosen].view(np.uint64)
-    norm = np.sqrt([np.bitwise_count(b).sum(dtype=np.int64) for b in bits])
-    kernel = np.stack([np.bitwise_count(marks & b).sum(axis=1, dtype=np.int64) for b in bits.view(np.uint64)]) / norm[:, None] / norm[chosen]
+    marks = np.stack([_unpacked(packed[i]) for i in chosen]).view(np.uint64)
+    norm, kernel = np.zeros(len(packed)), np.zeros((len(packed), len(chosen)))
+    for i, bits in enumerate(map(_unpacked, packed)):
+        norm[i] = np.sqrt(np.bitwise_count(bits).sum(dtype=np.int64))
+        kernel[i] = np.bitwise_count(marks & bits.view(np.uint64)).sum(axis=1, dtype=np.int64)
+    kernel = kernel / norm[:, None] / norm[chosen]
     values, vectors = np.linalg.eigh(kernel[chosen])
     held = values > 1e-6 * values[-1]
     to_map = vectors[:, held] / np.sqrt(values[held])
@@ -109,8 +111,8 @@ def fit_presence(bits: np.ndarray, languages: list[str], landmarks: int = 400, r
     beta = np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]) / x.shape[1], x.T @ (y - mean_y))
     weights = np.zeros((1 << HASH_BITS, len(names)))
     for i, share in zip(chosen, to_map @ beta):
-        weights[np.flatnonzero(np.unpackbits(bits[i]))] += share / norm[i]
-    return LanguageModel(names, weights.astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32), *_familiar(bits, by_language))
+        weights[np.flatnonzero(np.unpackbits(_unpacked(packed[i])))] += share / norm[i]
+    return LanguageModel(names, weights.astype(np.float32), (mean_y - mean_x @ beta).astype(np.float32), *_familiar(packed, by_language))
 
 
 def predict(model: LanguageModel, texts: list[str | None], reject: bool = False) -> tuple[list[str], np.ndarray]:
@@ -141,11 +143,21 @@ def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "place", "bits"])
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all ``batches``, pickled."""
+    packed, languages = [], []
+    for rows in batches:
+        packed += rows.column("bits").to_pylist()
+        languages += rows.column("lang").to_pylist()
+    model = fit_presence(packed, languages)
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+
 def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     """Fit on at most ``sample`` rows of ``text, lang``, the same share of them from each language.
 
     Rows are taken by a hash of the text, so the sample does not depend on how rows are stored. Rows
-    without a language or without text are not used.
+    without a language or without text are not used. The task that gathers the sample fits the model, and only that reaches the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample // 10).collect()
@@ -154,10 +166,11 @@ def fit_on_sample(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
         return fit([], [])
     draw = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) / 1_000_000
     wanted = F.element_at(F.create_map(*[F.lit(v) for pair in share.items() for v in pair]), F.col("lang"))
-    # Texts become n-grams where they are, so long ones don't reach the driver.
+    # Texts become n-grams where they are, so long ones aren't sent.
     chosen = usable.where(draw < wanted).withColumn("place", F.xxhash64("text")).mapInArrow(_present, "lang string, place long, bits binary")
-    rows = chosen.orderBy("place", "lang").limit(sample + sample // 4).toArrow()
-    return fit_presence(_unpacked((x.as_py() for x in rows.column("bits")), rows.num_rows), rows.column("lang").to_pylist())
+    gathered = chosen.orderBy("place", "lang").limit(sample + sample // 4)  # one partition
+    fitted = gathered.mapInArrow(_fitted, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], [])
 
 
 def with_language(docs: DataFrame, model: LanguageModel, batch: int = 256, reject: bool = False) -> DataFrame:

@@ -274,6 +274,12 @@ def test_language_identification_on_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 98 else "und") and 0 <= r.score <= 1 for r in rows)
 
 
+def test_language_model_is_fitted_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit_presence", None)  # in this process only
+    rows = [("the house near the river", "en"), ("das haus am fluss", "de"), ("a green window", "en"), ("ein fenster", "de")] * 5
+    assert language_id.fit_on_sample(spark.createDataFrame(rows, "text string, lang string")).languages == ["de", "en"]
+
+
 def test_texts_like_no_learned_language_are_rejected():
     draw = random.Random(4)
     stock = {"en": "the house with green windows stands near that river".split(), "de": "das haus mit grünen fenstern steht nahe am fluss".split()}
